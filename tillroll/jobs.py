@@ -15,17 +15,19 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import audit, rollups
+from tillroll.operators import audit, rollups, runlog
 from tillroll.operators import validation as checks
 from tillroll.operators.validation import classify, to_transactions
 from tillroll.operators.runlog import completed_batches, logged_batch_sizes
-from tillroll.plans import loader, views
+from tillroll.plans import loader, reports, views
 from tillroll.plans.lake import Lake, new_lake_root
 from tillroll.schemas import BATCH_RESULT_SCHEMA
 from tillroll.sources.landed import first_deliveries, read_invoice_lines, read_table
 
 # Default "today" for recency and segments: the day after the last invoice of the shop data.
 DEFAULT_AS_OF = date(2024, 12, 9)
+# Default time stamped on one-row lake summaries.
+DEFAULT_COUNTS_AT = datetime(2024, 12, 9, 0, 0, 0)
 # Default lines per load batch.
 DEFAULT_BATCH_SIZE = 10_000
 
@@ -170,3 +172,100 @@ def load_status(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATC
     lines = read_invoice_lines(spark, folder)
     events = read_table(spark, folder, "run_events")
     return loader.load_status(lines, events, batch_size)
+
+
+# -- reports ------------------------------------------------------------------
+
+
+def list_products(spark: SparkSession, folder: str, limit: int = 10, sort_by: str = "total_revenue") -> DataFrame:
+    return reports.list_products(product_dimension(spark, folder), limit, sort_by)
+
+
+def best_products(spark: SparkSession, folder: str, limit: int = 5) -> DataFrame:
+    return reports.best_products(top_products(spark, folder), limit)
+
+
+def list_customers(
+    spark: SparkSession, folder: str, limit: int = 10, segment: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    return reports.list_customers(customer_dimension(spark, folder, as_of), limit, segment)
+
+
+def list_countries(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    return reports.list_countries(country_dimension(spark, folder), limit)
+
+
+def recent_daily_sales(spark: SparkSession, folder: str, limit: int = 30) -> DataFrame:
+    return reports.recent_daily_sales(daily_sales_summary(spark, folder), limit)
+
+
+def top_customer_analysis(spark: SparkSession, folder: str, limit: int = 20, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return reports.top_customer_analysis(customer_analysis(spark, folder, as_of), limit)
+
+
+def returns_by_rate(spark: SparkSession, folder: str) -> DataFrame:
+    tx = transactions(spark, folder)
+    return reports.returns_by_rate(tx, rollups.product_rollup(tx))
+
+
+def country_leader(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
+    return reports.country_leader(country_dimension(spark, folder), limit)
+
+
+def product_revenue_share(spark: SparkSession, folder: str, sort_by: str = "total_revenue", k: int = 10) -> DataFrame:
+    return reports.product_revenue_share(product_dimension(spark, folder), sort_by, k)
+
+
+def sales_metrics(
+    spark: SparkSession,
+    folder: str,
+    start_date: date | None = None,
+    end_date: date | None = None,
+    whole_end_day: bool = False,
+) -> DataFrame:
+    return reports.sales_metrics(transactions(spark, folder), start_date, end_date, whole_end_day).drop("_avg_r2")
+
+
+def segment_breakdown(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return reports.segment_breakdown(customer_dimension(spark, folder, as_of))
+
+
+def _table_counts(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
+    classified = classified_lines(spark, folder)
+    tx = to_transactions(classified)
+    staging = checks.to_staging(classified, DEFAULT_BATCH_SIZE)
+    return reports.table_counts(
+        staging,
+        tx,
+        rollups.product_rollup(tx),
+        rollups.customer_rollup(tx, DEFAULT_AS_OF),
+        rollups.country_rollup(tx),
+        as_of,
+    )
+
+
+def table_counts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_COUNTS_AT) -> DataFrame:
+    """Rows in staging and the fact, and products, customers and countries after a full load."""
+    return _table_counts(spark, folder, as_of)
+
+
+def overview_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Table counts and all-time sales in one row, with revenue as currency text."""
+    metrics = reports.sales_metrics(transactions(spark, folder))
+    return reports.overview_tiles(_table_counts(spark, folder, DEFAULT_COUNTS_AT), metrics)
+
+
+# -- run log ------------------------------------------------------------------
+
+
+def run_status(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per load run, folded from the run event log."""
+    return runlog.run_status(read_table(spark, folder, "run_events"))
+
+
+def batch_history(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    return runlog.batch_history(run_status(spark, folder), limit)
+
+
+def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.latest_batch(run_status(spark, folder))

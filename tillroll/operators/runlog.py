@@ -100,3 +100,27 @@ def logged_batch_sizes(events: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.max("batch_size").alias("batch_size"))
     )
+
+
+def _latest_first(runs: DataFrame) -> DataFrame:
+    return runs.orderBy(F.desc_nulls_last("start_time"), F.desc("execution_id"))
+
+
+def batch_history(runs: DataFrame, limit: int = 10) -> DataFrame:
+    """The ``limit`` runs that started last (runs without a START come last)."""
+    if not isinstance(limit, int) or not 1 <= limit <= 100:
+        raise ValueError(f"limit must be an integer from 1 to 100, got {limit!r}")
+    cols = ["execution_id", "execution_type", "status", "start_time", "end_time", "rows_processed", "rows_inserted", "error_message"]
+    return _latest_first(runs).limit(limit).select(*cols)
+
+
+def latest_batch(runs: DataFrame) -> DataFrame:
+    """The run that started last, with its duration in whole seconds (NULL while running)."""
+    secs = F.timestamp_diff(
+        "SECOND",
+        F.date_trunc("second", F.col("start_time")).cast("timestamp_ntz"),
+        F.date_trunc("second", F.col("end_time")).cast("timestamp_ntz"),
+    )
+    duration = F.when(F.col("status") == "RUNNING", F.lit(None)).otherwise(secs).cast("bigint")
+    cols = ["execution_id", "execution_type", "status", "start_time", "end_time", "rows_processed", "rows_inserted"]
+    return _latest_first(runs).limit(1).select(*cols, duration.alias("duration_seconds"))
