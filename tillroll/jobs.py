@@ -15,7 +15,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import audit, rollups, runlog
+from tillroll.operators import audit, positions, profiling, rollups, runlog
 from tillroll.operators import validation as checks
 from tillroll.operators.validation import classify, to_transactions
 from tillroll.operators.runlog import completed_batches, logged_batch_sizes
@@ -269,3 +269,65 @@ def batch_history(spark: SparkSession, folder: str, limit: int = 10) -> DataFram
 
 def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
     return runlog.latest_batch(run_status(spark, folder))
+
+
+# -- profiling and positions ----------------------------------------------------
+
+LANDED_ORDER = ["file_name", "line_no", "landed_at"]
+
+
+def source_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Column profile of the landed lines; the full profile is also saved as one JSON document."""
+    lines = read_invoice_lines(spark, folder)
+    columns = profiling.profile_columns(lines)
+    document = profiling.profile_document(
+        columns,
+        profiling.dataset_counts(lines, "invoice_lines", _now()),
+        profiling.sample_rows(lines, LANDED_ORDER, 5),
+    )
+    document.coalesce(1).write.mode("overwrite").text(new_lake_root(spark, "profile"))
+    return columns
+
+
+def profile_events_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The same column profile on a differently shaped table: the events stream."""
+    return profiling.profile_columns(read_table(spark, folder, "events"))
+
+
+def profile_dataset_counts(
+    spark: SparkSession, folder: str, source_name: str = "invoice_lines", profiled_at: datetime = DEFAULT_COUNTS_AT
+) -> DataFrame:
+    """Shape, duplicate rows, NULL rows and sign anomalies of the landed lines."""
+    return profiling.dataset_counts(read_invoice_lines(spark, folder), source_name, profiled_at)
+
+
+def sample_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first landed rows by file, line and delivery, every value as text."""
+    return profiling.sample_rows(read_invoice_lines(spark, folder), LANDED_ORDER, n)
+
+
+def number_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense 1-based positions of the distinct landed lines, by file name then line; saved once."""
+    numbered = positions.number_lines(first_deliveries(read_invoice_lines(spark, folder)))
+    path = new_lake_root(spark, "numbered-lines")
+    numbered.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("file_name", "line_no", "position")
+
+
+def slice_rows(spark: SparkSession, folder: str, start: int = 1, end: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """The landed lines whose dense position lies in ``start..end``: one batch of the whole source."""
+    if not isinstance(start, int) or not isinstance(end, int) or start < 1 or end < start:
+        raise ValueError("slice needs 1 <= start <= end")
+    numbered = positions.number_lines(first_deliveries(read_invoice_lines(spark, folder)))
+    return positions.slice_positions(numbered, start, end)
+
+
+def drop_loaded(spark: SparkSession, folder: str, file_name: str | None = None, landed_at: datetime | None = None) -> DataFrame:
+    """Lines of one delivery not already delivered earlier (by default the latest delivery)."""
+    lines = read_invoice_lines(spark, folder)
+    if file_name is None or landed_at is None:
+        last = lines.agg(F.max_by(F.struct("file_name", "landed_at"), F.struct("landed_at", "file_name")).alias("d")).first()
+        if last is None or last["d"] is None:
+            return lines.select("file_name", "line_no", "landed_at", "invoice_no", "stock_code").limit(0)
+        file_name, landed_at = last["d"]["file_name"], last["d"]["landed_at"]
+    return positions.new_lines_of_delivery(lines, file_name, landed_at)
