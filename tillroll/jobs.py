@@ -19,9 +19,10 @@ from tillroll.operators import audit, positions, profiling, rollups, runlog
 from tillroll.operators import validation as checks
 from tillroll.operators.validation import classify, to_transactions
 from tillroll.operators.runlog import completed_batches, logged_batch_sizes
-from tillroll.plans import loader, reports, views
+from tillroll.plans import loader, reports, setup, views
 from tillroll.plans.lake import Lake, new_lake_root
 from tillroll.schemas import BATCH_RESULT_SCHEMA
+from tillroll.sources import csv, workbooks
 from tillroll.sources.landed import first_deliveries, read_invoice_lines, read_table
 
 # Default "today" for recency and segments: the day after the last invoice of the shop data.
@@ -331,3 +332,90 @@ def drop_loaded(spark: SparkSession, folder: str, file_name: str | None = None,
             return lines.select("file_name", "line_no", "landed_at", "invoice_no", "stock_code").limit(0)
         file_name, landed_at = last["d"]["file_name"], last["d"]["landed_at"]
     return positions.new_lines_of_delivery(lines, file_name, landed_at)
+
+
+# -- CSV files and workbooks ------------------------------------------------------
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the first delivery of every landed file as one CSV, then read the folder back as text."""
+    path = new_lake_root(spark, "csv-export")
+    csv.write_csv_per_file(first_deliveries(read_invoice_lines(spark, folder)), path)
+    return csv.read_csv_lines(spark, path).drop("_path")
+
+
+def workbook_to_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """First sheet of every landed workbook as invoice-line text; also written as one CSV per workbook."""
+    lines = workbooks.workbook_lines(read_table(spark, folder, "workbooks")).persist()
+    csv.write_csv_per_file(lines, new_lake_root(spark, "workbook-csv"))
+    return workbooks.with_text_fields(lines)
+
+
+def load_workbooks(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Load workbook lines into a new lake with the CSV validation rules; returns the fact rows.
+
+    Each workbook is one delivery; loading the same workbooks again finds their
+    batches completed and changes nothing.
+    """
+    lines = workbooks.workbook_lines(read_table(spark, folder, "workbooks"))
+    lake = _new_lake(spark, "workbook-load")
+    staged = lines.persist()
+    loader.full_load(lake, staged, batch_size, _now())
+    staged.unpersist()
+    return loader.lake_transactions(lake)
+
+
+# -- audits and set-up ------------------------------------------------------------
+
+
+def _full_load_frames(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    classified = classified_lines(spark, folder)
+    tx = to_transactions(classified)
+    return {
+        "staging": checks.to_staging(classified, DEFAULT_BATCH_SIZE),
+        "transactions": tx,
+        "products": rollups.product_rollup(tx),
+        "customers": rollups.customer_rollup(tx, DEFAULT_AS_OF),
+        "countries": rollups.country_rollup(tx),
+    }
+
+
+def quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every configured quality check evaluated on the full load's tables; results also appended to a lake."""
+    result = audit.quality_metrics(read_table(spark, folder, "quality_checks"), _full_load_frames(spark, folder), _now())
+    path = new_lake_root(spark, "quality-metrics")
+    result.withColumn("check_timestamp", F.lit(_now().strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")).write.mode(
+        "append"
+    ).parquet(path)
+    return spark.read.parquet(path).drop("check_timestamp")
+
+
+def catalog_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog's tables and views with current row and column counts after a full load."""
+    lines = read_invoice_lines(spark, folder)
+    classified = classify(first_deliveries(lines))
+    frames = _full_load_frames(spark, folder)
+    tx = frames["transactions"]
+    objects = {
+        "STAGING": frames["staging"],
+        "LOAD_ERRORS": checks.to_rejects(classified),
+        "FILE_LOG": audit.file_processing_log(lines, classified),
+        "TRANSACTIONS": tx,
+        "PRODUCTS": frames["products"],
+        "CUSTOMERS": frames["customers"],
+        "COUNTRIES": frames["countries"],
+        "SALES_BY_COUNTRY": views.sales_by_country(tx),
+        "MONTHLY_REVENUE_TREND": views.monthly_revenue_trend(tx),
+        "TOP_PRODUCTS": views.top_products(frames["products"]),
+        "CUSTOMER_ANALYSIS": views.customer_analysis(frames["customers"]),
+        "DAILY_SALES_SUMMARY": views.daily_sales_summary(tx),
+        "RETURNS_ANALYSIS": views.returns_analysis(tx, frames["products"]),
+        "RUN_LOG": run_status(spark, folder),
+    }
+    return audit.catalog_stats(read_table(spark, folder, "catalog_entries"), objects)
+
+
+def setup_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the four layers with their empty tables and the six views in a new lake, seeding the catalog."""
+    lake = _new_lake(spark, "setup")
+    return setup.setup_lake(lake, read_table(spark, folder, "catalog_entries"), DEFAULT_AS_OF)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,3 +49,104 @@ def pass_rate(total: F.Column, failed: F.Column) -> F.Column:
     return F.when(total == 0, F.lit(100).cast("decimal(5,2)")).otherwise(
         r2(ratio((total - failed) * 100, total), "decimal(5,2)")
     )
+
+
+def _open(bound) -> bool:
+    """A missing range bound (NULL, or NaN as some writers store it) leaves that side open."""
+    return bound is None or (isinstance(bound, float) and math.isnan(bound))
+
+
+def _failed_count(table: DataFrame, check) -> F.Column | DataFrame:
+    kind, col = check["check_type"], check["column_name"]
+    if kind == "NOT_NULL":
+        return F.count_if(F.col(col).isNull())
+    if kind == "RANGE":
+        value = F.col(col)
+        low = F.lit(False) if _open(check["min_value"]) else value < F.lit(check["min_value"])
+        high = F.lit(False) if _open(check["max_value"]) else value > F.lit(check["max_value"])
+        return F.count_if(value.isNotNull() & (low | high))
+    raise ValueError(kind)
+
+
+DUPLICATE_KEY = ["invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id", "country"]
+
+
+def quality_metrics(checks: DataFrame, tables: dict[str, DataFrame], checked_at) -> DataFrame:
+    """Evaluate every configured check against its table and rate it PASS, WARNING or ERROR.
+
+    Checks are a small configuration table, read once on the driver.  Per
+    table, all NULL and range checks run in one aggregation; UNIQUE and
+    DUPLICATE checks each run one grouping (rows beyond the first of each value
+    or of each identical line).  Only the resulting counts come back.
+    """
+    spark = checks.sparkSession
+    defs = [r.asDict() for r in checks.collect()]
+    results: list[tuple[int, int, int]] = []
+    by_table: dict[str, list[dict]] = {}
+    for d in defs:
+        by_table.setdefault(d["table_name"], []).append(d)
+    for name, items in by_table.items():
+        table = tables[name]
+        simple = [d for d in items if d["check_type"] in ("NOT_NULL", "RANGE")]
+        aggs = [F.count(F.lit(1)).alias("_total")] + [
+            _failed_count(table, d).alias(f"c{d['check_id']}") for d in simple
+        ]
+        row = table.agg(*aggs).first()
+        total = row["_total"]
+        for d in simple:
+            results.append((d["check_id"], total, row[f"c{d['check_id']}"]))
+        for d in items:
+            if d["check_type"] == "UNIQUE":
+                key = [d["column_name"]]
+                rows = table.filter(F.col(d["column_name"]).isNotNull())
+            elif d["check_type"] == "DUPLICATE":
+                key = DUPLICATE_KEY
+                rows = table
+            else:
+                continue
+            extra = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).agg(F.sum(F.col("_n") - 1).alias("x")).first()
+            results.append((d["check_id"], total, int(extra["x"] or 0)))
+    counted = spark.createDataFrame(results, "check_id bigint, total_records bigint, failed_records bigint")
+    rate = pass_rate(F.col("total_records"), F.col("failed_records"))
+    status = (
+        F.when(F.col("pass_rate") < F.col("error_threshold"), F.lit("ERROR"))
+        .when(F.col("pass_rate") < F.col("warning_threshold"), F.lit("WARNING"))
+        .otherwise(F.lit("PASS"))
+    )
+    out = checks.join(counted, "check_id").withColumn("pass_rate", rate).withColumn("status", status)
+    return out.select(
+        "check_id",
+        "table_name",
+        "column_name",
+        "check_type",
+        "check_name",
+        "total_records",
+        "failed_records",
+        "pass_rate",
+        F.col("warning_threshold").cast("decimal(5,2)"),
+        F.col("error_threshold").cast("decimal(5,2)"),
+        "status",
+    )
+
+
+def catalog_stats(entries: DataFrame, objects: dict[str, DataFrame]) -> DataFrame:
+    """The seeded catalog rows with each object's current row and column counts.
+
+    ``objects`` maps an object name (as in the catalog, any case) to the
+    DataFrame holding its rows; each is counted by one Spark job and only the
+    counts come back.
+    """
+    spark = entries.sparkSession
+    stats = [(name.upper(), df.count(), len(df.columns)) for name, df in objects.items()]
+    counts = spark.createDataFrame(stats, "_object string, row_count bigint, column_count bigint")
+    return entries.join(counts, F.upper(F.col("object_name")) == F.col("_object"), "left").select(
+        "database_name",
+        "schema_name",
+        "object_name",
+        "object_type",
+        "description",
+        "business_purpose",
+        "data_owner",
+        "row_count",
+        "column_count",
+    )

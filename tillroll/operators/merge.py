@@ -31,6 +31,8 @@ PAIR_TABLES: dict[str, tuple[Column, list[str]]] = {
     "customer_invoice": (_SALE & _KNOWN, ["customer_id", "invoice_no"]),
     "country_customer": (_KNOWN, ["country", "customer_id"]),
     "country_invoice": (F.lit(True), ["country", "invoice_no"]),
+    "day_invoice": (_SALE, ["sale_date", "invoice_no"]),
+    "day_customer": (_SALE & _KNOWN, ["sale_date", "customer_id"]),
 }
 
 # How each state column combines when a batch is merged into it.
@@ -62,13 +64,26 @@ COUNTRY_RULES = {
     "first_order_date": "least",
     "last_order_date": "greatest",
 }
+DAY_RULES = {
+    "orders_n": "add",
+    "customers_n": "add",
+    "lines": "add",
+    "rev": "add",
+    "items": "add",
+}
 DIMENSIONS = {
     "products": ("stock_code", PRODUCT_RULES),
     "customers": ("customer_id", CUSTOMER_RULES),
     "countries": ("country", COUNTRY_RULES),
+    "days": ("sale_date", DAY_RULES),
 }
 
 
+def with_sale_date(tx: DataFrame) -> DataFrame:
+    """Fact rows with the calendar day of the invoice, the key of the daily state."""
+    return tx.withColumn("sale_date", F.to_date("invoice_date"))
+
+
 def new_pairs(batch: DataFrame, seen: dict[str, DataFrame] | None) -> dict[str, DataFrame]:
     """Distinct pairs of the batch that no earlier batch has contributed."""
     out = {}
@@ -121,7 +136,18 @@ def batch_state(tx: DataFrame, pairs: dict[str, DataFrame]) -> dict[str, DataFra
         .join(_count_by(pairs["country_customer"], "country", "customers_n"), "country", "left")
         .join(_count_by(pairs["country_invoice"], "country", "orders_n"), "country", "left")
     )
-    return {"products": products, "customers": customers, "countries": countries}
+    days = (
+        tx.filter(_SALE)
+        .groupBy("sale_date")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("total_amount").alias("rev"),
+            F.sum("quantity").alias("items"),
+        )
+        .join(_count_by(pairs["day_invoice"], "sale_date", "orders_n"), "sale_date", "left")
+        .join(_count_by(pairs["day_customer"], "sale_date", "customers_n"), "sale_date", "left")
+    )
+    return {"products": products, "customers": customers, "countries": countries, "days": days}
 
 
 def _combine(rule: str, old: Column, new: Column) -> Column:
@@ -203,3 +229,15 @@ def publish_countries(state: DataFrame) -> DataFrame:
         "first_order_date",
         "last_order_date",
     ).select(*COUNTRY_COLUMNS)
+
+
+def publish_days(state: DataFrame) -> DataFrame:
+    """Daily state in the shape :func:`tillroll.plans.views.daily_from_rollup` finishes."""
+    return state.select(
+        "sale_date",
+        F.coalesce(F.col("orders_n"), F.lit(0)).alias("_orders"),
+        F.coalesce(F.col("customers_n"), F.lit(0)).alias("_customers"),
+        F.col("rev").alias("_revenue"),
+        F.col("lines").alias("_lines"),
+        F.col("items").alias("_items"),
+    )

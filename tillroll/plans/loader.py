@@ -36,6 +36,7 @@ from tillroll.operators.ordering import global_row_number
 from tillroll.operators.runlog import completed_batches, logged_batch_sizes
 from tillroll.operators.validation import accepted, classify, to_rejects, to_staging, to_transactions
 from tillroll.plans.lake import BATCH_KEYS, Lake
+from tillroll.plans.views import daily_from_rollup
 from tillroll.schemas import BATCH_RESULT_SCHEMA, RUN_EVENT_SCHEMA, TRANSACTION_COLUMNS
 from tillroll.sources.landed import first_deliveries
 
@@ -60,7 +61,7 @@ class _Schemas:
         self.staging = T.StructType(to_staging(classified, 1).schema.fields + [batch])
         self.errors = T.StructType(to_rejects(classified).schema.fields + [batch])
         self.fact = T.StructType(to_transactions(classified).schema.fields + [batch])
-        tx = to_transactions(classified)
+        tx = merge.with_sale_date(to_transactions(classified))
         pairs = merge.new_pairs(tx, None)
         self.pairs = {
             name: T.StructType(df.schema.fields + [T.StructField("file_name", T.StringType()), batch])
@@ -119,6 +120,11 @@ def lake_countries(lake: Lake) -> DataFrame:
     return merge.publish_countries(lake_dimension_state(lake, "countries"))
 
 
+def lake_daily_sales(lake: Lake) -> DataFrame:
+    """The daily sales summary from the lake's incremental per-day state."""
+    return daily_from_rollup(merge.publish_days(lake_dimension_state(lake, "days")))
+
+
 # -- selection helpers -------------------------------------------------------
 
 
@@ -353,7 +359,7 @@ def _merge_dimensions(lake: Lake, fact: DataFrame, version: int, now: datetime)
     """Fold the batch fact rows into a new snapshot of the three dimensions."""
     spark = lake.spark
     sch = schemas(spark)
-    tx = fact.persist(StorageLevel.MEMORY_AND_DISK)
+    tx = merge.with_sale_date(fact).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         seen = {name: _pairs(lake.loaded(lake.pairs_path(name), sch.pairs[name]), name) for name in merge.PAIR_TABLES}
         # A pair new to this pass is credited to the first batch of the pass that holds it.  Every
@@ -378,7 +384,8 @@ def _merge_dimensions(lake: Lake, fact: DataFrame, version: int, now: datetime)
         previous = lake.latest_dims_version()
         for name, (key, rules) in merge.DIMENSIONS.items():
             merged = merge.upsert(_dim_state(lake, name, previous), state[name], key, rules, now)
-            merged.select(*sch.dims[name].fieldNames()).write.mode("overwrite").parquet(lake.dims_path(version, name))
+            typed = merged.select(*[F.col(f.name).cast(f.dataType) for f in sch.dims[name].fields])
+            typed.write.mode("overwrite").parquet(lake.dims_path(version, name))
     finally:
         tx.unpersist()
 
@@ -391,14 +398,15 @@ def all_batches(lines: DataFrame, batch_size: int) -> DataFrame:
     )
 
 
-def full_load(lake: Lake, lines: DataFrame, batch_size: int, loaded_at: datetime) -> DataFrame:
-    """Load every batch not yet completed in one pass and write the per-delivery file log.
+def full_load(lake: Lake, lines: DataFrame, batch_size: int, loaded_at: datetime, file_log: bool = True) -> DataFrame:
+    """Load every batch not yet completed in one pass and (optionally) write the per-delivery file log.
 
     A second run finds every batch completed and changes nothing.
     """
     todo = all_batches(lines, batch_size).join(lake.completed(), BATCH_KEYS, "left_anti")
     results = load_batches(lake, lines, todo, loaded_at)
-    write_file_log(lake, lines)
+    if file_log:
+        write_file_log(lake, lines)
     return results
 
 
