@@ -22,19 +22,34 @@ from tillroll.functions.formatting import r2, ratio
 from tillroll.operators.rollups import days_since, segment_of
 from tillroll.schemas import COUNTRY_COLUMNS, CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 
-_SALE = F.col("quantity") > 0
-_KNOWN = F.col("customer_id").isNotNull()
-
-# Pair tables: which lines feed them and the pair columns.
-PAIR_TABLES: dict[str, tuple[Column, list[str]]] = {
-    "product_customer": (_SALE & _KNOWN, ["stock_code", "customer_id"]),
-    "customer_invoice": (_SALE & _KNOWN, ["customer_id", "invoice_no"]),
-    "country_customer": (_KNOWN, ["country", "customer_id"]),
-    "country_invoice": (F.lit(True), ["country", "invoice_no"]),
-    "day_invoice": (_SALE, ["sale_date", "invoice_no"]),
-    "day_customer": (_SALE & _KNOWN, ["sale_date", "customer_id"]),
+def _sale() -> Column:
+    return F.col("quantity") > 0
+
+
+def _known() -> Column:
+    return F.col("customer_id").isNotNull()
+
+
+# Pair tables: which lines feed them (sales, known customers, or all) and the pair columns.
+PAIR_TABLES: dict[str, tuple[str, list[str]]] = {
+    "product_customer": ("known_sales", ["stock_code", "customer_id"]),
+    "customer_invoice": ("known_sales", ["customer_id", "invoice_no"]),
+    "country_customer": ("known", ["country", "customer_id"]),
+    "country_invoice": ("all", ["country", "invoice_no"]),
+    "day_invoice": ("sales", ["sale_date", "invoice_no"]),
+    "day_customer": ("known_sales", ["sale_date", "customer_id"]),
 }
 
+
+def pair_lines(kind: str) -> Column:
+    """Which fact rows feed a pair table."""
+    return {
+        "known_sales": lambda: _sale() & _known(),
+        "known": _known,
+        "sales": _sale,
+        "all": lambda: F.lit(True),
+    }[kind]()
+
 # How each state column combines when a batch is merged into it.
 PRODUCT_RULES = {
     "description": "greatest",
@@ -84,17 +99,53 @@ def with_sale_date(tx: DataFrame) -> DataFrame:
     return tx.withColumn("sale_date", F.to_date("invoice_date"))
 
 
-def new_pairs(batch: DataFrame, seen: dict[str, DataFrame] | None) -> dict[str, DataFrame]:
-    """Distinct pairs of the batch that no earlier batch has contributed."""
+# Types of the pair columns, restored when pairs are read back from their text form.
+PAIR_KEY_TYPES = {
+    "stock_code": "string",
+    "customer_id": "bigint",
+    "country": "string",
+    "invoice_no": "string",
+    "sale_date": "date",
+}
+
+
+def pair_rows(tx: DataFrame, keep: list[str]) -> DataFrame:
+    """Every pair a fact row contributes, in one table: ``pair`` (table name), ``a``, ``b`` as text.
+
+    One row of the fact yields up to six pairs; folding them into one table
+    means one shuffle and one write per load instead of one per pair kind.
+    """
+    structs = []
+    for name, (kind, (c0, c1)) in PAIR_TABLES.items():
+        present = pair_lines(kind) & F.col(c0).isNotNull() & F.col(c1).isNotNull()
+        structs.append(
+            F.when(
+                present,
+                F.struct(F.lit(name).alias("pair"), F.col(c0).cast("string").alias("a"), F.col(c1).cast("string").alias("b")),
+            )
+        )
+    exploded = tx.select(*keep, F.explode(F.array(*structs)).alias("p"))
+    return exploded.filter(F.col("p").isNotNull()).select(*keep, "p.pair", "p.a", "p.b")
+
+
+def split_pairs(pairs: DataFrame) -> dict[str, DataFrame]:
+    """The text-form pair table as one DataFrame per pair kind, with typed columns."""
     out = {}
-    for name, (keep, cols) in PAIR_TABLES.items():
-        pairs = batch.filter(keep).select(*cols).distinct()
-        if seen is not None and name in seen:
-            pairs = pairs.join(seen[name].select(*cols), cols, "left_anti")
-        out[name] = pairs
+    for name, (_kind, (c0, c1)) in PAIR_TABLES.items():
+        out[name] = pairs.filter(F.col("pair") == name).select(
+            F.col("a").cast(PAIR_KEY_TYPES[c0]).alias(c0), F.col("b").cast(PAIR_KEY_TYPES[c1]).alias(c1)
+        )
     return out
 
 
+def new_pairs(batch: DataFrame, seen: DataFrame | None) -> dict[str, DataFrame]:
+    """Distinct pairs of the batch that no earlier batch has contributed (``seen`` in text form)."""
+    rows = pair_rows(batch, []).distinct()
+    if seen is not None:
+        rows = rows.join(seen.select("pair", "a", "b"), ["pair", "a", "b"], "left_anti")
+    return split_pairs(rows)
+
+
 def _count_by(pairs: DataFrame, key: str, out: str) -> DataFrame:
     return pairs.groupBy(key).agg(F.count(F.lit(1)).alias(out))
 
@@ -103,18 +154,18 @@ def batch_state(tx: DataFrame, pairs: dict[str, DataFrame]) -> dict[str, DataFra
     """State rows contributed by one batch of fact rows, given its new pairs."""
     products = tx.groupBy("stock_code").agg(
         F.max("description").alias("description"),
-        F.sum(F.when(_SALE, F.col("quantity"))).alias("qty"),
-        F.sum(F.when(_SALE, F.col("total_amount"))).alias("rev"),
-        F.sum(F.when(_SALE, F.col("unit_price"))).alias("price_sum"),
-        F.count(F.when(_SALE, F.col("unit_price"))).alias("price_n"),
-        F.min(F.when(_SALE, F.col("unit_price"))).alias("min_unit_price"),
-        F.max(F.when(_SALE, F.col("unit_price"))).alias("max_unit_price"),
-        F.min(F.when(_SALE, F.col("invoice_date"))).alias("first_sale_date"),
-        F.max(F.when(_SALE, F.col("invoice_date"))).alias("last_sale_date"),
+        F.sum(F.when(_sale(), F.col("quantity"))).alias("qty"),
+        F.sum(F.when(_sale(), F.col("total_amount"))).alias("rev"),
+        F.sum(F.when(_sale(), F.col("unit_price"))).alias("price_sum"),
+        F.count(F.when(_sale(), F.col("unit_price"))).alias("price_n"),
+        F.min(F.when(_sale(), F.col("unit_price"))).alias("min_unit_price"),
+        F.max(F.when(_sale(), F.col("unit_price"))).alias("max_unit_price"),
+        F.min(F.when(_sale(), F.col("invoice_date"))).alias("first_sale_date"),
+        F.max(F.when(_sale(), F.col("invoice_date"))).alias("last_sale_date"),
     )
     products = products.join(_count_by(pairs["product_customer"], "stock_code", "customers_n"), "stock_code", "left")
     customers = (
-        tx.filter(_SALE & _KNOWN)
+        tx.filter(_sale() & _known())
         .groupBy("customer_id")
         .agg(
             F.max("country").alias("country"),
@@ -129,7 +180,7 @@ def batch_state(tx: DataFrame, pairs: dict[str, DataFrame]) -> dict[str, DataFra
     countries = (
         tx.groupBy("country")
         .agg(
-            F.sum(F.when(_SALE, F.col("total_amount"))).alias("rev"),
+            F.sum(F.when(_sale(), F.col("total_amount"))).alias("rev"),
             F.min("invoice_date").alias("first_order_date"),
             F.max("invoice_date").alias("last_order_date"),
         )
@@ -137,7 +188,7 @@ def batch_state(tx: DataFrame, pairs: dict[str, DataFrame]) -> dict[str, DataFra
         .join(_count_by(pairs["country_invoice"], "country", "orders_n"), "country", "left")
     )
     days = (
-        tx.filter(_SALE)
+        tx.filter(_sale())
         .groupBy("sale_date")
         .agg(
             F.count(F.lit(1)).alias("lines"),

@@ -122,9 +122,9 @@ class Lake:
         """``(file_name, batch_number)`` of every batch with a COMPLETED run."""
         return completed_batches(self.run_events())
 
-    def loaded(self, path: str, schema: T.StructType) -> DataFrame:
-        """Rows of a batch-partitioned table that belong to completed batches."""
-        return self.read(path, schema).join(self.completed(), BATCH_KEYS, "left_semi")
+    def loaded(self, path: str, schema: T.StructType, done: DataFrame | None = None) -> DataFrame:
+        """Rows of a batch-partitioned table that belong to completed batches (``done``, if given)."""
+        return self.read(path, schema).join(self.completed() if done is None else done, BATCH_KEYS, "left_semi")
 
     def latest_dims_version(self) -> int | None:
         ctx = F.get_json_object(F.col("execution_context"), "$.dims_version").cast("bigint")

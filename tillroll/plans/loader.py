@@ -24,7 +24,7 @@ import functools
 from datetime import date, datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +32,6 @@ from tillroll.functions.calendar import ntz_literal
 from tillroll.functions.formatting import r2, ratio
 from tillroll.operators import merge
 from tillroll.operators.audit import file_processing_log
-from tillroll.operators.ordering import global_row_number
 from tillroll.operators.runlog import completed_batches, logged_batch_sizes
 from tillroll.operators.validation import accepted, classify, to_rejects, to_staging, to_transactions
 from tillroll.plans.lake import BATCH_KEYS, Lake
@@ -63,10 +62,9 @@ class _Schemas:
         self.fact = T.StructType(to_transactions(classified).schema.fields + [batch])
         tx = merge.with_sale_date(to_transactions(classified))
         pairs = merge.new_pairs(tx, None)
-        self.pairs = {
-            name: T.StructType(df.schema.fields + [T.StructField("file_name", T.StringType()), batch])
-            for name, df in pairs.items()
-        }
+        self.pairs = T.StructType(
+            [T.StructField(c, T.StringType()) for c in ("pair", "a", "b", "file_name")] + [batch]
+        )
         state = merge.batch_state(tx, pairs)
         stamp = [T.StructField("created_at", T.TimestampNTZType()), T.StructField("updated_at", T.TimestampNTZType())]
         self.dims = {}
@@ -239,8 +237,10 @@ def load_batches(
         return spark.createDataFrame([], BATCH_RESULT_SCHEMA)
     _check_batch_sizes(lake, sel)
     base = lake.next_execution_id()
-    numbered = global_row_number(sel, [F.col("file_name"), F.col("batch_number")], "_pos")
-    sel_ids = numbered.withColumn("execution_id", F.col("_pos") + (base - 1)).drop("_pos")
+    done = lake.completed().persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per selected batch (never per line), so numbering them in one window is cheap.
+    order = Window.orderBy("file_name", "batch_number")
+    sel_ids = sel.withColumn("execution_id", F.row_number().over(order) + (base - 1))
     sel_ids = sel_ids.persist(StorageLevel.MEMORY_AND_DISK)
     sel_ids.count()
     _append(_events(sel_ids, "START", loaded_at, executed_by), lake.run_log_path)
@@ -256,7 +256,7 @@ def load_batches(
 
         files = sel_ids.select("file_name").distinct()
         staged_before = (
-            lake.loaded(lake.staging_path, schemas(spark).staging)
+            lake.loaded(lake.staging_path, schemas(spark).staging, done)
             .join(files, "file_name", "left_semi")
             .select("file_name", F.col("row_number_in_file").alias("line_no"))
         )
@@ -283,7 +283,7 @@ def load_batches(
         _overwrite_batches(fact, lake.fact_path, ["invoice_date", "country"])
 
         version = base
-        _merge_dimensions(lake, fact, version, loaded_at)
+        _merge_dimensions(lake, fact, version, loaded_at, done)
 
         counts = classified.groupBy(*BATCH_KEYS).agg(
             F.count(F.lit(1)).alias("rows_processed"),
@@ -329,6 +329,7 @@ def load_batches(
     out = batch_results(lake).filter(F.col("_execution_id").between(first_id, last_id)).drop("_execution_id")
     sel_ids.unpersist()
     sel.unpersist()
+    done.unpersist()
     return out
 
 
@@ -349,38 +350,37 @@ def batch_results(lake: Lake) -> DataFrame:
     )
 
 
-def _pairs(stored: DataFrame, name: str) -> DataFrame:
-    """Real pairs of a stored pair table (drops the per-batch marker rows)."""
-    first = merge.PAIR_TABLES[name][1][0]
-    return stored.filter(F.col(first).isNotNull())
-
+def _merge_dimensions(lake: Lake, fact: DataFrame, version: int, now: datetime, done: DataFrame) -> None:
+    """Fold the batch fact rows into a new snapshot of the dimensions.
 
-def _merge_dimensions(lake: Lake, fact: DataFrame, version: int, now: datetime) -> None:
-    """Fold the batch fact rows into a new snapshot of the three dimensions."""
+    A pair new to this pass is credited to the first batch of the pass that
+    holds it.  Every batch of the pass also gets a marker row (NULL pair), so
+    its partition of the pair table is always replaced on a retry.
+    """
     spark = lake.spark
     sch = schemas(spark)
     tx = merge.with_sale_date(fact).persist(StorageLevel.MEMORY_AND_DISK)
+    pass_pairs = None
     try:
-        seen = {name: _pairs(lake.loaded(lake.pairs_path(name), sch.pairs[name]), name) for name in merge.PAIR_TABLES}
-        # A pair new to this pass is credited to the first batch of the pass that holds it.  Every
-        # batch of the pass also gets an all-NULL marker row, so its partition is always replaced.
+        path = lake.pairs_path("all")
+        seen = lake.loaded(path, sch.pairs, done).filter(F.col("pair").isNotNull()).select("pair", "a", "b")
         markers = tx.select(*BATCH_KEYS).distinct()
-        for name, (keep, cols) in merge.PAIR_TABLES.items():
-            owner = (
-                tx.filter(keep)
-                .groupBy(*cols)
-                .agg(F.min(F.struct(*BATCH_KEYS)).alias("_b"))
-                .join(seen[name].select(*cols), cols, "left_anti")
-                .select(*cols, "_b.file_name", "_b.batch_number")
-            )
-            fields = sch.pairs[name]
-            blank = markers.select(*[F.lit(None).cast(fields[c].dataType).alias(c) for c in cols], *BATCH_KEYS)
-            _overwrite_batches(owner.unionByName(blank), lake.pairs_path(name))
-        pass_pairs = {
-            name: _pairs(lake.read(lake.pairs_path(name), sch.pairs[name]), name).join(markers, BATCH_KEYS, "left_semi")
-            for name in merge.PAIR_TABLES
-        }
-        state = merge.batch_state(tx, pass_pairs)
+        owner = (
+            merge.pair_rows(tx, BATCH_KEYS)
+            .groupBy("pair", "a", "b")
+            .agg(F.min(F.struct(*BATCH_KEYS)).alias("_b"))
+            .join(seen, ["pair", "a", "b"], "left_anti")
+            .select("pair", "a", "b", "_b.file_name", "_b.batch_number")
+        )
+        blank = markers.select(*[F.lit(None).cast("string").alias(c) for c in ("pair", "a", "b")], *BATCH_KEYS)
+        _overwrite_batches(owner.unionByName(blank), path)
+        pass_pairs = (
+            lake.read(path, sch.pairs)
+            .filter(F.col("pair").isNotNull())
+            .join(markers, BATCH_KEYS, "left_semi")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        state = merge.batch_state(tx, merge.split_pairs(pass_pairs))
         previous = lake.latest_dims_version()
         for name, (key, rules) in merge.DIMENSIONS.items():
             merged = merge.upsert(_dim_state(lake, name, previous), state[name], key, rules, now)
@@ -388,6 +388,8 @@ def _merge_dimensions(lake: Lake, fact: DataFrame, version: int, now: datetime)
             typed.write.mode("overwrite").parquet(lake.dims_path(version, name))
     finally:
         tx.unpersist()
+        if pass_pairs is not None:
+            pass_pairs.unpersist()
 
 
 def all_batches(lines: DataFrame, batch_size: int) -> DataFrame:

@@ -9,6 +9,7 @@ quintiles over products and customers use the bucketed operators of
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -97,6 +98,8 @@ def top_products(products: DataFrame) -> DataFrame:
         "first_sale_date",
         "last_sale_date",
     )
+    # Three rankings read the same rows; keep them instead of re-deriving the dimension each time.
+    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     ranked = global_rank_desc(kept, "total_revenue", "revenue_rank")
     ranked = global_rank_desc(ranked, "total_quantity_sold", "quantity_rank")
     ranked = global_rank_desc(ranked, "unique_customers", "customer_rank")
@@ -127,7 +130,7 @@ def customer_analysis(customers: DataFrame) -> DataFrame:
     """
     kept = customers.filter(F.col("total_orders") > 0)
     lifetime = calendar_days(F.col("first_purchase_date"), F.col("last_purchase_date"))
-    kept = kept.withColumn("customer_lifetime_days", lifetime)
+    kept = kept.withColumn("customer_lifetime_days", lifetime).persist(StorageLevel.MEMORY_AND_DISK)
     cid = F.col("customer_id")
     scored = global_ntile(kept, [F.col("days_since_last_purchase"), cid], 5, "recency_score")
     scored = global_ntile(scored, [F.col("total_orders"), cid], 5, "frequency_score")

@@ -8,7 +8,7 @@ w AS (
     lag(rev) OVER (ORDER BY sale_date) AS prev
   FROM g
 ),
-x AS (SELECT *, CAST((rev - prev) * 10000 AS HUGEINT) AS gn, CAST(prev * 100 AS HUGEINT) AS gd FROM w)
+x AS (SELECT *, CAST((rev - prev) * 1000000 AS HUGEINT) AS gn, CAST(prev * 100 AS HUGEINT) AS gd FROM w)
 SELECT sale_date, strftime(sale_date, '%a') AS day_of_week, CAST(o AS BIGINT) AS total_orders,
   CAST(c AS BIGINT) AS unique_customers, CAST(n AS BIGINT) AS total_transactions,
   CAST(rev AS DECIMAL(18,2)) AS total_revenue, CAST(rev AS DOUBLE) / n AS avg_transaction_value,

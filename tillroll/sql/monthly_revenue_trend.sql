@@ -5,7 +5,7 @@
   FROM sales GROUP BY 1, 2
 ),
 w AS (SELECT *, lag(rev) OVER (PARTITION BY country ORDER BY month) AS prev FROM g),
-x AS (SELECT *, CAST((rev - prev) * 10000 AS HUGEINT) AS gn, CAST(prev * 100 AS HUGEINT) AS gd FROM w)
+x AS (SELECT *, CAST((rev - prev) * 1000000 AS HUGEINT) AS gn, CAST(prev * 100 AS HUGEINT) AS gd FROM w)
 SELECT month, country, CAST(o AS BIGINT) AS orders, CAST(c AS BIGINT) AS customers,
   CAST(rev AS DECIMAL(18,2)) AS revenue, CAST(rev AS DOUBLE) / n AS avg_order_value,
   CAST(items AS BIGINT) AS items_sold, CAST(prev AS DECIMAL(18,2)) AS prev_month_revenue,
