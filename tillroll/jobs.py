@@ -2,28 +2,35 @@
 
 Each function takes ``(spark, folder)`` where ``folder`` holds the landed
 tables as ``<name>.parquet`` (``invoice_lines``, ``workbooks``, ``run_events``,
-``quality_checks``, ``catalog_entries``), runs one job with its default
-parameters and returns the result as a DataFrame.  Jobs that write (the full
-load, batch loads, streams, the lake set-up) write into a new lake folder under
-the session's ``spark.checkpoint.dir``.
+``quality_checks``, ``catalog_entries``, ``events``), runs one job with its
+default parameters and returns the result as a DataFrame.
+
+Reports, views and dimensions read a lake that holds the full load of the
+folder's landed lines, as a shop would query its loaded warehouse rather than
+its raw exports.  The lake is loaded once per session and input: it lives under
+the session's ``spark.checkpoint.dir`` and is keyed by a fingerprint of the
+landed files (paths, sizes, modification times), so changed input gets a new
+load.  Jobs whose purpose is to load (batch loads, backfills, set-up) write
+into a lake of their own.
 """
 
 from __future__ import annotations
 
+import threading
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import audit, positions, profiling, rollups, runlog
+from tillroll.operators import audit, positions, profiling, runlog
 from tillroll.operators import validation as checks
-from tillroll.operators.validation import classify, to_transactions
 from tillroll.operators.runlog import completed_batches, logged_batch_sizes
+from tillroll.operators.validation import classify, to_transactions
 from tillroll.plans import loader, reports, setup, views
-from tillroll.plans.lake import Lake, new_lake_root
+from tillroll.plans.lake import Lake, new_lake_root, scratch_root
 from tillroll.schemas import BATCH_RESULT_SCHEMA
 from tillroll.sources import csv, workbooks
-from tillroll.sources.landed import first_deliveries, read_invoice_lines, read_table
+from tillroll.sources.landed import first_deliveries, read_invoice_lines, read_table, table_path
 
 # Default "today" for recency and segments: the day after the last invoice of the shop data.
 DEFAULT_AS_OF = date(2024, 12, 9)
@@ -32,95 +39,105 @@ DEFAULT_COUNTS_AT = datetime(2024, 12, 9, 0, 0, 0)
 # Default lines per load batch.
 DEFAULT_BATCH_SIZE = 10_000
 
+_LAKES: dict[tuple, str] = {}
+_LAKES_LOCK = threading.Lock()
 
-def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct landed line, parsed, with its reject reason (NULL when accepted)."""
-    return classify(first_deliveries(read_invoice_lines(spark, folder)))
 
+def _now() -> datetime:
+    return datetime.now().replace(microsecond=0)
 
-def transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows of the full load, computed without writing."""
-    return to_transactions(classified_lines(spark, folder))
 
+def _new_lake(spark: SparkSession, purpose: str) -> Lake:
+    return Lake(spark, new_lake_root(spark, purpose))
 
-def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.product_rollup(transactions(spark, folder))
 
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Paths, sizes and modification times of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    out = []
+    while files.hasNext():
+        status = files.next()
+        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(out))
+
+
+def loaded_lake(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE) -> Lake:
+    """The lake holding the full load of ``folder``'s landed lines, loading it on first use."""
+    key = (scratch_root(spark), folder, batch_size, _fingerprint(spark, table_path(folder, "invoice_lines")))
+    with _LAKES_LOCK:
+        root = _LAKES.get(key)
+        if root is not None:
+            lake = Lake(spark, root)
+            if lake._exists(lake.run_log_path):
+                return lake
+        lake = _new_lake(spark, "full-load")
+        loader.full_load(lake, read_invoice_lines(spark, folder), batch_size, _now())
+        _LAKES[key] = lake.root
+        return lake
 
-def customer_dimension(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return rollups.customer_rollup(transactions(spark, folder), as_of)
 
+def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct landed line, parsed, with its reject reason (NULL when accepted)."""
+    return classify(first_deliveries(read_invoice_lines(spark, folder)))
 
-def country_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.country_rollup(transactions(spark, folder))
 
+def transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows of the loaded lake."""
+    return loader.lake_transactions(loaded_lake(spark, folder))
 
-def sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return views.sales_by_country(transactions(spark, folder))
 
+def _products(spark: SparkSession, folder: str) -> DataFrame:
+    return loader.lake_products(loaded_lake(spark, folder))
 
-def monthly_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return views.monthly_revenue_trend(transactions(spark, folder))
 
+def _customers(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
+    return loader.lake_customers(loaded_lake(spark, folder), as_of)
 
-def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    return views.top_products(product_dimension(spark, folder))
 
+def _countries(spark: SparkSession, folder: str) -> DataFrame:
+    return loader.lake_countries(loaded_lake(spark, folder))
 
-def customer_analysis(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return views.customer_analysis(customer_dimension(spark, folder, as_of))
 
+def _as_view(df: DataFrame, name: str) -> DataFrame:
+    """Register ``df`` as a temporary SQL view and return it."""
+    df.createOrReplaceTempView(name)
+    return df
 
-def daily_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return views.daily_sales_summary(transactions(spark, folder))
 
+# -- loading ------------------------------------------------------------------
 
-def returns_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    tx = transactions(spark, folder)
-    return views.returns_analysis(tx, rollups.product_rollup(tx))
 
+def build_transactions(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Full load: staging, load errors, fact, dimensions and file log; returns the fact table.
 
-def coerce_types(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed view of every distinct landed line; NULL where a field does not parse."""
-    return checks.coerce_types(first_deliveries(read_invoice_lines(spark, folder)))
+    A second call on the same input finds every batch completed and changes nothing.
+    """
+    lake = loaded_lake(spark, folder, batch_size)
+    loader.full_load(lake, read_invoice_lines(spark, folder), batch_size, _now())
+    return loader.lake_transactions(lake)
 
 
-def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that fail validation, with the first failed rule and the raw line as JSON."""
-    return checks.to_rejects(classified_lines(spark, folder))
+def staged_lines(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """The staging table of the full load, partitioned by file and batch, with batch labels."""
+    return loader.lake_staging(loaded_lake(spark, folder, batch_size))
 
 
-def staged_lines(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Staging rows of the accepted lines, labelled with their load batch."""
-    return checks.to_staging(classified_lines(spark, folder), batch_size)
+def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The load errors of the full load: first failed rule and the raw line as JSON."""
+    return loader.lake_load_errors(loaded_lake(spark, folder))
 
 
 def file_processing_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery: lines read, loaded and rejected, and whether it repeated an earlier delivery."""
-    lines = read_invoice_lines(spark, folder)
-    return audit.file_processing_log(lines, classify(first_deliveries(lines)))
-
-
-# -- loads into a lake ----------------------------------------------------------
-
-
-def _new_lake(spark: SparkSession, purpose: str) -> Lake:
-    return Lake(spark, new_lake_root(spark, purpose))
-
-
-def _now() -> datetime:
-    return datetime.now().replace(microsecond=0)
+    return spark.read.parquet(loaded_lake(spark, folder).file_log_path)
 
 
-def build_transactions(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Full load into a new lake: staging, load errors, fact, dimensions and file log; returns the fact.
-
-    Running :func:`tillroll.plans.loader.full_load` again on the same lake finds
-    every batch completed and changes nothing.
-    """
-    lake = _new_lake(spark, "full-load")
-    loader.full_load(lake, read_invoice_lines(spark, folder), batch_size, _now())
-    return loader.lake_transactions(lake)
+def coerce_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed view of every distinct landed line; NULL where a field does not parse."""
+    return checks.coerce_types(first_deliveries(read_invoice_lines(spark, folder)))
 
 
 def load_file_batch(
@@ -139,7 +156,9 @@ def load_file_batch(
         file_name = first["f"] if first else None
         if file_name is None:
             return spark.createDataFrame([], BATCH_RESULT_SCHEMA)
-    sel = spark.createDataFrame([(file_name, batch_number, batch_size)], "file_name string, batch_number bigint, batch_size bigint")
+    sel = spark.createDataFrame(
+        [(file_name, batch_number, batch_size)], "file_name string, batch_number bigint, batch_size bigint"
+    )
     return loader.load_batches(_new_lake(spark, "file-batch"), lines, sel, _now())
 
 
@@ -147,8 +166,7 @@ def load_all_batches(spark: SparkSession, folder: str, batch_size: int = DEFAULT
     """Backfill a new lake batch by batch (lowest unloaded batch of every file per pass)."""
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    lake = _new_lake(spark, "backfill")
-    return loader.load_pending(lake, read_invoice_lines(spark, folder), batch_size, _now())
+    return loader.load_pending(_new_lake(spark, "backfill"), read_invoice_lines(spark, folder), batch_size, _now())
 
 
 def load_next_batch(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
@@ -159,8 +177,7 @@ def load_next_batch(spark: SparkSession, folder: str, batch_size: int = DEFAULT_
     events = read_table(spark, folder, "run_events")
     lake = _new_lake(spark, "next-batch")
     loader.seed_from_run_log(lake, lines, events, batch_size, _now())
-    nxt = loader.next_batches(lines, completed_batches(events), logged_batch_sizes(events), batch_size)
-    nxt = nxt.persist()
+    nxt = loader.next_batches(lines, completed_batches(events), logged_batch_sizes(events), batch_size).persist()
     done = loader.load_batches(lake, lines, nxt.select("file_name", "batch_number", "batch_size"), _now())
     out = done.join(nxt.select("file_name", "source_rows"), "file_name").withColumn(
         "end_row", F.least(F.col("end_row"), F.col("source_rows"))
@@ -171,50 +188,95 @@ def load_next_batch(spark: SparkSession, folder: str, batch_size: int = DEFAULT_
 def load_status(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Per landed file: rows loaded according to the run log and the next batch with its rows."""
     lines = read_invoice_lines(spark, folder)
-    events = read_table(spark, folder, "run_events")
-    return loader.load_status(lines, events, batch_size)
+    return loader.load_status(lines, read_table(spark, folder, "run_events"), batch_size)
+
+
+# -- dimensions and views ---------------------------------------------------------
+
+
+def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Products table of the loaded lake (merged batch by batch from exact state)."""
+    return _products(spark, folder)
+
+
+def customer_dimension(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Customers table of the loaded lake, segmented and aged against ``as_of``."""
+    return _customers(spark, folder, as_of)
+
+
+def country_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries table of the loaded lake."""
+    return _countries(spark, folder)
+
+
+def sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return _as_view(views.sales_by_country(transactions(spark, folder)), "sales_by_country")
+
+
+def monthly_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return _as_view(views.monthly_revenue_trend(transactions(spark, folder)), "monthly_revenue_trend")
+
+
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return _as_view(views.top_products(_products(spark, folder)), "top_products")
+
+
+def customer_analysis(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return _as_view(views.customer_analysis(_customers(spark, folder, as_of)), "customer_analysis")
+
+
+def daily_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily view, finished from the lake's incremental per-day state."""
+    return _as_view(loader.lake_daily_sales(loaded_lake(spark, folder)), "daily_sales_summary")
+
+
+def returns_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    return _as_view(views.returns_analysis(transactions(spark, folder), _products(spark, folder)), "returns_analysis")
 
 
 # -- reports ------------------------------------------------------------------
 
 
 def list_products(spark: SparkSession, folder: str, limit: int = 10, sort_by: str = "total_revenue") -> DataFrame:
-    return reports.list_products(product_dimension(spark, folder), limit, sort_by)
+    return reports.list_products(_products(spark, folder), limit, sort_by)
 
 
 def best_products(spark: SparkSession, folder: str, limit: int = 5) -> DataFrame:
-    return reports.best_products(top_products(spark, folder), limit)
+    return reports.best_products(views.top_products(_products(spark, folder)), limit)
 
 
 def list_customers(
     spark: SparkSession, folder: str, limit: int = 10, segment: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    return reports.list_customers(customer_dimension(spark, folder, as_of), limit, segment)
+    return reports.list_customers(_customers(spark, folder, as_of), limit, segment)
 
 
 def list_countries(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
-    return reports.list_countries(country_dimension(spark, folder), limit)
+    return reports.list_countries(_countries(spark, folder), limit)
 
 
 def recent_daily_sales(spark: SparkSession, folder: str, limit: int = 30) -> DataFrame:
-    return reports.recent_daily_sales(daily_sales_summary(spark, folder), limit)
+    return reports.recent_daily_sales(loader.lake_daily_sales(loaded_lake(spark, folder)), limit)
+
+
+def monthly_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_report(views.monthly_revenue_trend(transactions(spark, folder)))
 
 
 def top_customer_analysis(spark: SparkSession, folder: str, limit: int = 20, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.top_customer_analysis(customer_analysis(spark, folder, as_of), limit)
+    return reports.top_customer_analysis(views.customer_analysis(_customers(spark, folder, as_of)), limit)
 
 
 def returns_by_rate(spark: SparkSession, folder: str) -> DataFrame:
-    tx = transactions(spark, folder)
-    return reports.returns_by_rate(tx, rollups.product_rollup(tx))
+    return reports.returns_by_rate(transactions(spark, folder), _products(spark, folder))
 
 
 def country_leader(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
-    return reports.country_leader(country_dimension(spark, folder), limit)
+    return reports.country_leader(_countries(spark, folder), limit)
 
 
 def product_revenue_share(spark: SparkSession, folder: str, sort_by: str = "total_revenue", k: int = 10) -> DataFrame:
-    return reports.product_revenue_share(product_dimension(spark, folder), sort_by, k)
+    return reports.product_revenue_share(_products(spark, folder), sort_by, k)
 
 
 def sales_metrics(
@@ -228,25 +290,23 @@ def sales_metrics(
 
 
 def segment_breakdown(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.segment_breakdown(customer_dimension(spark, folder, as_of))
+    return reports.segment_breakdown(_customers(spark, folder, as_of))
 
 
 def _table_counts(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
-    classified = classified_lines(spark, folder)
-    tx = to_transactions(classified)
-    staging = checks.to_staging(classified, DEFAULT_BATCH_SIZE)
+    lake = loaded_lake(spark, folder)
     return reports.table_counts(
-        staging,
-        tx,
-        rollups.product_rollup(tx),
-        rollups.customer_rollup(tx, DEFAULT_AS_OF),
-        rollups.country_rollup(tx),
+        loader.lake_staging(lake),
+        loader.lake_transactions(lake),
+        loader.lake_products(lake),
+        loader.lake_customers(lake, DEFAULT_AS_OF),
+        loader.lake_countries(lake),
         as_of,
     )
 
 
 def table_counts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_COUNTS_AT) -> DataFrame:
-    """Rows in staging and the fact, and products, customers and countries after a full load."""
+    """Rows in staging and the fact, and products, customers and countries of the loaded lake."""
     return _table_counts(spark, folder, as_of)
 
 
@@ -323,11 +383,15 @@ def slice_rows(spark: SparkSession, folder: str, start: int = 1, end: int = DEFA
     return positions.slice_positions(numbered, start, end)
 
 
-def drop_loaded(spark: SparkSession, folder: str, file_name: str | None = None, landed_at: datetime | None = None) -> DataFrame:
+def drop_loaded(
+    spark: SparkSession, folder: str, file_name: str | None = None, landed_at: datetime | None = None
+) -> DataFrame:
     """Lines of one delivery not already delivered earlier (by default the latest delivery)."""
     lines = read_invoice_lines(spark, folder)
     if file_name is None or landed_at is None:
-        last = lines.agg(F.max_by(F.struct("file_name", "landed_at"), F.struct("landed_at", "file_name")).alias("d")).first()
+        last = lines.agg(
+            F.max_by(F.struct("file_name", "landed_at"), F.struct("landed_at", "file_name")).alias("d")
+        ).first()
         if last is None or last["d"] is None:
             return lines.select("file_name", "line_no", "landed_at", "invoice_no", "stock_code").limit(0)
         file_name, landed_at = last["d"]["file_name"], last["d"]["landed_at"]
@@ -357,59 +421,56 @@ def load_workbooks(spark: SparkSession, folder: str, batch_size: int = DEFAULT_B
     Each workbook is one delivery; loading the same workbooks again finds their
     batches completed and changes nothing.
     """
-    lines = workbooks.workbook_lines(read_table(spark, folder, "workbooks"))
+    lines = workbooks.workbook_lines(read_table(spark, folder, "workbooks")).persist()
     lake = _new_lake(spark, "workbook-load")
-    staged = lines.persist()
-    loader.full_load(lake, staged, batch_size, _now())
-    staged.unpersist()
+    loader.full_load(lake, lines, batch_size, _now())
+    lines.unpersist()
     return loader.lake_transactions(lake)
 
 
 # -- audits and set-up ------------------------------------------------------------
 
 
-def _full_load_frames(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    classified = classified_lines(spark, folder)
-    tx = to_transactions(classified)
+def _lake_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    lake = loaded_lake(spark, folder)
     return {
-        "staging": checks.to_staging(classified, DEFAULT_BATCH_SIZE),
-        "transactions": tx,
-        "products": rollups.product_rollup(tx),
-        "customers": rollups.customer_rollup(tx, DEFAULT_AS_OF),
-        "countries": rollups.country_rollup(tx),
+        "staging": loader.lake_staging(lake),
+        "transactions": loader.lake_transactions(lake),
+        "products": loader.lake_products(lake),
+        "customers": loader.lake_customers(lake, DEFAULT_AS_OF),
+        "countries": loader.lake_countries(lake),
     }
 
 
 def quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Every configured quality check evaluated on the full load's tables; results also appended to a lake."""
-    result = audit.quality_metrics(read_table(spark, folder, "quality_checks"), _full_load_frames(spark, folder), _now())
-    path = new_lake_root(spark, "quality-metrics")
-    result.withColumn("check_timestamp", F.lit(_now().strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")).write.mode(
-        "append"
-    ).parquet(path)
-    return spark.read.parquet(path).drop("check_timestamp")
+    """Every configured quality check on the loaded lake; results also appended to its metrics table."""
+    lake = loaded_lake(spark, folder)
+    now = _now()
+    result = audit.quality_metrics(read_table(spark, folder, "quality_checks"), _lake_tables(spark, folder), now)
+    stamped = result.withColumn("check_timestamp", F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
+    stamped.write.mode("append").parquet(lake.path("metadata", "quality_metrics"))
+    return result
 
 
 def catalog_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalog's tables and views with current row and column counts after a full load."""
-    lines = read_invoice_lines(spark, folder)
-    classified = classify(first_deliveries(lines))
-    frames = _full_load_frames(spark, folder)
-    tx = frames["transactions"]
+    """The catalog's tables and views with current row and column counts in the loaded lake."""
+    lake = loaded_lake(spark, folder)
+    tables = _lake_tables(spark, folder)
+    tx, products = tables["transactions"], tables["products"]
     objects = {
-        "STAGING": frames["staging"],
-        "LOAD_ERRORS": checks.to_rejects(classified),
-        "FILE_LOG": audit.file_processing_log(lines, classified),
+        "STAGING": tables["staging"],
+        "LOAD_ERRORS": loader.lake_load_errors(lake),
+        "FILE_LOG": spark.read.parquet(lake.file_log_path),
         "TRANSACTIONS": tx,
-        "PRODUCTS": frames["products"],
-        "CUSTOMERS": frames["customers"],
-        "COUNTRIES": frames["countries"],
+        "PRODUCTS": products,
+        "CUSTOMERS": tables["customers"],
+        "COUNTRIES": tables["countries"],
         "SALES_BY_COUNTRY": views.sales_by_country(tx),
         "MONTHLY_REVENUE_TREND": views.monthly_revenue_trend(tx),
-        "TOP_PRODUCTS": views.top_products(frames["products"]),
-        "CUSTOMER_ANALYSIS": views.customer_analysis(frames["customers"]),
-        "DAILY_SALES_SUMMARY": views.daily_sales_summary(tx),
-        "RETURNS_ANALYSIS": views.returns_analysis(tx, frames["products"]),
+        "TOP_PRODUCTS": views.top_products(products),
+        "CUSTOMER_ANALYSIS": views.customer_analysis(tables["customers"]),
+        "DAILY_SALES_SUMMARY": loader.lake_daily_sales(lake),
+        "RETURNS_ANALYSIS": views.returns_analysis(tx, products),
         "RUN_LOG": run_status(spark, folder),
     }
     return audit.catalog_stats(read_table(spark, folder, "catalog_entries"), objects)
@@ -417,5 +478,4 @@ def catalog_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def setup_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Create the four layers with their empty tables and the six views in a new lake, seeding the catalog."""
-    lake = _new_lake(spark, "setup")
-    return setup.setup_lake(lake, read_table(spark, folder, "catalog_entries"), DEFAULT_AS_OF)
+    return setup.setup_lake(_new_lake(spark, "setup"), read_table(spark, folder, "catalog_entries"), DEFAULT_AS_OF)

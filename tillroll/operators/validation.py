@@ -150,8 +150,8 @@ def transaction_id(*parts: str) -> Column:
     return F.concat(*cols)
 
 
-def to_transactions(classified: DataFrame) -> DataFrame:
-    """Fact rows of the accepted lines, with calendar parts, type and key."""
+def to_transactions(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows of the accepted lines, with calendar parts, type and key (plus ``keep`` columns)."""
     ts = F.col("_invoice_ts")
     return accepted(classified).select(
         transaction_id("invoice_no", "stock_code", "line_no", "file_name").alias("transaction_id"),
@@ -171,6 +171,7 @@ def to_transactions(classified: DataFrame) -> DataFrame:
         "country",
         F.when(F.col("_quantity") > 0, F.lit("SALE")).otherwise(F.lit("RETURN")).alias("transaction_type"),
         F.col("_customer").isNull().alias("is_guest_purchase"),
+        *keep,
     )
 
 
@@ -179,9 +180,20 @@ def batch_number(line_no: Column, batch_size: int) -> Column:
     return (F.floor((line_no - 1) / F.lit(batch_size)) + 1).cast("bigint")
 
 
-def to_staging(classified: DataFrame, batch_size: int, loaded_at: datetime | None = None) -> DataFrame:
-    """Staging rows of the accepted lines: parsed values, provenance, batch label and flags."""
+def to_staging(
+    classified: DataFrame,
+    batch_size: int,
+    loaded_at: datetime | None = None,
+    keep: tuple[str, ...] = (),
+    batch_column: str | None = None,
+) -> DataFrame:
+    """Staging rows of the accepted lines: parsed values, provenance, batch label and flags.
+
+    The batch label comes from ``batch_column`` when given, else from the line
+    number and ``batch_size``.
+    """
     load_ts = ntz_literal(loaded_at) if loaded_at else F.localtimestamp()
+    batch = F.col(batch_column) if batch_column else batch_number(F.col("line_no"), batch_size)
     out = accepted(classified).select(
         "file_name",
         F.col("line_no").cast("bigint").alias("row_number_in_file"),
@@ -194,17 +206,16 @@ def to_staging(classified: DataFrame, batch_size: int, loaded_at: datetime | Non
         F.col("_customer").alias("customer_id"),
         "country",
         load_ts.alias("load_timestamp"),
-        F.concat(F.lit("CSV_BATCH_"), batch_number(F.col("line_no"), batch_size).cast("string")).alias(
-            "data_source"
-        ),
+        F.concat(F.lit("CSV_BATCH_"), batch.cast("string")).alias("data_source"),
         F.col("_customer").isNull().alias("has_missing_customer_id"),
         (F.col("_quantity") < 0).alias("is_return"),
         F.col("_total").alias("total_amount"),
+        *keep,
     )
-    return out.select(*STAGING_COLUMNS)
+    return out.select(*STAGING_COLUMNS, *keep)
 
 
-def to_rejects(classified: DataFrame) -> DataFrame:
+def to_rejects(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Quarantine rows: first failed rule, a message and the raw line as JSON text."""
     raw = F.to_json(F.struct(*[F.col(c) for c in SOURCE_FIELDS]), {"ignoreNullFields": "false"})
     return rejected(classified).select(
@@ -215,6 +226,7 @@ def to_rejects(classified: DataFrame) -> DataFrame:
         "error_message",
         raw.alias("raw_data_json"),
         F.lit(False).alias("resolved"),
+        *keep,
     )
 
 

@@ -132,22 +132,20 @@ def batch_bounds(selection: DataFrame) -> DataFrame:
     return selection.withColumns({"start_row": (n - 1) * size + 1, "end_row": n * size})
 
 
-def _literal_ranges(rows: list) -> Column:
-    cond = F.lit(False)
-    for r in rows:
-        cond = cond | ((F.col("file_name") == r["file_name"]) & F.col("line_no").between(r["start_row"], r["end_row"]))
-    return cond
-
-
 def _selected_lines(lines: DataFrame, sel: DataFrame, sel_count: int) -> DataFrame:
-    """Landed lines inside the selected batch ranges, tagged with their batch number."""
+    """Landed lines of the selected files, narrowed to the overall line range of the selection.
+
+    A bounded selection becomes ``file_name IN (...)`` and a line range, which
+    reach the Parquet scan; the exact per-batch ranges are applied by the join
+    with the selection that follows.  A larger selection is applied by a
+    semi-join instead of a literal list.
+    """
     if sel_count <= LITERAL_SELECTION_LIMIT:
-        # A bounded selection becomes literal predicates that reach the Parquet scan.
-        rows = sel.select("file_name", "start_row", "end_row").collect()
-        return lines.filter(_literal_ranges(rows))
-    ranges = sel.select("file_name", "start_row", "end_row")
-    inside = F.col("line_no").between(F.col("r.start_row"), F.col("r.end_row"))
-    return lines.alias("l").join(ranges.alias("r"), (F.col("l.file_name") == F.col("r.file_name")) & inside, "left_semi")
+        bounds = sel.agg(
+            F.collect_set("file_name").alias("files"), F.min("start_row").alias("lo"), F.max("end_row").alias("hi")
+        ).first()
+        return lines.filter(F.col("file_name").isin(list(bounds["files"])) & F.col("line_no").between(bounds["lo"], bounds["hi"]))
+    return lines.join(sel.select("file_name").distinct(), "file_name", "left_semi")
 
 
 def _events(sel: DataFrame, kind: str, at: datetime, executed_by: str, extra: dict[str, Column] | None = None) -> DataFrame:
@@ -221,12 +219,15 @@ def load_batches(
     selection: DataFrame,
     loaded_at: datetime,
     executed_by: str = "tillroll",
+    file_log_lines: DataFrame | None = None,
 ) -> DataFrame:
     """Load the batches ``selection`` (file_name, batch_number, batch_size) in one pass.
 
     Returns one row per batch: file_name, batch_number, start_row, end_row,
     status, rows_processed, rows_rejected and rows_inserted, read back from
-    the run log.  Raises after logging FAILED if any step fails.
+    the run log.  Raises after logging FAILED if any step fails.  With
+    ``file_log_lines`` (all landed lines, when the selection covers all of
+    them) the per-delivery file log is written from the same parsed lines.
     """
     spark = lake.spark
     sel = batch_bounds(selection.select("file_name", "batch_number", "batch_size"))
@@ -250,7 +251,7 @@ def load_batches(
         batch_lines = _selected_lines(lines, sel_ids, sel_count)
         tagged = first_deliveries(batch_lines)
         tagged = tagged.join(
-            sel_ids.select("file_name", "start_row", "end_row", "batch_number"), "file_name"
+            sel_ids.select("file_name", "start_row", "end_row", "batch_number", "execution_id"), "file_name"
         ).filter(F.col("line_no").between(F.col("start_row"), F.col("end_row"))).drop("start_row", "end_row")
         classified = classify(tagged).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -263,27 +264,17 @@ def load_batches(
         fresh = classified.join(staged_before, ["file_name", "line_no"], "left_anti")
         fresh_ok = accepted(fresh)
 
-        stage_rows = to_staging(fresh_ok, 1, loaded_at).drop("data_source").join(
-            fresh_ok.select("file_name", F.col("line_no").alias("row_number_in_file"), "batch_number"),
-            ["file_name", "row_number_in_file"],
-        )
-        stage_rows = stage_rows.withColumn(
-            "data_source", F.concat(F.lit("CSV_BATCH_"), F.col("batch_number").cast("string"))
-        ).select(*schemas(spark).staging.fieldNames())
-        _overwrite_batches(stage_rows, lake.staging_path, ["invoice_date", "country"])
-
-        errors = to_rejects(classified).join(
-            classified.select("file_name", "line_no", "batch_number"), ["file_name", "line_no"]
-        )
-        _overwrite_batches(errors, lake.errors_path)
-
-        fact = to_transactions(fresh_ok).join(
-            fresh_ok.select("file_name", "line_no", "batch_number"), ["file_name", "line_no"]
-        )
-        _overwrite_batches(fact, lake.fact_path, ["invoice_date", "country"])
+        sch = schemas(spark)
+        stage_rows = to_staging(fresh_ok, 1, loaded_at, ("batch_number",), "batch_number")
+        _overwrite_batches(stage_rows.select(*sch.staging.fieldNames()), lake.staging_path, ["invoice_date", "country"])
+        _overwrite_batches(to_rejects(classified, ("batch_number",)), lake.errors_path)
+        fact = to_transactions(fresh_ok, ("batch_number", "execution_id"))
+        _overwrite_batches(fact.drop("execution_id"), lake.fact_path, ["invoice_date", "country"])
 
         version = base
-        _merge_dimensions(lake, fact, version, loaded_at, done)
+        _merge_dimensions(lake, fact, version, loaded_at, done, sel_ids)
+        if file_log_lines is not None:
+            file_processing_log(file_log_lines, classified).write.mode("overwrite").parquet(lake.file_log_path)
 
         counts = classified.groupBy(*BATCH_KEYS).agg(
             F.count(F.lit(1)).alias("rows_processed"),
@@ -350,12 +341,15 @@ def batch_results(lake: Lake) -> DataFrame:
     )
 
 
-def _merge_dimensions(lake: Lake, fact: DataFrame, version: int, now: datetime, done: DataFrame) -> None:
+def _merge_dimensions(
+    lake: Lake, fact: DataFrame, version: int, now: datetime, done: DataFrame, sel_ids: DataFrame
+) -> None:
     """Fold the batch fact rows into a new snapshot of the dimensions.
 
-    A pair new to this pass is credited to the first batch of the pass that
-    holds it.  Every batch of the pass also gets a marker row (NULL pair), so
-    its partition of the pair table is always replaced on a retry.
+    A pair new to this pass is credited to the batch of the pass with the
+    lowest execution id that holds it (a hash aggregation on a long).  Every
+    selected batch also gets a marker row (NULL pair), so its partition of the
+    pair table is always replaced on a retry.
     """
     spark = lake.spark
     sch = schemas(spark)
@@ -364,20 +358,21 @@ def _merge_dimensions(lake: Lake, fact: DataFrame, version: int, now: datetime,
     try:
         path = lake.pairs_path("all")
         seen = lake.loaded(path, sch.pairs, done).filter(F.col("pair").isNotNull()).select("pair", "a", "b")
-        markers = tx.select(*BATCH_KEYS).distinct()
+        batches = sel_ids.select("execution_id", *BATCH_KEYS)
         owner = (
-            merge.pair_rows(tx, BATCH_KEYS)
+            merge.pair_rows(tx, ["execution_id"])
             .groupBy("pair", "a", "b")
-            .agg(F.min(F.struct(*BATCH_KEYS)).alias("_b"))
+            .agg(F.min("execution_id").alias("execution_id"))
             .join(seen, ["pair", "a", "b"], "left_anti")
-            .select("pair", "a", "b", "_b.file_name", "_b.batch_number")
+            .join(batches, "execution_id")
+            .select("pair", "a", "b", *BATCH_KEYS)
         )
-        blank = markers.select(*[F.lit(None).cast("string").alias(c) for c in ("pair", "a", "b")], *BATCH_KEYS)
+        blank = batches.select(*[F.lit(None).cast("string").alias(c) for c in ("pair", "a", "b")], *BATCH_KEYS)
         _overwrite_batches(owner.unionByName(blank), path)
         pass_pairs = (
             lake.read(path, sch.pairs)
             .filter(F.col("pair").isNotNull())
-            .join(markers, BATCH_KEYS, "left_semi")
+            .join(batches.select(*BATCH_KEYS), BATCH_KEYS, "left_semi")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         state = merge.batch_state(tx, merge.split_pairs(pass_pairs))
@@ -405,9 +400,11 @@ def full_load(lake: Lake, lines: DataFrame, batch_size: int, loaded_at: datetime
 
     A second run finds every batch completed and changes nothing.
     """
-    todo = all_batches(lines, batch_size).join(lake.completed(), BATCH_KEYS, "left_anti")
-    results = load_batches(lake, lines, todo, loaded_at)
-    if file_log:
+    done = lake.completed()
+    fresh_lake = not done.take(1)
+    todo = all_batches(lines, batch_size).join(done, BATCH_KEYS, "left_anti")
+    results = load_batches(lake, lines, todo, loaded_at, file_log_lines=lines if (file_log and fresh_lake) else None)
+    if file_log and not fresh_lake and todo.take(1):
         write_file_log(lake, lines)
     return results
 

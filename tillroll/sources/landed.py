@@ -39,7 +39,10 @@ def first_deliveries(lines: DataFrame, keep_landed_at: bool = True) -> DataFrame
     same ``landed_at`` and the same fields, so any one of them is the line.
     """
     earliest = F.min(F.struct("landed_at", *SOURCE_FIELDS)).alias("_first")
-    out = lines.groupBy("file_name", "line_no").agg(earliest)
+    # Copies are rare, so combining before the shuffle saves nothing; shuffling on the key
+    # first lets the aggregation run in every shuffle partition however few splits the scan has.
+    keyed = lines.repartition("file_name", "line_no")
+    out = keyed.groupBy("file_name", "line_no").agg(earliest)
     cols = ["file_name", "line_no"] + (["_first.landed_at"] if keep_landed_at else [])
     return out.select(*cols, *[f"_first.{c}" for c in SOURCE_FIELDS])
 
