@@ -41,3 +41,8 @@ def currency_text(amount: Column) -> Column:
     rounded = F.round(amount.cast("decimal(38,10)"), 2)
     body = F.concat(F.lit("$"), F.format_number(F.abs(rounded), 2))
     return F.when(rounded < 0, F.concat(F.lit("-"), body)).otherwise(body)
+
+
+def nan_to_null(value: Column) -> Column:
+    """NaN becomes NULL, so reports never show it."""
+    return F.when(~F.isnan(value), value)

@@ -130,6 +130,11 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     return loader.lake_load_errors(loaded_lake(spark, folder))
 
 
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines of the full load per file and rule, with the first rejected line of each."""
+    return audit.reject_summary(loader.lake_load_errors(loaded_lake(spark, folder)))
+
+
 def file_processing_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery: lines read, loaded and rejected, and whether it repeated an earlier delivery."""
     return spark.read.parquet(loaded_lake(spark, folder).file_log_path)

@@ -150,3 +150,12 @@ def catalog_stats(entries: DataFrame, objects: dict[str, DataFrame]) -> DataFram
         "row_count",
         "column_count",
     )
+
+
+def reject_summary(errors: DataFrame) -> DataFrame:
+    """Rejected lines per file and rule, most frequent first: where to fix the exports at the source."""
+    return (
+        errors.groupBy("file_name", "error_type")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("rejected_lines"), F.min("line_no").alias("first_line_no"))
+        .orderBy(F.desc("rejected_lines"), "file_name", "error_type")
+    )

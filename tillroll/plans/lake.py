@@ -135,3 +135,10 @@ class Lake:
     def next_execution_id(self) -> int:
         row = self.run_events().agg(F.max("execution_id").alias("m")).first()
         return 1 if row is None or row["m"] is None else int(row["m"]) + 1
+
+
+def write_table(df: DataFrame, name: str, if_exists: str = "append") -> None:
+    """Bulk-write ``df`` to catalog table ``name``, creating it if needed (``append`` or ``replace``)."""
+    if if_exists not in ("append", "replace"):
+        raise ValueError("if_exists must be 'append' or 'replace'")
+    df.write.mode("append" if if_exists == "append" else "overwrite").saveAsTable(name)

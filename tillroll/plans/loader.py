@@ -183,10 +183,12 @@ def _append(df: DataFrame, path: str) -> None:
 def _overwrite_batches(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> None:
     """Replace exactly the (file_name, batch_number) partitions present in ``df``.
 
-    Each batch is written by one task as one file, sorted by ``cluster_by`` so
-    row-group statistics prune date and country filters.
+    Rows are rebalanced on the batch keys: a batch normally lands in one task
+    and one file, while adaptive execution splits an oversized batch across
+    tasks and packs small ones together.  Files are sorted by ``cluster_by``
+    so row-group statistics prune date and country filters.
     """
-    out = df.repartition(*BATCH_KEYS).sortWithinPartitions(*BATCH_KEYS, *(cluster_by or []))
+    out = df.hint("rebalance", *BATCH_KEYS).sortWithinPartitions(*BATCH_KEYS, *(cluster_by or []))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -519,3 +521,14 @@ def load_status(lines: DataFrame, events: DataFrame, default_size: int) -> DataF
             "next_end_row"
         ),
     )
+
+
+def batch_sourced(staging: DataFrame) -> DataFrame:
+    """Staging rows that came from a numbered load batch (``data_source`` like ``%BATCH_%``)."""
+    return staging.filter(F.col("data_source").like("%BATCH_%"))
+
+
+def high_water_mark(staging: DataFrame, file_name: str | None = None) -> DataFrame:
+    """One row: the highest staged line number (of one file, if given), or 0 when nothing is staged."""
+    rows = staging if file_name is None else staging.filter(F.col("file_name") == file_name)
+    return rows.agg(F.coalesce(F.max("row_number_in_file"), F.lit(0)).cast("bigint").alias("last_row"))
