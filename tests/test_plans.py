@@ -7,9 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from tests.golden import golden_lines
-from tillroll.operators import rollups
-from tillroll.operators.validation import classify, to_transactions
-from tillroll.plans import loader, reports, views
+from tillroll.operators.ordering import global_ntile
+from tillroll.plans import loader, reports
 from tillroll.plans.lake import Lake
 from tillroll.sources.csv import normalize_columns
 from tillroll.sources.landed import first_deliveries
@@ -27,12 +26,11 @@ def test_date_range_reaches_the_fact_scan(spark, scratch):
     assert "PushedFilters" in plan and "invoice_date" in plan.split("PushedFilters")[1]
 
 
-def test_customer_quintiles_window_is_partitioned_by_range_bucket(spark):
-    tx = to_transactions(classify(first_deliveries(golden_lines(spark))))
-    scored = views.customer_analysis(rollups.customer_rollup(tx, "2011-03-10"))
-    plan = _plan(scored)
-    windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows and all("_bucket" in w for w in windows)
+def test_quintile_window_is_partitioned_by_range_bucket(spark):
+    df = spark.range(0, 2000).select(F.col("id"), (F.col("id") % 7).alias("v"))
+    scored = global_ntile(df, [F.col("v"), F.col("id")], 5, "t", n_buckets=4)
+    windows = [line for line in _plan(scored).splitlines() if "Window [" in line and "_within" in line]
+    assert windows and all("_bucket" in w.split("windowspecdefinition")[1] for w in windows)
 
 
 def test_first_delivery_shuffles_on_its_key(spark):
