@@ -52,16 +52,13 @@ def _new_lake(spark: SparkSession, purpose: str) -> Lake:
 
 
 def _fingerprint(spark: SparkSession, path: str) -> tuple:
-    """Paths, sizes and modification times of the files under ``path``."""
+    """Total size, file count and modification time of ``path``, summarised by the file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(hpath, True)
-    out = []
-    while files.hasNext():
-        status = files.next()
-        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(out))
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return (summary.getLength(), summary.getFileCount(), status.getModificationTime())
 
 
 def loaded_lake(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE) -> Lake:

@@ -177,7 +177,8 @@ def _events(sel: DataFrame, kind: str, at: datetime, executed_by: str, extra: di
 
 
 def _append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+    """Append a small table (run events, settings) as one file per call."""
+    df.coalesce(1).write.mode("append").parquet(path)
 
 
 def _overwrite_batches(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> None:
