@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import audit, positions, profiling, runlog
 from tillroll.operators import validation as checks
 from tillroll.operators.runlog import completed_batches, logged_batch_sizes
-from tillroll.operators.validation import classify, to_transactions
+from tillroll.operators.validation import classify
 from tillroll.plans import loader, reports, setup, views
 from tillroll.plans.lake import Lake, new_lake_root, scratch_root
 from tillroll.schemas import BATCH_RESULT_SCHEMA

@@ -29,7 +29,6 @@ from tillroll.schemas import (
     MAX_STOCK_CODE,
     SOURCE_FIELDS,
     STAGING_COLUMNS,
-    TRANSACTION_COLUMNS,
 )
 
 # Reject reasons, in the order they are tested.
@@ -229,16 +228,3 @@ def to_rejects(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *keep,
     )
 
-
-__all__ = [
-    "RULE_ORDER",
-    "TRANSACTION_COLUMNS",
-    "accepted",
-    "batch_number",
-    "classify",
-    "coerce_types",
-    "rejected",
-    "to_rejects",
-    "to_staging",
-    "to_transactions",
-]

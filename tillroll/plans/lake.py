@@ -132,6 +132,17 @@ class Lake:
         row = done.agg(F.max(ctx).alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
+    def log_state(self) -> tuple[int, int | None]:
+        """Next free execution id and the latest completed dimension version, in one pass over the log."""
+        version = F.get_json_object(F.col("execution_context"), "$.dims_version").cast("bigint")
+        done = (F.col("event_type") == "END") & (F.col("status") == "COMPLETED")
+        row = self.run_events().agg(
+            F.max("execution_id").alias("m"), F.max(F.when(done, version)).alias("v")
+        ).first()
+        next_id = 1 if row is None or row["m"] is None else int(row["m"]) + 1
+        latest = None if row is None or row["v"] is None else int(row["v"])
+        return next_id, latest
+
     def next_execution_id(self) -> int:
         row = self.run_events().agg(F.max("execution_id").alias("m")).first()
         return 1 if row is None or row["m"] is None else int(row["m"]) + 1

@@ -199,20 +199,23 @@ def _overwrite_batches(df: DataFrame, path: str, cluster_by: list[str] | None =
 
 
 def _check_batch_sizes(lake: Lake, sel: DataFrame) -> None:
+    """Refuse a batch size that differs from the one recorded for a file; record new files' sizes."""
     sizes = sel.select("file_name", "batch_size").distinct()
-    recorded = lake.read(lake.settings_path, SETTINGS_SCHEMA)
-    clash = sizes.join(recorded.withColumnRenamed("batch_size", "_recorded"), "file_name").filter(
-        F.col("batch_size") != F.col("_recorded")
-    )
-    bad = clash.take(1)
-    if bad:
-        r = bad[0]
+    recorded = lake.read(lake.settings_path, SETTINGS_SCHEMA).withColumnRenamed("batch_size", "_recorded")
+    joined = sizes.join(recorded, "file_name", "left")
+    clash = F.col("_recorded").isNotNull() & (F.col("batch_size") != F.col("_recorded"))
+    row = joined.agg(
+        F.first(F.when(clash, F.struct("file_name", "batch_size", "_recorded")), ignorenulls=True).alias("clash"),
+        F.count_if(F.col("_recorded").isNull()).alias("fresh"),
+    ).first()
+    if row["clash"] is not None:
+        c = row["clash"]
         raise ValueError(
-            f"batch size {r['batch_size']} differs from {r['_recorded']} recorded for {r['file_name']}; "
+            f"batch size {c['batch_size']} differs from {c['_recorded']} recorded for {c['file_name']}; "
             "batch numbers would name different lines"
         )
-    fresh = sizes.join(recorded, "file_name", "left_anti")
-    if fresh.take(1):
+    if row["fresh"]:
+        fresh = joined.filter(F.col("_recorded").isNull())
         _append(fresh.select("file_name", F.col("batch_size").cast("bigint")), lake.settings_path)
 
 
@@ -240,16 +243,16 @@ def load_batches(
         sel.unpersist()
         return spark.createDataFrame([], BATCH_RESULT_SCHEMA)
     _check_batch_sizes(lake, sel)
-    base = lake.next_execution_id()
+    base, previous = lake.log_state()
     done = lake.completed().persist(StorageLevel.MEMORY_AND_DISK)
     # One row per selected batch (never per line), so numbering them in one window is cheap.
     order = Window.orderBy("file_name", "batch_number")
     sel_ids = sel.withColumn("execution_id", F.row_number().over(order) + (base - 1))
     sel_ids = sel_ids.persist(StorageLevel.MEMORY_AND_DISK)
-    sel_ids.count()
     _append(_events(sel_ids, "START", loaded_at, executed_by), lake.run_log_path)
 
     classified = None
+    fresh_ok = None
     try:
         batch_lines = _selected_lines(lines, sel_ids, sel_count)
         tagged = first_deliveries(batch_lines)
@@ -264,8 +267,9 @@ def load_batches(
             .join(files, "file_name", "left_semi")
             .select("file_name", F.col("row_number_in_file").alias("line_no"))
         )
-        fresh = classified.join(staged_before, ["file_name", "line_no"], "left_anti")
-        fresh_ok = accepted(fresh)
+        # Lines not yet staged by a completed run feed staging, the fact and the counts: keep them once.
+        fresh_ok = accepted(classified.join(staged_before, ["file_name", "line_no"], "left_anti"))
+        fresh_ok = fresh_ok.persist(StorageLevel.MEMORY_AND_DISK)
 
         sch = schemas(spark)
         stage_rows = to_staging(fresh_ok, 1, loaded_at, ("batch_number",), "batch_number")
@@ -275,7 +279,7 @@ def load_batches(
         _overwrite_batches(fact.drop("execution_id"), lake.fact_path, ["invoice_date", "country"])
 
         version = base
-        _merge_dimensions(lake, fact, version, loaded_at, done, sel_ids)
+        _merge_dimensions(lake, fact, version, loaded_at, done, sel_ids, previous)
         if file_log_lines is not None:
             file_processing_log(file_log_lines, classified).write.mode("overwrite").parquet(lake.file_log_path)
 
@@ -317,8 +321,9 @@ def load_batches(
         _append(_events(failed, "END", loaded_at, executed_by), lake.run_log_path)
         raise
     finally:
-        if classified is not None:
-            classified.unpersist()
+        for kept in (classified, fresh_ok):
+            if kept is not None:
+                kept.unpersist()
     first_id, last_id = base, base + sel_count - 1
     out = batch_results(lake).filter(F.col("_execution_id").between(first_id, last_id)).drop("_execution_id")
     sel_ids.unpersist()
@@ -345,7 +350,13 @@ def batch_results(lake: Lake) -> DataFrame:
 
 
 def _merge_dimensions(
-    lake: Lake, fact: DataFrame, version: int, now: datetime, done: DataFrame, sel_ids: DataFrame
+    lake: Lake,
+    fact: DataFrame,
+    version: int,
+    now: datetime,
+    done: DataFrame,
+    sel_ids: DataFrame,
+    previous: int | None,
 ) -> None:
     """Fold the batch fact rows into a new snapshot of the dimensions.
 
@@ -379,7 +390,6 @@ def _merge_dimensions(
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         state = merge.batch_state(tx, merge.split_pairs(pass_pairs))
-        previous = lake.latest_dims_version()
         for name, (key, rules) in merge.DIMENSIONS.items():
             merged = merge.upsert(_dim_state(lake, name, previous), state[name], key, rules, now)
             typed = merged.select(*[F.col(f.name).cast(f.dataType) for f in sch.dims[name].fields])
@@ -417,14 +427,21 @@ def write_file_log(lake: Lake, lines: DataFrame) -> None:
     log.write.mode("overwrite").parquet(lake.file_log_path)
 
 
-def next_batches(lines: DataFrame, done: DataFrame, sizes: DataFrame, default_size: int) -> DataFrame:
+def file_lengths(lines: DataFrame) -> DataFrame:
+    """Highest line number of every landed file."""
+    return lines.groupBy("file_name").agg(F.max("line_no").alias("source_rows"))
+
+
+def next_batches(
+    lines: DataFrame, done: DataFrame, sizes: DataFrame, default_size: int, lengths: DataFrame | None = None
+) -> DataFrame:
     """Per file, the lowest batch number with no completed run, if it still holds lines.
 
     ``done`` lists completed (file_name, batch_number); ``sizes`` gives a
     batch size per file (others use ``default_size``).  Candidates are 1 and
     every completed batch plus one; the lowest candidate not completed is next.
     """
-    files = lines.groupBy("file_name").agg(F.max("line_no").alias("source_rows"))
+    files = file_lengths(lines) if lengths is None else lengths
     files = files.join(sizes, "file_name", "left").withColumn(
         "batch_size", F.coalesce(F.col("batch_size"), F.lit(default_size)).cast("bigint")
     )
@@ -449,9 +466,10 @@ def load_pending(lake: Lake, lines: DataFrame, batch_size: int, loaded_at: datet
     spark = lake.spark
     recorded = lake.read(lake.settings_path, SETTINGS_SCHEMA)
     first_id = lake.next_execution_id()
+    lengths = file_lengths(lines).persist(StorageLevel.MEMORY_AND_DISK)
     passes = 0
     while max_passes is None or passes < max_passes:
-        todo = next_batches(lines, lake.completed(), recorded, batch_size).select(
+        todo = next_batches(lines, lake.completed(), recorded, batch_size, lengths).select(
             "file_name", "batch_number", "batch_size"
         )
         todo = todo.persist(StorageLevel.MEMORY_AND_DISK)
@@ -461,6 +479,7 @@ def load_pending(lake: Lake, lines: DataFrame, batch_size: int, loaded_at: datet
         load_batches(lake, lines, todo, loaded_at)
         todo.unpersist()
         passes += 1
+    lengths.unpersist()
     last_id = lake.next_execution_id() - 1
     if last_id < first_id:
         return spark.createDataFrame([], BATCH_RESULT_SCHEMA)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillroll.operators import merge
-from tillroll.operators.audit import file_processing_log
 from tillroll.plans import loader, views
 from tillroll.plans.lake import Lake
 from tillroll.schemas import RUN_EVENT_SCHEMA
@@ -64,7 +63,6 @@ def setup_lake(lake: Lake, catalog_seed: DataFrame, as_of: date) -> DataFrame:
         "customers": merge.publish_customers(spark.createDataFrame([], sch.dims["customers"]), as_of).schema,
         "countries": merge.publish_countries(spark.createDataFrame([], sch.dims["countries"])).schema,
     }
-    empty_lines = spark.createDataFrame([], "file_name string, line_no bigint, landed_at timestamp_ntz")
     file_log_schema = T.StructType(
         [
             T.StructField("file_name", T.StringType()),
@@ -75,7 +73,6 @@ def setup_lake(lake: Lake, catalog_seed: DataFrame, as_of: date) -> DataFrame:
             T.StructField("rows_rejected", T.LongType()),
         ]
     )
-    del empty_lines
     tables = [
         ("raw", "staging", sch.staging, lake.staging_path, True),
         ("raw", "load_errors", sch.errors, lake.errors_path, True),
@@ -102,5 +99,3 @@ def setup_lake(lake: Lake, catalog_seed: DataFrame, as_of: date) -> DataFrame:
     listing[7:7] = [("analytics", v, "VIEW") for v in views.VIEW_NAMES]
     return spark.createDataFrame(listing, "layer string, object_name string, object_type string")
 
-
-__all__ = ["LAYERS", "file_processing_log", "setup_lake"]
