@@ -342,7 +342,8 @@ LANDED_ORDER = ["file_name", "line_no", "landed_at"]
 def source_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Column profile of the landed lines; the full profile is also saved as one JSON document."""
     lines = read_invoice_lines(spark, folder)
-    columns = profiling.profile_columns(lines)
+    # One row per column: kept so the saved document and the returned profile share one computation.
+    columns = profiling.profile_columns(lines).persist()
     document = profiling.profile_document(
         columns,
         profiling.dataset_counts(lines, "invoice_lines", _now()),
