@@ -7,8 +7,10 @@
     <root>/raw/file_log         one row per delivery, rewritten per load
     <root>/processed/transactions  fact rows, partitioned by file_name, batch_number,
                                    sorted by invoice_date and country inside each batch
-    <root>/processed/pairs/<name>  distinct pairs behind the distinct counts
-    <root>/processed/dims/version=<n>/<dimension>  one snapshot per load pass
+    <root>/processed/pairs/all     distinct pairs behind the distinct counts, partitioned by the
+                                   batch that first brought them
+    <root>/processed/dims/version=<n>/<dimension>  state of products, customers, countries and
+                                   days, one snapshot per load pass
     <root>/metadata/run_log     START and END events of every batch run (append only)
     <root>/metadata/settings    batch size recorded per file
     <root>/metadata/quality_metrics, <root>/metadata/catalog
