@@ -2,10 +2,10 @@
 
 A dimension is stored as *state* from which its published columns follow:
 sums and counts add, minima and maxima widen, a mean is kept as a hidden sum
-and count.  Distinct counts cannot be added, so four pair tables remember the
-(product, customer), (customer, invoice), (country, customer) and
-(country, invoice) pairs already seen; a batch contributes only its pairs not
-seen before.  Merging a batch is then one full outer join of the state with
+and count.  Distinct counts cannot be added, so one pair table remembers the
+(product, customer), (customer, invoice), (country, customer),
+(country, invoice), (day, invoice) and (day, customer) pairs already seen; a
+batch contributes only its pairs not seen before.  Merging a batch is then one full outer join of the state with
 the batch rollup (:func:`upsert`), and the result equals the rollup of all
 loaded lines however they were split into batches.
 """
