@@ -68,7 +68,7 @@ def loaded_lake(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATC
         root = _LAKES.get(key)
         if root is not None:
             lake = Lake(spark, root)
-            if lake._exists(lake.run_log_path):
+            if lake._exists(lake.file_log_path):
                 return lake
         lake = _new_lake(spark, "full-load")
         loader.full_load(lake, read_invoice_lines(spark, folder), batch_size, _now())
@@ -134,7 +134,7 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_processing_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery: lines read, loaded and rejected, and whether it repeated an earlier delivery."""
-    return spark.read.parquet(loaded_lake(spark, folder).file_log_path)
+    return loader.lake_file_log(loaded_lake(spark, folder))
 
 
 def coerce_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -463,7 +463,7 @@ def catalog_stats(spark: SparkSession, folder: str) -> DataFrame:
     objects = {
         "STAGING": tables["staging"],
         "LOAD_ERRORS": loader.lake_load_errors(lake),
-        "FILE_LOG": spark.read.parquet(lake.file_log_path),
+        "FILE_LOG": loader.lake_file_log(lake),
         "TRANSACTIONS": tx,
         "PRODUCTS": products,
         "CUSTOMERS": tables["customers"],

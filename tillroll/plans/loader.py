@@ -417,11 +417,28 @@ def full_load(lake: Lake, lines: DataFrame, batch_size: int, loaded_at: datetime
     fresh_lake = not done.take(1)
     todo = all_batches(lines, batch_size).join(done, BATCH_KEYS, "left_anti")
     results = load_batches(lake, lines, todo, loaded_at, file_log_lines=lines if (file_log and fresh_lake) else None)
-    if file_log and not fresh_lake and todo.take(1):
+    if file_log and (not lake._exists(lake.file_log_path) or (not fresh_lake and todo.take(1))):
         write_file_log(lake, lines)
     return results
 
 
+FILE_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("processing_start_time", T.TimestampNTZType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("total_rows_processed", T.LongType()),
+        T.StructField("rows_loaded", T.LongType()),
+        T.StructField("rows_rejected", T.LongType()),
+    ]
+)
+
+
+def lake_file_log(lake: Lake) -> DataFrame:
+    """The per-delivery file log of the lake (empty before any load)."""
+    return lake.read(lake.file_log_path, FILE_LOG_SCHEMA)
+
+
 def write_file_log(lake: Lake, lines: DataFrame) -> None:
     log = file_processing_log(lines, classify(first_deliveries(lines)))
     log.write.mode("overwrite").parquet(lake.file_log_path)

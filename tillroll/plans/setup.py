@@ -63,20 +63,10 @@ def setup_lake(lake: Lake, catalog_seed: DataFrame, as_of: date) -> DataFrame:
         "customers": merge.publish_customers(spark.createDataFrame([], sch.dims["customers"]), as_of).schema,
         "countries": merge.publish_countries(spark.createDataFrame([], sch.dims["countries"])).schema,
     }
-    file_log_schema = T.StructType(
-        [
-            T.StructField("file_name", T.StringType()),
-            T.StructField("processing_start_time", T.TimestampNTZType()),
-            T.StructField("status", T.StringType()),
-            T.StructField("total_rows_processed", T.LongType()),
-            T.StructField("rows_loaded", T.LongType()),
-            T.StructField("rows_rejected", T.LongType()),
-        ]
-    )
     tables = [
         ("raw", "staging", sch.staging, lake.staging_path, True),
         ("raw", "load_errors", sch.errors, lake.errors_path, True),
-        ("raw", "file_log", file_log_schema, lake.file_log_path, False),
+        ("raw", "file_log", loader.FILE_LOG_SCHEMA, lake.file_log_path, False),
         ("processed", "transactions", sch.fact, lake.fact_path, True),
         ("processed", "products", published["products"], lake.path("processed", "products"), False),
         ("processed", "customers", published["customers"], lake.path("processed", "customers"), False),
