@@ -212,18 +212,22 @@ def country_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per country: orders, customers, revenue, items, dates and share of all revenue (SQL view too)."""
     return _as_view(views.sales_by_country(transactions(spark, folder)), "sales_by_country")
 
 
 def monthly_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per month and country with the previous sales month's revenue and growth (SQL view too)."""
     return _as_view(views.monthly_revenue_trend(transactions(spark, folder)), "monthly_revenue_trend")
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with revenue, ranked by revenue, quantity and customers, with per-customer ratios (SQL view too)."""
     return _as_view(views.top_products(_products(spark, folder)), "top_products")
 
 
 def customer_analysis(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Customers with lifetime, order frequency and recency / frequency / spend quintiles (SQL view too)."""
     return _as_view(views.customer_analysis(_customers(spark, folder, as_of)), "customer_analysis")
 
 
@@ -233,6 +237,7 @@ def daily_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def returns_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns per country and product: lines, quantity, value, customers and dates (SQL view too)."""
     return _as_view(views.returns_analysis(transactions(spark, folder), _products(spark, folder)), "returns_analysis")
 
 
@@ -240,44 +245,54 @@ def returns_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_products(spark: SparkSession, folder: str, limit: int = 10, sort_by: str = "total_revenue") -> DataFrame:
+    """Top products by revenue, quantity or customers, zero-revenue products included."""
     return reports.list_products(_products(spark, folder), limit, sort_by)
 
 
 def best_products(spark: SparkSession, folder: str, limit: int = 5) -> DataFrame:
+    """The first rows of the ranked products view; ranks are those of the whole view."""
     return reports.best_products(views.top_products(_products(spark, folder)), limit)
 
 
 def list_customers(
     spark: SparkSession, folder: str, limit: int = 10, segment: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Top customers by spend, optionally within one segment."""
     return reports.list_customers(_customers(spark, folder, as_of), limit, segment)
 
 
 def list_countries(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    """Top countries by revenue."""
     return reports.list_countries(_countries(spark, folder), limit)
 
 
 def recent_daily_sales(spark: SparkSession, folder: str, limit: int = 30) -> DataFrame:
+    """The latest days of the daily summary; running totals still cover all history."""
     return reports.recent_daily_sales(loader.lake_daily_sales(loaded_lake(spark, folder)), limit)
 
 
 def monthly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly trend, newest month first."""
     return reports.monthly_report(views.monthly_revenue_trend(transactions(spark, folder)))
 
 
 def top_customer_analysis(spark: SparkSession, folder: str, limit: int = 20, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The highest-spending customers with their RFM scores (scored over all customers first)."""
     return reports.top_customer_analysis(views.customer_analysis(_customers(spark, folder, as_of)), limit)
 
 
 def returns_by_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns per country and product with the return rate against the quantity sold there."""
     return reports.returns_by_rate(transactions(spark, folder), _products(spark, folder))
 
 
 def country_leader(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
+    """Over the top countries: how many, the highest revenue and the country holding it."""
     return reports.country_leader(_countries(spark, folder), limit)
 
 
 def product_revenue_share(spark: SparkSession, folder: str, sort_by: str = "total_revenue", k: int = 10) -> DataFrame:
+    """Each top product's share of the revenue of the top k (the pie-chart numbers)."""
     return reports.product_revenue_share(_products(spark, folder), sort_by, k)
 
 
@@ -288,10 +303,12 @@ def sales_metrics(
     end_date: date | None = None,
     whole_end_day: bool = False,
 ) -> DataFrame:
+    """Net revenue, orders, mean line amount and customers, for all time or a date range."""
     return reports.sales_metrics(transactions(spark, folder), start_date, end_date, whole_end_day).drop("_avg_r2")
 
 
 def segment_breakdown(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Customers, mean and total spend per spend segment, largest total first."""
     return reports.segment_breakdown(_customers(spark, folder, as_of))
 
 
@@ -327,10 +344,12 @@ def run_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_history(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    """The most recent load runs with status, times, counts and error."""
     return runlog.batch_history(run_status(spark, folder), limit)
 
 
 def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest load run with its duration in seconds."""
     return runlog.latest_batch(run_status(spark, folder))
 
 
