@@ -7,4 +7,4 @@ profiling, data-quality checks and load monitoring sit on top, all expressed as
 DataFrame functions so that Catalyst plans them.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
