@@ -73,3 +73,14 @@ def test_workbook_lines_in_spark(spark):
     )
     got = sorted((r["file_name"], r["line_no"], r["invoice_no"]) for r in workbook_lines(df).collect())
     assert got == [("a.xlsx", 1, "536365"), ("a.xlsx", 3, "C536366")]
+
+
+def test_a_corrupt_workbook_names_itself(spark):
+    import pytest
+
+    # Made-up broken content: not a zip archive.
+    df = spark.createDataFrame(
+        [("broken.xlsx", datetime(2024, 1, 1), b"not a workbook")], "file_name string, landed_at timestamp_ntz, content binary"
+    )
+    with pytest.raises(Exception, match="broken.xlsx"):
+        workbook_lines(df).collect()

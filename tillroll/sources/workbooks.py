@@ -146,12 +146,16 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, dict[str, str | None]
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One output frame per workbook, so memory is bounded by the largest workbook, not the batch."""
+    columns = ["file_name", "line_no", "landed_at", *SOURCE_FIELDS]
     for pdf in batches:
-        rows = []
         for name, landed, content in zip(pdf["file_name"], pdf["landed_at"], pdf["content"]):
-            for number, values in decode_workbook(bytes(content)):
-                rows.append([name, number - 1, landed] + [values.get(c) for c in SOURCE_FIELDS])
-        yield pd.DataFrame(rows, columns=["file_name", "line_no", "landed_at", *SOURCE_FIELDS])
+            try:
+                decoded = list(decode_workbook(bytes(content)))
+            except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError) as exc:
+                raise ValueError(f"workbook {name} cannot be read: {exc}") from exc
+            rows = [[name, number - 1, landed] + [values.get(c) for c in SOURCE_FIELDS] for number, values in decoded]
+            yield pd.DataFrame(rows, columns=columns)
 
 
 def workbook_lines(workbooks: DataFrame) -> DataFrame:
