@@ -116,11 +116,11 @@ def batch_history(runs: DataFrame, limit: int = 10) -> DataFrame:
 
 def latest_batch(runs: DataFrame) -> DataFrame:
     """The run that started last, with its duration in whole seconds (NULL while running)."""
-    secs = F.timestamp_diff(
-        "SECOND",
-        F.date_trunc("second", F.col("start_time")).cast("timestamp_ntz"),
-        F.date_trunc("second", F.col("end_time")).cast("timestamp_ntz"),
-    )
+    def whole_seconds(c: str):
+        # Formatting and parsing wall-clock text truncates without any time-zone arithmetic.
+        return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss").cast("timestamp_ntz")
+
+    secs = F.timestamp_diff("SECOND", whole_seconds("start_time"), whole_seconds("end_time"))
     duration = F.when(F.col("status") == "RUNNING", F.lit(None)).otherwise(secs).cast("bigint")
     cols = ["execution_id", "execution_type", "status", "start_time", "end_time", "rows_processed", "rows_inserted"]
     return _latest_first(runs).limit(1).select(*cols, duration.alias("duration_seconds"))
