@@ -321,15 +321,11 @@ def load_batches(
         _append(_events(failed, "END", loaded_at, executed_by), lake.run_log_path)
         raise
     finally:
-        for kept in (classified, fresh_ok):
+        for kept in (classified, fresh_ok, sel_ids, sel, done):
             if kept is not None:
                 kept.unpersist()
     first_id, last_id = base, base + sel_count - 1
-    out = batch_results(lake).filter(F.col("_execution_id").between(first_id, last_id)).drop("_execution_id")
-    sel_ids.unpersist()
-    sel.unpersist()
-    done.unpersist()
-    return out
+    return batch_results(lake).filter(F.col("_execution_id").between(first_id, last_id)).drop("_execution_id")
 
 
 def batch_results(lake: Lake) -> DataFrame:
