@@ -304,7 +304,7 @@ def sales_metrics(
     whole_end_day: bool = False,
 ) -> DataFrame:
     """Net revenue, orders, mean line amount and customers, for all time or a date range."""
-    return reports.sales_metrics(transactions(spark, folder), start_date, end_date, whole_end_day).drop("_avg_r2")
+    return reports.sales_metrics(transactions(spark, folder), start_date, end_date, whole_end_day)
 
 
 def segment_breakdown(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -331,8 +331,7 @@ def table_counts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_COU
 
 def overview_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """Table counts and all-time sales in one row, with revenue as currency text."""
-    metrics = reports.sales_metrics(transactions(spark, folder))
-    return reports.overview_tiles(_table_counts(spark, folder, DEFAULT_COUNTS_AT), metrics)
+    return reports.overview_tiles(_table_counts(spark, folder, DEFAULT_COUNTS_AT), transactions(spark, folder))
 
 
 # -- run log ------------------------------------------------------------------

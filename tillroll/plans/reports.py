@@ -76,6 +76,7 @@ def top_customer_analysis(analysis: DataFrame, limit: int = 20) -> DataFrame:
 
 
 def country_report(by_country: DataFrame) -> DataFrame:
+    """Sales per country, largest revenue first."""
     return by_country.orderBy(F.desc("total_revenue"), "country")
 
 
@@ -154,17 +155,7 @@ def _in_period(start_date: date | None, end_date: date | None, whole_end_day: bo
     return lower & upper, f"{start_date:%Y-%m-%d} to {end_date:%Y-%m-%d}"
 
 
-def sales_metrics(
-    tx: DataFrame,
-    start_date: date | None = None,
-    end_date: date | None = None,
-    whole_end_day: bool = False,
-) -> DataFrame:
-    """Net revenue, orders, mean line amount and customers over sales and returns.
-
-    The range applies only when both dates are given; by default the end date
-    means its midnight, and ``whole_end_day`` takes the whole day.
-    """
+def _metrics(tx: DataFrame, start_date: date | None, end_date: date | None, whole_end_day: bool) -> DataFrame:
     cond, period = _in_period(start_date, end_date, whole_end_day)
     rows = tx if cond is None else tx.filter(cond)
     g = rows.agg(
@@ -183,6 +174,20 @@ def sales_metrics(
     )
 
 
+def sales_metrics(
+    tx: DataFrame,
+    start_date: date | None = None,
+    end_date: date | None = None,
+    whole_end_day: bool = False,
+) -> DataFrame:
+    """Net revenue, orders, mean line amount and customers over sales and returns.
+
+    The range applies only when both dates are given; by default the end date
+    means its midnight, and ``whole_end_day`` takes the whole day.
+    """
+    return _metrics(tx, start_date, end_date, whole_end_day).drop("_avg_r2")
+
+
 def segment_breakdown(customers: DataFrame) -> DataFrame:
     """Customers per spend segment with mean and total spend, largest total first."""
     g = customers.groupBy("customer_segment").agg(
@@ -197,14 +202,15 @@ def segment_breakdown(customers: DataFrame) -> DataFrame:
     ).orderBy(F.desc("total_spent"), "customer_segment")
 
 
-def overview_tiles(counts: DataFrame, metrics: DataFrame) -> DataFrame:
+def overview_tiles(counts: DataFrame, tx: DataFrame) -> DataFrame:
     """Dashboard overview: table counts and all-time sales in one row, revenue also as currency text.
 
-    Both inputs are single-row frames; they are combined on the driver as one
-    row, which never grows with the data.
+    ``counts`` is the one-row table of :func:`table_counts`; the sales figures
+    are the all-time :func:`sales_metrics` of ``tx``.  Both are single rows,
+    combined on the driver as one row, which never grows with the data.
     """
     c = counts.first()
-    m = metrics.first()
+    m = _metrics(tx, None, None, False).first()
     spark = counts.sparkSession
     row = [
         (
