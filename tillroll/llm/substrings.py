@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import find_words, phrase_keys, text_slices, word_keys
@@ -63,19 +63,24 @@ def repeated_factors(documents: DataFrame, min_words: int = 13) -> DataFrame:
             row, _, marks, _, _ = _phrases(data, offsets, min_words)
             new = np.ones(len(row), dtype=bool)
             new[1:] = (marks[1:] != marks[:-1]) | (row[1:] != row[:-1])
-            ids = rows.column("doc_id").to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays([_longs(marks[new]), _longs(ids[row[new]])], names=["mark", "doc_id"])
+            ids = rows.column("doc_id").to_numpy(zero_copy_only=False)[row[new]]
+            least, most = _holders(marks[new], ids)
+            yield pa.RecordBatch.from_arrays(
+                [_longs(marks[new]), _longs(ids), pa.array(least == ids), pa.array(least < most)],
+                names=["mark", "doc_id", "first", "shared"],
+            )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches):
+        near = (batch.filter(batch.column("marks").is_valid()) for batch in batches)
+        for rows, data, offsets in text_slices(near):
             row, position, marks, words, at = _phrases(data, offsets, min_words)
             shared = rows.column("marks").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            near = np.isin(marks, shared)
-            keys = phrase_keys(words, min_words, _PHRASE_FACTOR)[at[near]]
-            ids = rows.column("doc_id").to_numpy(zero_copy_only=False)
+            close = np.isin(marks, shared)
+            keys = phrase_keys(words, min_words, _PHRASE_FACTOR)[at[close]]
+            ids = rows.column("doc_id").to_numpy(zero_copy_only=False)[row[close]]
             yield pa.RecordBatch.from_arrays(
-                [_longs(keys), _longs(ids[row[near]]), pa.array(position[near].astype(np.int32))],
-                names=["phrase", "doc_id", "position"],
+                [_longs(keys), _longs(ids), pa.array(position[close].astype(np.int32)), _longs(_holders(keys, ids)[0])],
+                names=["phrase", "doc_id", "position", "least"],
             )
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,21 +99,39 @@ def repeated_factors(documents: DataFrame, min_words: int = 13) -> DataFrame:
                 names=["doc_id", "n_words", "factors", "text"],
             )
 
-    marks = texts.mapInArrow(mark, "mark long, doc_id long")
-    shared = marks.groupBy("mark").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     content = texts.select("doc_id", F.md5("text").alias("content"))
     first = content.groupBy("content").agg(F.min("doc_id").alias("copy_of"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = content.join(first, "content").where("copy_of < doc_id").select("doc_id", "copy_of")
-    near = marks.join(shared.select("mark"), "mark").join(copies, "doc_id", "left_anti")
-    near = near.groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
-    phrases = texts.join(near.hint("shuffle_hash"), "doc_id").mapInArrow(look_up, "phrase long, doc_id long, position int")
-    sources = phrases.groupBy("phrase").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
-    found = phrases.join(sources.select("phrase", "source"), "phrase").where("source < doc_id")
+
+    # What a slice of documents shares within itself is known at once; only its first holder goes to
+    # the shuffle, so a passage that a third of all documents hold is a few rows there.
+    marks = texts.mapInArrow(mark, "mark long, doc_id long, first boolean, shared boolean")
+    same = Window.partitionBy("mark")
+    spread = marks.where("first").select("doc_id", "mark", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high"))
+    near = spread.where("low < high").select("doc_id", "mark").union(marks.where("shared").select("doc_id", "mark"))
+    near = near.join(copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
+
+    # Both joins with the texts are outer ones, so that Spark shuffles the texts once for the two.
+    phrases = texts.join(near.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
+        look_up, "phrase long, doc_id long, position int, least long"
+    )
+    source = F.min("doc_id").over(Window.partitionBy("phrase"))
+    found = phrases.where("least = doc_id").select("doc_id", "position", source.alias("source"))
+    found = found.union(phrases.select("doc_id", "position", F.col("least").alias("source"))).where("source < doc_id")
     found = found.groupBy("doc_id").agg(F.collect_list(F.struct("position", "source")).alias("found"))
     known = texts.join(found.hint("shuffle_hash"), "doc_id", "left").join(copies.hint("shuffle_hash"), "doc_id", "left")
     return known.mapInArrow(parse, f"doc_id long, n_words long, {_FACTORS}, text string")
 
 
+def _holders(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the smallest and the largest id among the rows with its key."""
+    distinct, at = np.unique(keys, return_inverse=True)
+    least, most = np.full(len(distinct), np.iinfo(np.int64).max), np.full(len(distinct), np.iinfo(np.int64).min)
+    np.minimum.at(least, at, ids)
+    np.maximum.at(most, at, ids)
+    return least[at], most[at]
+
+
 def _greedy(found: pa.StructArray, min_words: int) -> list[tuple[int, int, int]]:
     """Factors from the phrases (position, source) that earlier documents hold."""
     position = found.field("position").to_numpy(zero_copy_only=False)
