@@ -5,15 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.chat import format_conversations
 from tillroll.llm.common import read_table
+from tillroll.llm.html_text import extract_text
 from tillroll.llm.packing import pack_documents
+from tillroll.llm.pieces import encode_documents
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.substrings import remove_repeats
 from tillroll.llm.toxicity import THRESHOLD, fit_grammar, score_toxicity
+from tillroll.llm.urls import filter_urls
+from tillroll.llm.vectors import exact_top_k, permutation_search
 
 #: White space between words: blank, tab, line breaks, vertical tab and form feed.
 _GAPS = r"[\x20\x09-\x0D]+"
 
+#: Site rules: host with its subdomains, beginning of the path, and whether such URLs are allowed.
+SITE_RULES = [
+    ("net", "/", False),
+    ("example.net", "/en/", True),
+    ("example.com", "/de/", False),
+    ("org", "/fr/", True),
+]
+#: Words in the hosts of sites that sell, bet, advertise or track.
+JUNK_WORDS = ["adult", "ads", "bets", "casino", "cheap", "click", "loan", "pills", "poker", "porn", "spam", "track", "viagra", "xxx"]
+
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 3-word SimHash fingerprints differ in at most 2 bits, directly or by way of others."""
@@ -44,3 +59,35 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    texts = extract_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product of components in steps of 1/64."""
+    found = exact_top_k(read_table(spark, folder, "embeddings"), "vec_id % 20 = 0", k=20, scale=64)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed: by the longest fitting site rule, else by its likeness to junk hosts."""
+    return filter_urls(read_table(spark, folder, "pages").select("page_id", "url"), SITE_RULES, JUNK_WORDS)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, about the 20 nearest others by inner product, from the permutation index."""
+    return permutation_search(read_table(spark, folder, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation with its roles repaired at the least cost, rendered turn by turn."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded into SentencePiece ids and decoded again."""
+    return encode_documents(read_table(spark, folder, "documents"))
