@@ -44,8 +44,12 @@ def _longs(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def repeated_factors(documents: DataFrame, min_words: int = 13) -> DataFrame:
-    """(doc_id, n_words, factors): each text parsed into factors copied from documents with a smaller doc_id.
+def remove_repeats(documents: DataFrame, min_words: int = 13) -> DataFrame:
+    """(doc_id, n_words, n_removed, factors, text): each text without what documents with a smaller doc_id hold.
+
+    A text is parsed into factors copied from earlier documents, and the words they cover are
+    removed.  What is left keeps its own white space; the pieces around a removed passage are joined by
+    one line break.
 
     The reference is the whole corpus.  Its blocks are indexed by marks, about one for every five words;
     only phrases of `min_words` words around a mark that two documents share are looked up word for word.
@@ -54,7 +58,7 @@ def repeated_factors(documents: DataFrame, min_words: int = 13) -> DataFrame:
     sources again, so a repeat that runs across two sources loses no word.  factors lists
     start, length (in words; neighbours may overlap) and the source's doc_id in text order.  An exact copy
     is one factor.  Phrases are compared by 64-bit keys.  A text that is null or has
-    fewer words has no factors.  doc_id must be unique.
+    fewer words has no factors and stays as it is (null becomes empty).  doc_id must be unique.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
@@ -84,19 +88,31 @@ def repeated_factors(documents: DataFrame, min_words: int = 13) -> DataFrame:
             )
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("source", pa.int64())]))
         for rows, data, offsets in text_slices(batches):
-            counts = np.bincount(find_words(data, offsets)[2], minlength=len(rows))
+            starts, ends, row = find_words(data, offsets)
+            first = np.searchsorted(row, np.arange(len(offsets)))
             copies = rows.column("copy_of").to_pylist()
-            factors = []
-            for found, copy_of, n_words in zip(rows.column("found"), copies, counts.tolist(), strict=True):
+            factors, texts, removed = [], [], []
+            for i, (found, copy_of) in enumerate(zip(rows.column("found"), copies, strict=True)):
+                n_words = int(first[i + 1] - first[i])
                 if copy_of is not None and n_words >= min_words:
                     factors.append([(0, n_words, copy_of)])
                 else:
                     factors.append(_greedy(found.values, min_words) if found.is_valid else [])
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("source", pa.int64())]))
+                kept = np.ones(n_words, dtype=np.int8)
+                for start, length, _ in factors[-1]:
+                    kept[start : start + length] = 0
+                removed.append(n_words - int(kept.sum()))
+                if removed[-1]:
+                    edges = np.flatnonzero(np.diff(kept, prepend=0, append=0)).reshape(-1, 2) + first[i]
+                    texts.append(b"\n".join(data[starts[a] : ends[b - 1]].tobytes() for a, b in edges).decode())
+                else:
+                    texts.append(data[offsets[i] : offsets[i + 1]].tobytes().decode())
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), _longs(counts), pa.array(factors, type=kind), rows.column("text")],
-                names=["doc_id", "n_words", "factors", "text"],
+                [rows.column("doc_id"), _longs(np.diff(first)), pa.array(removed, type=pa.int64()), pa.array(factors, type=kind),
+                 pa.array(texts, type=pa.string())],
+                names=["doc_id", "n_words", "n_removed", "factors", "text"],
             )
 
     content = texts.select("doc_id", F.md5("text").alias("content"))
@@ -120,7 +136,7 @@ def repeated_factors(documents: DataFrame, min_words: int = 13) -> DataFrame:
     found = found.union(phrases.select("doc_id", "position", F.col("least").alias("source"))).where("source < doc_id")
     found = found.groupBy("doc_id").agg(F.collect_list(F.struct("position", "source")).alias("found"))
     known = texts.join(found.hint("shuffle_hash"), "doc_id", "left").join(copies.hint("shuffle_hash"), "doc_id", "left")
-    return known.mapInArrow(parse, f"doc_id long, n_words long, {_FACTORS}, text string")
+    return known.mapInArrow(parse, f"doc_id long, n_words long, n_removed long, {_FACTORS}, text string")
 
 
 def _holders(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,43 +159,3 @@ def _greedy(found: pa.StructArray, min_words: int) -> list[tuple[int, int, int]]
     return list(
         zip(position[starts].tolist(), (position[ends] - position[starts] + min_words).tolist(), source[starts].tolist(), strict=True)
     )
-
-
-def remove_repeats(documents: DataFrame, min_words: int = 13) -> DataFrame:
-    """(doc_id, n_words, n_removed, factors, text): each text without the words that its factors cover.
-
-    What is left keeps its own white space; the pieces around a removed passage are joined by
-    one line break.  A text without factors stays as it is (null becomes empty).
-    """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, removed = [], []
-            columns = (batch.column(c) for c in ("text", "factors", "n_words"))
-            for text, factors, n_words in zip(*columns, strict=True):
-                n = 0
-                value = text.as_py()
-                if len(factors.values):
-                    covered = np.zeros(n_words.as_py() + 1, dtype=np.int64)
-                    first = factors.values.field("start").to_numpy()
-                    np.add.at(covered, first, 1)
-                    np.add.at(covered, first + factors.values.field("length").to_numpy(), -1)
-                    left = np.cumsum(covered[:-1]) == 0
-                    n = int(len(left) - left.sum())
-                    value = _kept(value.encode(), left)
-                texts.append(value)
-                removed.append(n)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("n_words"), pa.array(removed, type=pa.int64()), batch.column("factors"),
-                 pa.array(texts, type=pa.string())],
-                names=["doc_id", "n_words", "n_removed", "factors", "text"],
-            )
-
-    return repeated_factors(documents, min_words).mapInArrow(cut, f"doc_id long, n_words long, n_removed long, {_FACTORS}, text string")
-
-
-def _kept(text: bytes, left: np.ndarray) -> str:
-    """The runs of words marked as left, as they stand in the text, joined by line breaks."""
-    starts, ends, _ = find_words(np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)]))
-    edges = np.flatnonzero(np.diff(np.concatenate(([0], left.astype(np.int8), [0]))))
-    return b"\n".join(text[starts[a] : ends[b - 1]] for a, b in edges.reshape(-1, 2)).decode()
