@@ -124,7 +124,7 @@ def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             counts[toxic].update(words)
             for n in STEMS:
                 counts[toxic].update({w[:n] + "*" for w in words if len(w) > n})
-            if len(counts[0]) + len(counts[1]) > 500_000:
+            if len(counts[0]) + len(counts[1]) > 150_000:
                 yield rows()
                 counts = (Counter(), Counter())
     yield rows()
