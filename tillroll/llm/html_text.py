@@ -112,7 +112,8 @@ def main_text(html: str) -> str:
     """
     lines = page_lines(html)
     marked = any(inside for text, _, inside in lines if text)
-    lengths = np.array([length if inside or not marked else 0 for _, length, inside in lines] + [0] * WINDOW, dtype=np.int64)
+    lengths = [len(text) * inside if marked else length for text, length, inside in lines]
+    lengths = np.array(lengths + [0] * WINDOW, dtype=np.int64)
     blocks = sum(lengths[i : len(lengths) - WINDOW + i + 1] for i in range(WINDOW))
     filled = np.concatenate(([False], blocks > 0, [False]))
     surges, dives = np.flatnonzero(filled[1:] & ~filled[:-1]), np.flatnonzero(~filled[1:] & filled[:-1])
@@ -120,6 +121,8 @@ def main_text(html: str) -> str:
     kept = []
     for surge, dive in zip(surges, dives, strict=True):
         if blocks[surge:dive].max() >= least:
+            # The first blocks begin up to WINDOW lines early, on lines without text of their own.
+            surge += int(np.flatnonzero(lengths[surge:dive])[0])
             kept += [text for text, _, inside in lines[surge:dive] if text and (inside or not marked)]
     return "\n".join(kept)
 

@@ -19,7 +19,7 @@ ORDER = 5
 #: Slots into which the contexts of one order are hashed; bounds the model's size whatever the corpus holds.
 SLOTS = 1 << 16
 #: How strongly a context leans on the next shorter one.
-LEAN = 2.0
+LEAN = 8.0
 #: Steps per unit of score in which the cut is sought.
 STEPS = 50
 
@@ -84,8 +84,8 @@ class UrlModel:
 def fit_urls(examples: DataFrame) -> UrlModel:
     """Models of the rows (text, accepted): variable-order Markov chains over bytes, smoothed towards shorter contexts.
 
-    All examples are counted where they lie; the driver gets at most 2 * SLOTS * (ORDER + 1) sums.  The cut is the score
-    that leaves the fewest examples on the wrong side, each class weighing the same.  Rows with a null are ignored.
+    All examples are counted where they lie; the driver gets at most 2 * SLOTS * (ORDER + 1) sums.  The cut leaves the
+    fewest examples on the wrong side, each class weighing the same, and lies halfway between the scores beside it.  Rows with a null are ignored.
     """
     examples = examples.where("text is not null and accepted is not null").select("text", "accepted")
 
@@ -113,10 +113,11 @@ def fit_urls(examples: DataFrame) -> UrlModel:
     if not good or good == n:
         return UrlModel(counts, -math.inf if good else 0.0)
     best, cut, wrong = 1.0, 0.0, 1.0
-    for row in sorted(steps):
+    steps.sort()
+    for row, following in zip(steps, [*steps[1:], steps[-1]], strict=True):
         wrong += row["good"] / good - (row["n"] - row["good"]) / (n - good)
         if wrong < best:
-            best, cut = wrong, (row["step"] + 0.5) / STEPS
+            best, cut = wrong, (row["step"] + following["step"] + 1) / 2 / STEPS
     return UrlModel(counts, cut)
 
 
