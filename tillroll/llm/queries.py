@@ -51,8 +51,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score per document; a quarter of the documents, held out by a checksum, lends no labels to the fit."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labelled = documents.where(~held_out).join(read_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = score_toxicity(documents, fit_grammar(labelled))
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    scored = score_toxicity(documents, fit_grammar(documents, labels))
     return scored.select(
         "doc_id",
         held_out.alias("held_out"),

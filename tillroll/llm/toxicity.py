@@ -130,18 +130,21 @@ def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield rows()
 
 
-def fit_grammar(labelled: DataFrame) -> Grammar:
-    """The grammar learned from rows (doc_id, text, toxic 0/1).
+def fit_grammar(documents: DataFrame, labels: DataFrame) -> Grammar:
+    """The grammar learned from documents (doc_id, text) with labels (doc_id, toxic 0/1).
+
+    At most about FIT_ROWS labels take part; they are few enough to be sent to every task, so no text is shuffled.
 
     A pattern is a word or a word's beginning; its weight is the log of how much more often toxic texts
     hold it than others, with half a text added to each count.  Only patterns whose excess in toxic texts is beyond
     chance (log-likelihood ratio of at least EVIDENCE) take part.
     Rows without text or label are ignored; without toxic rows no word is an insult.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    n = rows.count()
+    labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    n = labels.count()
     if n > FIT_ROWS:
-        rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < FIT_ROWS * 1_000_000 // n)
+        labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_000)) < FIT_ROWS * 1_000_000_000 // n)
+    rows = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     size = rows.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).first()
     if not size["bad"]:
         return Grammar({}, {}, prior=-5.0)
