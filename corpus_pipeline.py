@@ -16,8 +16,7 @@ from tillroll.llm.toxicity import THRESHOLD, fit_grammar, score_toxicity
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays below the threshold, by a grammar learned from the labelled ones among them."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    grammar = fit_grammar(docs.select("doc_id", "text").join(labels, "doc_id"))
+    grammar = fit_grammar(docs, read_table(spark, sf_dir, "labels"))
     return score_toxicity(docs, grammar).where(F.col("toxicity") < THRESHOLD).drop("toxicity")
 
 
