@@ -126,3 +126,30 @@ def test_batches_out_of_order_and_full_load_agree(spark, lines, scratch):
     assert _published(backwards) == _published(whole)
     loader.full_load(whole, lines, 4, NOW)
     assert whole.run_events().filter(F.col("event_type") == "END").count() == 3
+
+
+def test_a_replay_between_batches_changes_no_later_count(spark, lines, scratch):
+    replayed, whole = Lake(spark, scratch + "/replayed"), Lake(spark, scratch + "/whole")
+    for n in (1, 1, 2, 3):
+        sel = spark.createDataFrame([("golden.csv", n, 4)], "file_name string, batch_number bigint, batch_size bigint")
+        loader.load_batches(replayed, lines, sel, NOW)
+    loader.full_load(whole, lines, 4, NOW)
+    assert _published(replayed) == _published(whole)
+
+
+def test_a_longer_delivery_adds_its_new_lines(spark, lines, scratch):
+    grown, whole = Lake(spark, scratch + "/grown"), Lake(spark, scratch + "/whole")
+    loader.full_load(grown, lines.where("line_no <= 6"), 10, NOW)
+    loader.full_load(grown, lines, 10, NOW)
+    loader.full_load(whole, lines, 10, NOW)
+    assert _published(grown) == _published(whole)
+    assert loader.lake_staging(grown).count() == loader.lake_staging(whole).count() == 10
+    assert loader.lake_load_errors(grown).count() == 2
+
+
+def test_prices_and_amounts_are_rounded_once(lines):
+    long = lines.where("line_no = 1").limit(1)
+    cheap = long.withColumns({"unit_price": F.lit("0.0000004"), "quantity": F.lit("1000000")})
+    close = long.withColumn("unit_price", F.lit("1.0049999996"))
+    assert [r["_total"] for r in classify(cheap).collect()] == [Decimal("0.40")]
+    assert [r["_unit_price"] for r in classify(close).collect()] == [Decimal("1.00")]

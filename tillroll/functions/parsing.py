@@ -39,8 +39,8 @@ def parse_price(col: Column) -> Column:
 
 
 def parse_plain_decimal(col: Column) -> Column:
-    """Any optionally signed plain decimal as decimal(18,6) (rounded half up), else NULL."""
-    return F.when(full_match(col, PLAIN_DECIMAL_TEXT), _cast(col, "decimal(18,6)"))
+    """Any optionally signed plain decimal as decimal(26,12), enough places to round once afterwards, else NULL."""
+    return F.when(full_match(col, PLAIN_DECIMAL_TEXT), _cast(col, "decimal(26,12)"))
 
 
 def parse_timestamp(col: Column) -> Column:

@@ -104,18 +104,18 @@ def classify(lines: DataFrame) -> DataFrame:
     unrounded price and each value is then rounded half up on its own.
     """
     qty = parse_quantity(F.col("quantity"))
-    price6 = parse_plain_decimal(F.col("unit_price"))
+    price = parse_plain_decimal(F.col("unit_price"))
     parsed = lines.withColumns(
         {
             "_quantity": qty,
             "_invoice_ts": parse_timestamp(F.col("invoice_date")),
-            "_price6": price6,
+            "_price": price,
             "_customer": parse_customer_id(F.col("customer_id")),
         }
     ).withColumns(
         {
-            "_unit_price": F.round(F.col("_price6"), 2).try_cast("decimal(10,2)"),
-            "_total": F.round(F.col("_quantity").cast("decimal(20,0)") * F.col("_price6"), 2).try_cast(
+            "_unit_price": F.round(F.col("_price"), 2).try_cast("decimal(10,2)"),
+            "_total": F.round(F.col("_quantity").try_cast("decimal(12,0)") * F.col("_price"), 2).try_cast(
                 "decimal(12,2)"
             ),
         }
@@ -128,7 +128,7 @@ def classify(lines: DataFrame) -> DataFrame:
     message = F.lit(None).cast("string")
     for name in RULE_ORDER:
         message = F.when(F.col("error_type") == name, F.lit(RULE_MESSAGES[name])).otherwise(message)
-    return parsed.withColumn("error_type", err_type).withColumn("error_message", message).drop("_price6")
+    return parsed.withColumn("error_type", err_type).withColumn("error_message", message).drop("_price")
 
 
 def accepted(classified: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 ::
 
-    <root>/raw/staging          accepted lines, partitioned by file_name, batch_number
+    <root>/raw/staging          accepted lines, partitioned by file_name, batch_number, execution_id
     <root>/raw/load_errors      rejected lines, partitioned the same way
     <root>/raw/file_log         one row per delivery, rewritten per load
-    <root>/processed/transactions  fact rows, partitioned by file_name, batch_number,
+    <root>/processed/transactions  fact rows, partitioned by file_name, batch_number, execution_id,
                                    sorted by invoice_date and country inside each batch
     <root>/processed/pairs/all     distinct pairs behind the distinct counts, partitioned by the
                                    batch that first brought them
@@ -15,10 +15,11 @@
     <root>/metadata/settings    batch size recorded per file
     <root>/metadata/quality_metrics, <root>/metadata/catalog
 
-Writes replace whole ``(file_name, batch_number)`` partitions (dynamic
-partition overwrite), so replaying a batch rewrites the same rows.  A batch
-counts as loaded only once its ``COMPLETED`` END event is in the run log; every
-reader below filters to those batches, so a failed pass leaves nothing visible.
+Each run of a batch writes only lines that no completed run has judged, to
+``(file_name, batch_number, execution_id)`` partitions of its own, so a replay adds
+nothing and a longer delivery adds its new lines.  A run counts only once its
+``COMPLETED`` END event is in the run log; every reader below filters to those
+runs, so a failed pass leaves nothing visible.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from tillroll.operators.runlog import completed_batches, run_status
 from tillroll.schemas import RUN_EVENT_SCHEMA
 
 BATCH_KEYS = ["file_name", "batch_number"]
+RUN_KEYS = [*BATCH_KEYS, "execution_id"]
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -124,9 +126,26 @@ class Lake:
         """``(file_name, batch_number)`` of every batch with a COMPLETED run."""
         return completed_batches(self.run_events())
 
+    def _completed_ends(self) -> DataFrame:
+        return self.run_events().filter((F.col("event_type") == "END") & (F.col("status") == "COMPLETED"))
+
+    def completed_runs(self) -> DataFrame:
+        """The execution_id of every COMPLETED run."""
+        return self._completed_ends().select("execution_id").distinct()
+
+    def last_lines(self) -> DataFrame:
+        """``(file_name, batch_number, last_line)``: the last line that completed runs have read of each batch."""
+        context = F.col("execution_context")
+        batch = F.get_json_object(context, "$.batch_number").cast("bigint")
+        last = F.coalesce(F.get_json_object(context, "$.last_line"), F.lit("0")).cast("bigint")
+        named = self._completed_ends().select(
+            F.get_json_object(context, "$.file_name").alias("file_name"), batch.alias("batch_number"), last.alias("last_line")
+        )
+        return named.groupBy(*BATCH_KEYS).agg(F.max("last_line").alias("last_line"))
+
     def loaded(self, path: str, schema: T.StructType, done: DataFrame | None = None) -> DataFrame:
-        """Rows of a batch-partitioned table that belong to completed batches (``done``, if given)."""
-        return self.read(path, schema).join(self.completed() if done is None else done, BATCH_KEYS, "left_semi")
+        """Rows of a run-partitioned table that belong to completed runs (``done``, if given)."""
+        return self.read(path, schema).join(self.completed_runs() if done is None else done, "execution_id", "left_semi")
 
     def latest_dims_version(self) -> int | None:
         ctx = F.get_json_object(F.col("execution_context"), "$.dims_version").cast("bigint")

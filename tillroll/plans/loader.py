@@ -6,15 +6,15 @@ one pass (one Spark job per table, not one per batch):
 
 1. log a START event per batch;
 2. parse and validate the batch lines (first delivery of each line only);
-3. skip lines already staged by a completed run;
-4. overwrite the batches' partitions of staging, load errors and the fact;
+3. skip lines that a completed run has already read;
+4. write the rest to new partitions of staging, load errors and the fact;
 5. record the distinct pairs the batches add and merge their rollups into a
    new dimension snapshot;
 6. log an END event per batch with its counts.
 
-Only batches with a COMPLETED END event are visible to readers, so a pass that
-fails anywhere leaves nothing partial behind, and retrying it rewrites the same
-partitions.  A file's batch size is recorded on its first load and a different
+Only runs with a COMPLETED END event are visible to readers, so a pass that
+fails anywhere leaves nothing partial behind, and a retry writes partitions of
+its own.  A file's batch size is recorded on its first load and a different
 size is refused, because batch numbers would then name different lines.
 """
 
@@ -34,7 +34,7 @@ from tillroll.operators import merge
 from tillroll.operators.audit import file_processing_log
 from tillroll.operators.runlog import completed_batches, logged_batch_sizes
 from tillroll.operators.validation import accepted, classify, to_rejects, to_staging, to_transactions
-from tillroll.plans.lake import BATCH_KEYS, Lake
+from tillroll.plans.lake import BATCH_KEYS, RUN_KEYS, Lake
 from tillroll.plans.views import daily_from_rollup
 from tillroll.schemas import BATCH_RESULT_SCHEMA, RUN_EVENT_SCHEMA, TRANSACTION_COLUMNS
 from tillroll.sources.landed import first_deliveries
@@ -56,14 +56,14 @@ class _Schemas:
 
         empty = spark.createDataFrame([], LANDED_TEXT).withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
         classified = classify(empty)
-        batch = T.StructField("batch_number", T.LongType())
-        self.staging = T.StructType(to_staging(classified, 1).schema.fields + [batch])
-        self.errors = T.StructType(to_rejects(classified).schema.fields + [batch])
-        self.fact = T.StructType(to_transactions(classified).schema.fields + [batch])
+        run = [T.StructField("batch_number", T.LongType()), T.StructField("execution_id", T.LongType())]
+        self.staging = T.StructType(to_staging(classified, 1).schema.fields + run)
+        self.errors = T.StructType(to_rejects(classified).schema.fields + run)
+        self.fact = T.StructType(to_transactions(classified).schema.fields + run)
         tx = merge.with_sale_date(to_transactions(classified))
         pairs = merge.new_pairs(tx, None)
         self.pairs = T.StructType(
-            [T.StructField(c, T.StringType()) for c in ("pair", "a", "b", "file_name")] + [batch]
+            [T.StructField(c, T.StringType()) for c in ("pair", "a", "b", "file_name")] + run
         )
         state = merge.batch_state(tx, pairs)
         stamp = [T.StructField("created_at", T.TimestampNTZType()), T.StructField("updated_at", T.TimestampNTZType())]
@@ -82,7 +82,7 @@ def schemas(spark: SparkSession) -> _Schemas:
 
 
 def lake_staging(lake: Lake) -> DataFrame:
-    return lake.loaded(lake.staging_path, schemas(lake.spark).staging).drop("batch_number")
+    return lake.loaded(lake.staging_path, schemas(lake.spark).staging).drop("batch_number", "execution_id")
 
 
 def lake_transactions(lake: Lake) -> DataFrame:
@@ -90,7 +90,7 @@ def lake_transactions(lake: Lake) -> DataFrame:
 
 
 def lake_load_errors(lake: Lake) -> DataFrame:
-    return lake.loaded(lake.errors_path, schemas(lake.spark).errors).drop("batch_number")
+    return lake.loaded(lake.errors_path, schemas(lake.spark).errors).drop("batch_number", "execution_id")
 
 
 def _dim_state(lake: Lake, name: str, version: int | None) -> DataFrame | None:
@@ -181,19 +181,19 @@ def _append(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("append").parquet(path)
 
 
-def _overwrite_batches(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> None:
-    """Replace exactly the (file_name, batch_number) partitions present in ``df``.
+def _write_runs(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> None:
+    """Write each run's rows to partitions of its own, which stay out of sight until the run completes.
 
     Rows are rebalanced on the batch keys: a batch normally lands in one task
     and one file, while adaptive execution splits an oversized batch across
     tasks and packs small ones together.  Files are sorted by ``cluster_by``
     so row-group statistics prune date and country filters.
     """
-    out = df.hint("rebalance", *BATCH_KEYS).sortWithinPartitions(*BATCH_KEYS, *(cluster_by or []))
+    out = df.hint("rebalance", *RUN_KEYS).sortWithinPartitions(*RUN_KEYS, *(cluster_by or []))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*BATCH_KEYS)
+        .partitionBy(*RUN_KEYS)
         .parquet(path)
     )
 
@@ -244,7 +244,7 @@ def load_batches(
         return spark.createDataFrame([], BATCH_RESULT_SCHEMA)
     _check_batch_sizes(lake, sel)
     base, previous = lake.log_state()
-    done = lake.completed().persist(StorageLevel.MEMORY_AND_DISK)
+    done = lake.completed_runs().persist(StorageLevel.MEMORY_AND_DISK)
     # One row per selected batch (never per line), so numbering them in one window is cheap.
     order = Window.orderBy("file_name", "batch_number")
     sel_ids = sel.withColumn("execution_id", F.row_number().over(order) + (base - 1))
@@ -256,27 +256,25 @@ def load_batches(
     try:
         batch_lines = _selected_lines(lines, sel_ids, sel_count)
         tagged = first_deliveries(batch_lines)
-        tagged = tagged.join(
-            sel_ids.select("file_name", "start_row", "end_row", "batch_number", "execution_id"), "file_name"
-        ).filter(F.col("line_no").between(F.col("start_row"), F.col("end_row"))).drop("start_row", "end_row")
+        # A file has one batch size, so a line's batch follows from its number and both keys join equal.
+        sizes = sel_ids.groupBy("file_name").agg(F.max("batch_size").alias("batch_size"))
+        number = (F.floor((F.col("line_no") - 1) / F.col("batch_size")) + 1).cast("bigint")
+        tagged = tagged.join(sizes, "file_name").withColumn("batch_number", number).drop("batch_size")
+        tagged = tagged.join(sel_ids.select(*BATCH_KEYS, "execution_id"), BATCH_KEYS)
         classified = classify(tagged).persist(StorageLevel.MEMORY_AND_DISK)
 
-        files = sel_ids.select("file_name").distinct()
-        staged_before = (
-            lake.loaded(lake.staging_path, schemas(spark).staging, done)
-            .join(files, "file_name", "left_semi")
-            .select("file_name", F.col("row_number_in_file").alias("line_no"))
-        )
-        # Lines not yet staged by a completed run feed staging, the fact and the counts: keep them once.
-        fresh_ok = accepted(classified.join(staged_before, ["file_name", "line_no"], "left_anti"))
-        fresh_ok = fresh_ok.persist(StorageLevel.MEMORY_AND_DISK)
-
         sch = schemas(spark)
-        stage_rows = to_staging(fresh_ok, 1, loaded_at, ("batch_number",), "batch_number")
-        _overwrite_batches(stage_rows.select(*sch.staging.fieldNames()), lake.staging_path, ["invoice_date", "country"])
-        _overwrite_batches(to_rejects(classified, ("batch_number",)), lake.errors_path)
+        # Lines up to the last one that completed runs have read of a batch are loaded or rejected already:
+        # a replay adds nothing, a longer delivery its new lines.
+        fresh = classified.join(lake.last_lines(), BATCH_KEYS, "left").where("last_line is null or line_no > last_line")
+        fresh = fresh.drop("last_line")
+        fresh_ok = accepted(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+
+        stage_rows = to_staging(fresh_ok, 1, loaded_at, ("batch_number", "execution_id"), "batch_number")
+        _write_runs(stage_rows.select(*sch.staging.fieldNames()), lake.staging_path, ["invoice_date", "country"])
+        _write_runs(to_rejects(fresh, ("batch_number", "execution_id")), lake.errors_path)
         fact = to_transactions(fresh_ok, ("batch_number", "execution_id"))
-        _overwrite_batches(fact.drop("execution_id"), lake.fact_path, ["invoice_date", "country"])
+        _write_runs(fact, lake.fact_path, ["invoice_date", "country"])
 
         version = base
         _merge_dimensions(lake, fact, version, loaded_at, done, sel_ids, previous)
@@ -286,6 +284,7 @@ def load_batches(
         counts = classified.groupBy(*BATCH_KEYS).agg(
             F.count(F.lit(1)).alias("rows_processed"),
             F.count_if(F.col("error_type").isNotNull()).alias("rows_rejected"),
+            F.max("line_no").alias("last_line"),
         )
         inserted = fresh_ok.groupBy(*BATCH_KEYS).agg(F.count(F.lit(1)).alias("rows_inserted"))
         results = (
@@ -306,7 +305,7 @@ def load_batches(
             "END",
             loaded_at,
             executed_by,
-            {"rows_rejected": F.col("rows_rejected"), "dims_version": F.lit(version)},
+            {"rows_rejected": F.col("rows_rejected"), "dims_version": F.lit(version), "last_line": F.col("last_line")},
         )
         _append(end, lake.run_log_path)
     except Exception as exc:
@@ -315,7 +314,7 @@ def load_batches(
                 "status": F.lit("FAILED"),
                 "rows_processed": F.lit(None).cast("bigint"),
                 "rows_inserted": F.lit(0).cast("bigint"),
-                "error_message": F.lit(str(exc)[:1000]),
+                "error_message": F.lit(str(exc)),
             }
         )
         _append(_events(failed, "END", loaded_at, executed_by), lake.run_log_path)
@@ -357,9 +356,8 @@ def _merge_dimensions(
     """Fold the batch fact rows into a new snapshot of the dimensions.
 
     A pair new to this pass is credited to the batch of the pass with the
-    lowest execution id that holds it (a hash aggregation on a long).  Every
-    selected batch also gets a marker row (NULL pair), so its partition of the
-    pair table is always replaced on a retry.
+    lowest execution id that holds it (a hash aggregation on a long).  Pairs
+    of earlier completed runs stay as they are.
     """
     spark = lake.spark
     sch = schemas(spark)
@@ -367,7 +365,7 @@ def _merge_dimensions(
     pass_pairs = None
     try:
         path = lake.pairs_path("all")
-        seen = lake.loaded(path, sch.pairs, done).filter(F.col("pair").isNotNull()).select("pair", "a", "b")
+        seen = lake.loaded(path, sch.pairs, done).select("pair", "a", "b")
         batches = sel_ids.select("execution_id", *BATCH_KEYS)
         owner = (
             merge.pair_rows(tx, ["execution_id"])
@@ -375,14 +373,12 @@ def _merge_dimensions(
             .agg(F.min("execution_id").alias("execution_id"))
             .join(seen, ["pair", "a", "b"], "left_anti")
             .join(batches, "execution_id")
-            .select("pair", "a", "b", *BATCH_KEYS)
+            .select("pair", "a", "b", *RUN_KEYS)
         )
-        blank = batches.select(*[F.lit(None).cast("string").alias(c) for c in ("pair", "a", "b")], *BATCH_KEYS)
-        _overwrite_batches(owner.unionByName(blank), path)
+        _write_runs(owner, path)
         pass_pairs = (
             lake.read(path, sch.pairs)
-            .filter(F.col("pair").isNotNull())
-            .join(batches.select(*BATCH_KEYS), BATCH_KEYS, "left_semi")
+            .join(batches, RUN_KEYS, "left_semi")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         state = merge.batch_state(tx, merge.split_pairs(pass_pairs))
@@ -405,13 +401,16 @@ def all_batches(lines: DataFrame, batch_size: int) -> DataFrame:
 
 
 def full_load(lake: Lake, lines: DataFrame, batch_size: int, loaded_at: datetime, file_log: bool = True) -> DataFrame:
-    """Load every batch not yet completed in one pass and (optionally) write the per-delivery file log.
+    """Load every batch with lines beyond those already loaded, and (optionally) write the per-delivery file log.
 
-    A second run finds every batch completed and changes nothing.
+    A second run finds no new line and changes nothing; a longer delivery of a file adds its new lines.
     """
-    done = lake.completed()
+    done = lake.last_lines()
     fresh_lake = not done.take(1)
-    todo = all_batches(lines, batch_size).join(done, BATCH_KEYS, "left_anti")
+    number = (F.floor((F.col("line_no") - 1) / F.lit(batch_size)) + 1).cast("bigint")
+    landed = lines.groupBy("file_name", number.alias("batch_number")).agg(F.max("line_no").alias("landed_to"))
+    todo = landed.join(done, BATCH_KEYS, "left").where("last_line is null or landed_to > last_line")
+    todo = todo.select(*BATCH_KEYS, F.lit(batch_size).cast("bigint").alias("batch_size"))
     results = load_batches(lake, lines, todo, loaded_at, file_log_lines=lines if (file_log and fresh_lake) else None)
     if file_log and (not lake._exists(lake.file_log_path) or (not fresh_lake and todo.take(1))):
         write_file_log(lake, lines)

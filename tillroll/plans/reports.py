@@ -243,5 +243,5 @@ def overview_tiles(counts: DataFrame, tx: DataFrame) -> DataFrame:
         "avg_order_value",
         "unique_customers",
         currency_text(F.col("total_revenue")).alias("total_revenue_text"),
-        currency_text(F.col("_avg_r2")).alias("avg_order_value_text"),
+        currency_text(F.coalesce("_avg_r2", F.lit(0))).alias("avg_order_value_text"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tillroll.operators import merge
 from tillroll.plans import loader, views
-from tillroll.plans.lake import Lake
+from tillroll.plans.lake import RUN_KEYS, Lake
 from tillroll.schemas import RUN_EVENT_SCHEMA
 
 LAYERS = ["raw", "processed", "analytics", "metadata"]
@@ -44,10 +44,10 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def _create_table(spark: SparkSession, name: str, schema: T.StructType, path: str, partitioned: bool) -> None:
-    parts = " PARTITIONED BY (file_name, batch_number)" if partitioned else ""
+    parts = " PARTITIONED BY (file_name, batch_number, execution_id)" if partitioned else ""
     if partitioned:
-        data = [f for f in schema.fields if f.name not in ("file_name", "batch_number")]
-        keys = [schema["file_name"], schema["batch_number"]]
+        data = [f for f in schema.fields if f.name not in RUN_KEYS]
+        keys = [schema[key] for key in RUN_KEYS]
         schema = T.StructType(data + keys)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{parts} LOCATION '{path}'")
 

@@ -15,5 +15,5 @@ SELECT
   (SELECT CAST(count(*) AS BIGINT) FROM countries) AS total_countries,
   total_revenue, total_orders, avg_order_value, unique_customers,
   (CASE WHEN total_revenue < 0 THEN '-' ELSE '' END || '$' || format('{:,.2f}', CAST(abs(total_revenue) AS DOUBLE))) AS total_revenue_text,
-  (CASE WHEN avg2 < 0 THEN '-' ELSE '' END || '$' || format('{:,.2f}', CAST(abs(avg2) AS DOUBLE))) AS avg_order_value_text
+  (CASE WHEN avg2 < 0 THEN '-' ELSE '' END || '$' || format('{:,.2f}', CAST(abs(coalesce(avg2, 0)) AS DOUBLE))) AS avg_order_value_text
 FROM m2
