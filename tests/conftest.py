@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -19,7 +18,6 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="tillroll-tests-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("tillroll-tests")
@@ -30,8 +28,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
 
 

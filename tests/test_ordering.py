@@ -19,21 +19,21 @@ def _data(spark, n=500, seed=3):
 
 def test_rank_matches_window_rank(spark):
     df = _data(spark)
-    ours = {r["id"]: r["r"] for r in global_rank_desc(df, "v", "r", n_buckets=4).collect()}
+    ours = {r["id"]: r["r"] for r in global_rank_desc(df, "v", "r", n_ranges=4).collect()}
     ref = {r["id"]: r["r"] for r in df.select("id", F.rank().over(Window.orderBy(F.desc("v"))).alias("r")).collect()}
     assert ours == ref
 
 
 def test_ntile_matches_window_ntile(spark):
     df = _data(spark, n=503)
-    ours = {r["id"]: r["t"] for r in global_ntile(df, [F.col("v"), F.col("id")], 5, "t", n_buckets=6).collect()}
+    ours = {r["id"]: r["t"] for r in global_ntile(df, [F.col("v"), F.col("id")], 5, "t", n_ranges=6).collect()}
     ref = {r["id"]: r["t"] for r in df.select("id", F.ntile(5).over(Window.orderBy("v", "id")).alias("t")).collect()}
     assert ours == ref
 
 
 def test_row_number_is_dense(spark):
     df = _data(spark, n=257)
-    got = sorted(r["p"] for r in global_row_number(df, [F.col("id")], "p", n_buckets=5).collect())
+    got = sorted(r["p"] for r in global_row_number(df, [F.col("id")], "p", n_ranges=5).collect())
     assert got == list(range(1, 258))
 
 

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from tests.golden import golden_lines
-from tillroll.operators.ordering import global_ntile
+from tillroll.operators.ordering import global_ntile, global_rank_desc
 from tillroll.plans import loader, reports
 from tillroll.plans.lake import Lake
 from tillroll.sources.csv import normalize_columns
@@ -26,11 +26,24 @@ def test_date_range_reaches_the_fact_scan(spark, scratch):
     assert "PushedFilters" in plan and "invoice_date" in plan.split("PushedFilters")[1]
 
 
-def test_quintile_window_is_partitioned_by_range_bucket(spark):
-    df = spark.range(0, 2000).select(F.col("id"), (F.col("id") % 7).alias("v"))
-    scored = global_ntile(df, [F.col("v"), F.col("id")], 5, "t", n_buckets=4)
-    windows = [line for line in _plan(scored).splitlines() if "Window [" in line and "_within" in line]
-    assert windows and all("_bucket" in w.split("windowspecdefinition")[1] for w in windows)
+def _scored(spark, rows):
+    df = spark.range(0, rows).select(F.col("id"), (F.col("id") % 7).alias("v"))
+    return global_ntile(df, [F.col("v"), F.col("id")], 5, "t", n_ranges=4)
+
+
+def test_quintile_window_runs_over_range_sums_only(spark):
+    windows = [line for line in _plan(_scored(spark, 2000)).splitlines() if "Window [" in line]
+    assert windows and all("_sum" in w and "_range" in w.split("windowspecdefinition")[1] for w in windows)
+
+
+def test_quintile_plan_does_not_grow_with_the_rows(spark):
+    assert len(_plan(_scored(spark, 500)).splitlines()) == len(_plan(_scored(spark, 500_000)).splitlines())
+
+
+def test_ranks_are_summed_within_ranges(spark):
+    df = spark.range(0, 2000).select(F.col("id"), (F.col("id") % 700).alias("v"))
+    windows = [line for line in _plan(global_rank_desc(df, "v", "r", n_ranges=4)).splitlines() if "Window [sum(_n" in line]
+    assert windows and all("windowspecdefinition(_range" in w for w in windows)
 
 
 def test_first_delivery_shuffles_on_its_key(spark):

@@ -27,10 +27,11 @@ from tillroll.operators import validation as checks
 from tillroll.operators.runlog import completed_batches, logged_batch_sizes
 from tillroll.operators.validation import classify
 from tillroll.plans import loader, reports, setup, views
-from tillroll.plans.lake import Lake, new_lake_root, scratch_root
+from tillroll.plans.lake import Lake
 from tillroll.schemas import BATCH_RESULT_SCHEMA
 from tillroll.sources import csv, workbooks
 from tillroll.sources.landed import first_deliveries, read_invoice_lines, read_table, table_path
+from tillroll.storage import new_folder, saved, scratch_root
 
 # Default "today" for recency and segments: the day after the last invoice of the shop data.
 DEFAULT_AS_OF = date(2024, 12, 9)
@@ -40,6 +41,7 @@ DEFAULT_COUNTS_AT = datetime(2024, 12, 9, 0, 0, 0)
 DEFAULT_BATCH_SIZE = 10_000
 
 _LAKES: dict[tuple, str] = {}
+_NUMBERED: dict[tuple, str] = {}
 _LAKES_LOCK = threading.Lock()
 
 
@@ -48,7 +50,12 @@ def _now() -> datetime:
 
 
 def _new_lake(spark: SparkSession, purpose: str) -> Lake:
-    return Lake(spark, new_lake_root(spark, purpose))
+    return Lake(spark, new_folder(spark, purpose))
+
+
+def _lake_at(spark: SparkSession, lake_root: str | None, purpose: str) -> Lake:
+    """The lake at ``lake_root``, or a new one."""
+    return _new_lake(spark, purpose) if lake_root is None else Lake(spark, lake_root)
 
 
 def _fingerprint(spark: SparkSession, path: str) -> tuple:
@@ -76,6 +83,16 @@ def loaded_lake(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATC
         return lake
 
 
+def use_lake(spark: SparkSession, folder: str, lake_root: str, batch_size: int = DEFAULT_BATCH_SIZE) -> Lake:
+    """Let reports on ``folder`` read the lasting lake at ``lake_root``, after loading the lines it lacks."""
+    key = (scratch_root(spark), folder, batch_size, _fingerprint(spark, table_path(folder, "invoice_lines")))
+    lake = Lake(spark, lake_root)
+    with _LAKES_LOCK:
+        loader.full_load(lake, read_invoice_lines(spark, folder), batch_size, _now())
+        _LAKES[key] = lake.root
+    return lake
+
+
 def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct landed line, parsed, with its reject reason (NULL when accepted)."""
     return classify(first_deliveries(read_invoice_lines(spark, folder)))
@@ -148,8 +165,9 @@ def load_file_batch(
     file_name: str | None = None,
     batch_number: int = 1,
     batch_size: int = DEFAULT_BATCH_SIZE,
+    lake_root: str | None = None,
 ) -> DataFrame:
-    """Load one batch of one file (by default batch 1 of the first file) into a new lake."""
+    """Load one batch of one file (by default batch 1 of the first file) into the lake at ``lake_root`` or a new one."""
     if batch_number < 1 or batch_size < 1:
         raise ValueError("batch_number and batch_size must be at least 1")
     lines = read_invoice_lines(spark, folder)
@@ -161,25 +179,40 @@ def load_file_batch(
     sel = spark.createDataFrame(
         [(file_name, batch_number, batch_size)], "file_name string, batch_number bigint, batch_size bigint"
     )
-    return loader.load_batches(_new_lake(spark, "file-batch"), lines, sel, _now())
+    return loader.load_batches(_lake_at(spark, lake_root, "file-batch"), lines, sel, _now())
 
 
-def load_all_batches(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Backfill a new lake batch by batch (lowest unloaded batch of every file per pass)."""
+def load_all_batches(
+    spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE, lake_root: str | None = None
+) -> DataFrame:
+    """Backfill a lake batch by batch (lowest unloaded batch of every file per pass).
+
+    Given the ``lake_root`` of a stopped backfill, it goes on after the completed batches.
+    """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    return loader.load_pending(_new_lake(spark, "backfill"), read_invoice_lines(spark, folder), batch_size, _now())
+    lake = _lake_at(spark, lake_root, "backfill")
+    return loader.load_pending(lake, read_invoice_lines(spark, folder), batch_size, _now())
 
 
-def load_next_batch(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Per file, load the lowest batch the run log has not completed, on a lake holding the completed ones."""
+def load_next_batch(
+    spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE, lake_root: str | None = None
+) -> DataFrame:
+    """Per file, load the lowest batch that no run has completed.
+
+    With a ``lake_root`` that lake's own run log decides and only the next batches are loaded; without one, a new
+    lake first takes the batches that the folder's run log names as completed.
+    """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     lines = read_invoice_lines(spark, folder)
-    events = read_table(spark, folder, "run_events")
-    lake = _new_lake(spark, "next-batch")
-    loader.seed_from_run_log(lake, lines, events, batch_size, _now())
-    nxt = loader.next_batches(lines, completed_batches(events), logged_batch_sizes(events), batch_size).persist()
+    lake = _lake_at(spark, lake_root, "next-batch")
+    if lake_root is None:
+        events = read_table(spark, folder, "run_events")
+        loader.seed_from_run_log(lake, lines, events, batch_size, _now())
+    else:
+        events = lake.run_events()
+    nxt = saved(loader.next_batches(lines, completed_batches(events), logged_batch_sizes(events), batch_size), "next-batches")
     done = loader.load_batches(lake, lines, nxt.select("file_name", "batch_number", "batch_size"), _now())
     out = done.join(nxt.select("file_name", "source_rows"), "file_name").withColumn(
         "end_row", F.least(F.col("end_row"), F.col("source_rows"))
@@ -367,7 +400,7 @@ def source_profile(spark: SparkSession, folder: str) -> DataFrame:
         profiling.dataset_counts(lines, "invoice_lines", _now()),
         profiling.sample_rows(lines, LANDED_ORDER, 5),
     )
-    document.coalesce(1).write.mode("overwrite").text(new_lake_root(spark, "profile"))
+    document.coalesce(1).write.mode("overwrite").text(new_folder(spark, "profile"))
     return columns
 
 
@@ -388,20 +421,27 @@ def sample_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     return profiling.sample_rows(read_invoice_lines(spark, folder), LANDED_ORDER, n)
 
 
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed lines with their positions, numbered and saved on first use per session and input."""
+    key = (scratch_root(spark), folder, _fingerprint(spark, table_path(folder, "invoice_lines")))
+    with _LAKES_LOCK:
+        if key not in _NUMBERED:
+            path = new_folder(spark, "numbered-lines")
+            positions.number_lines(first_deliveries(read_invoice_lines(spark, folder))).write.parquet(path)
+            _NUMBERED[key] = path
+        return spark.read.parquet(_NUMBERED[key])
+
+
 def number_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Dense 1-based positions of the distinct landed lines, by file name then line; saved once."""
-    numbered = positions.number_lines(first_deliveries(read_invoice_lines(spark, folder)))
-    path = new_lake_root(spark, "numbered-lines")
-    numbered.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("file_name", "line_no", "position")
+    return _numbered_lines(spark, folder).select("file_name", "line_no", "position")
 
 
 def slice_rows(spark: SparkSession, folder: str, start: int = 1, end: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """The landed lines whose dense position lies in ``start..end``: one batch of the whole source."""
     if not isinstance(start, int) or not isinstance(end, int) or start < 1 or end < start:
         raise ValueError("slice needs 1 <= start <= end")
-    numbered = positions.number_lines(first_deliveries(read_invoice_lines(spark, folder)))
-    return positions.slice_positions(numbered, start, end)
+    return positions.slice_positions(_numbered_lines(spark, folder), start, end)
 
 
 def drop_loaded(
@@ -424,7 +464,7 @@ def drop_loaded(
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the first delivery of every landed file as one CSV, then read the folder back as text."""
-    path = new_lake_root(spark, "csv-export")
+    path = new_folder(spark, "csv-export")
     csv.write_csv_per_file(first_deliveries(read_invoice_lines(spark, folder)), path)
     return csv.read_csv_lines(spark, path).drop("_path")
 
@@ -432,7 +472,7 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_to_csv(spark: SparkSession, folder: str) -> DataFrame:
     """First sheet of every landed workbook as invoice-line text; also written as one CSV per workbook."""
     lines = workbooks.workbook_lines(read_table(spark, folder, "workbooks")).persist()
-    csv.write_csv_per_file(lines, new_lake_root(spark, "workbook-csv"))
+    csv.write_csv_per_file(lines, new_folder(spark, "workbook-csv"))
     return workbooks.with_text_fields(lines)
 
 

@@ -4,133 +4,61 @@
 ``PARTITION BY`` makes Spark move every row to one task.  The operators here
 compute the same numbers in parallel:
 
-1. Cut the key space into contiguous ranges from a bounded sample of keys
-   (like a range partitioner, but the bounds become literals in the plan, so a
-   re-execution sees exactly the same buckets).
-2. Sum each bucket (one row per bucket, a proven small table) and turn the sums
-   into offsets with a window over those few rows.
-3. Run the window per bucket and add the bucket's offset.
-
-Keys passed in must be non-null and are ordered ascending; negate a numeric
-key to order it descending.  Inputs are persisted because the sampling and the
-final pass both read them.
+1. Range-partition the rows by key, sort each range and save them with their
+   range and place in it, so a recomputed task sees exactly the same places.
+2. Sum each range (one row per shuffle partition) and turn the sums into offsets
+   with a window over those few rows.
+3. Add a range's offset to the places of its rows.
+
+Keys must be non-null and are ordered ascending; negate a numeric key to order
+it descending.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_PER_BUCKET = 32
-DEFAULT_ROWS_PER_BUCKET = 200_000
-
-
-def _key_struct(keys: list[Column]) -> Column:
-    return F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
-
-
-def _bucket_count(total: int, n_buckets: int | None, rows_per_bucket: int) -> int:
-    if n_buckets is not None:
-        return max(1, n_buckets)
-    return max(1, math.ceil(total / rows_per_bucket))
-
-
-def _boundaries(keyed: DataFrame, total: int, n_buckets: int, seed: int) -> list[tuple]:
-    """At most ``n_buckets - 1`` increasing key tuples taken from a bounded sample."""
-    if n_buckets <= 1 or total == 0:
-        return []
-    want = n_buckets * SAMPLE_PER_BUCKET
-    fraction = min(1.0, 2.0 * want / total)
-    rows = keyed.select("_key.*").sample(False, fraction, seed).limit(4 * want).collect()
-    values = sorted(tuple(r) for r in rows)
-    if not values:
-        return []
-    bounds: list[tuple] = []
-    for i in range(1, n_buckets):
-        b = values[min(len(values) - 1, i * len(values) // n_buckets)]
-        if not bounds or b > bounds[-1]:
-            bounds.append(b)
-    return bounds
-
-
-def _bucket_of(key: Column, bounds: list[tuple], types: list) -> Column:
-    """Index i of the range with bounds[i-1] < key <= bounds[i], by binary search."""
-
-    def literal(bound: tuple) -> Column:
-        return F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(bound, types))])
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key <= literal(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(bounds))
-
-
-def _prefix_sum(
-    df: DataFrame,
-    keys: list[Column],
-    value: Column,
-    out: str,
-    n_buckets: int | None = None,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    seed: int = 17,
-) -> tuple[DataFrame, int]:
-    keyed = df.withColumn("_key", _key_struct(keys)).withColumn("_val", value)
-    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
-    total = keyed.count()
-    buckets = _bucket_count(total, n_buckets, rows_per_bucket)
-    types = [f.dataType for f in keyed.schema["_key"].dataType.fields]
-    bounds = _boundaries(keyed, total, buckets, seed)
-    keyed = keyed.withColumn("_bucket", _bucket_of(F.col("_key"), bounds, types))
-
-    per_bucket = keyed.groupBy("_bucket").agg(F.sum("_val").alias("_bucket_sum"))
-    offsets = per_bucket.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_bucket_sum").over(
-                Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    within = Window.partitionBy("_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
-    # offsets has one row per bucket, so broadcasting it is bounded by the bucket count.
-    result = (
-        keyed.withColumn("_within", F.sum("_val").over(within))
-        .join(F.broadcast(offsets), "_bucket")
-        .withColumn(out, F.col("_within") + F.col("_offset"))
-        .drop("_key", "_val", "_bucket", "_within", "_offset")
-    )
-    return result, total
-
-
-def prefix_sum(df: DataFrame, keys: list[Column], value: Column, out: str, **kw) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over all rows whose key is <= this row's key.
-
-    Keys must be unique for a per-row running total (use a tie-breaking key).
-    """
-    return _prefix_sum(df, keys, value, out, **kw)[0]
+from tillroll.storage import saved
+
+# monotonically_increasing_id holds the partition above this many bits and the row's place in it below.
+PLACE_BITS = 33
+
+
+def _in_ranges(df: DataFrame, keys: list[Column], n_ranges: int | None) -> DataFrame:
+    """The rows saved in key order with ``_range`` and their 1-based ``_place`` in it."""
+    count = [] if n_ranges is None else [n_ranges]
+    ordered = df.repartitionByRange(*count, *keys).sortWithinPartitions(*keys)
+    rows = saved(ordered.withColumn("_row", F.monotonically_increasing_id()), "ordered-rows")
+    place = F.col("_row").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)) + 1
+    return rows.withColumns({"_range": F.shiftright("_row", PLACE_BITS), "_place": place}).drop("_row")
+
+
+def _with_offset(rows: DataFrame, value: Column) -> DataFrame:
+    """Add ``_offset``: the sum of ``value`` over all earlier ranges."""
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy("_range").agg(F.sum(value).alias("_sum"))
+    offsets = sums.select("_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    # One row per shuffle partition, so broadcasting is bounded by that setting.
+    return rows.join(F.broadcast(offsets), "_range")
 
 
-def global_row_number(df: DataFrame, keys: list[Column], out: str = "position", **kw) -> DataFrame:
+def global_row_number(df: DataFrame, keys: list[Column], out: str = "position", n_ranges: int | None = None) -> DataFrame:
     """1-based position of each row in ascending key order (keys must be unique)."""
-    return prefix_sum(df, keys, F.lit(1).cast("bigint"), out, **kw).withColumn(out, F.col(out).cast("bigint"))
+    rows = _with_offset(_in_ranges(df, keys, n_ranges), F.lit(1).cast("bigint"))
+    return rows.withColumn(out, (F.col("_place") + F.col("_offset")).cast("bigint")).drop("_range", "_place", "_offset")
 
 
-def global_rank_desc(df: DataFrame, value: str, out: str, **kw) -> DataFrame:
+def global_rank_desc(df: DataFrame, value: str, out: str, n_ranges: int | None = None) -> DataFrame:
     """``RANK() OVER (ORDER BY value DESC)``: ties share a rank and leave gaps (1, 1, 3).
 
     Ranks are computed over distinct values with their counts, so a value held
     by a third of all rows is one row here; the ranks are joined back by value.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = prefix_sum(counts, [-F.col(value)], F.col("_n"), "_through", **kw)
-    ranked = ranked.select(value, (F.col("_through") - F.col("_n") + 1).cast("int").alias(out))
+    rows = _with_offset(_in_ranges(counts, [-F.col(value)], n_ranges), F.col("_n"))
+    through = F.sum("_n").over(Window.partitionBy("_range").orderBy("_place"))
+    ranked = rows.select(value, (F.col("_offset") + through - F.col("_n") + 1).cast("int").alias(out))
     return df.join(ranked, value)
 
 
@@ -145,7 +73,7 @@ def ntile_of_position(position: Column, total: int, tiles: int) -> Column:
     ).cast("int")
 
 
-def global_ntile(df: DataFrame, keys: list[Column], tiles: int, out: str, **kw) -> DataFrame:
+def global_ntile(df: DataFrame, keys: list[Column], tiles: int, out: str, n_ranges: int | None = None) -> DataFrame:
     """``NTILE(tiles)`` over ascending unique ``keys``."""
-    numbered, total = _prefix_sum(df, keys, F.lit(1).cast("bigint"), "_pos", **kw)
-    return numbered.withColumn(out, ntile_of_position(F.col("_pos"), total, tiles)).drop("_pos")
+    numbered = global_row_number(df, keys, "_pos", n_ranges)
+    return numbered.withColumn(out, ntile_of_position(F.col("_pos"), numbered.count(), tiles)).drop("_pos")

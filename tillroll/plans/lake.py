@@ -24,10 +24,6 @@ runs, so a failed pass leaves nothing visible.
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,28 +35,6 @@ BATCH_KEYS = ["file_name", "batch_number"]
 RUN_KEYS = [*BATCH_KEYS, "execution_id"]
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster the setting must name shared storage.  A local session
-    without it gets a fresh temporary folder, recorded in the setting so later
-    calls agree.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for lake and checkpoint data")
-    root = tempfile.mkdtemp(prefix="tillroll-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
-
-
-def new_lake_root(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one lake under the shared scratch root."""
-    return os.path.join(scratch_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
-
-
 class Lake:
     """Paths and readers of one lake folder."""
 

@@ -10,7 +10,8 @@ one pass (one Spark job per table, not one per batch):
 4. write the rest to new partitions of staging, load errors and the fact;
 5. record the distinct pairs the batches add and merge their rollups into a
    new dimension snapshot;
-6. log an END event per batch with its counts.
+6. log an END event per batch with its counts;
+7. publish the runs to the catalog, if the lake is set up there.
 
 Only runs with a COMPLETED END event are visible to readers, so a pass that
 fails anywhere leaves nothing partial behind, and a retry writes partitions of
@@ -24,7 +25,7 @@ import functools
 from datetime import date, datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,17 +33,17 @@ from tillroll.functions.calendar import ntz_literal
 from tillroll.functions.formatting import r2, ratio
 from tillroll.operators import merge
 from tillroll.operators.audit import file_processing_log
+from tillroll.operators.ordering import global_row_number
 from tillroll.operators.runlog import completed_batches, logged_batch_sizes
 from tillroll.operators.validation import accepted, classify, to_rejects, to_staging, to_transactions
 from tillroll.plans.lake import BATCH_KEYS, RUN_KEYS, Lake
+from tillroll.plans.publishing import is_set_up, publish
 from tillroll.plans.views import daily_from_rollup
 from tillroll.schemas import BATCH_RESULT_SCHEMA, RUN_EVENT_SCHEMA, TRANSACTION_COLUMNS
 from tillroll.sources.landed import first_deliveries
 
 PIPELINE_NAME = "incremental_retail_load"
 PIPELINE_VERSION = "1.1"
-# Batches selected by literal line ranges (pushed into the scan) up to this many; beyond, by a join.
-LITERAL_SELECTION_LIMIT = 256
 SETTINGS_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("batch_size", T.LongType())]
 )
@@ -132,20 +133,18 @@ def batch_bounds(selection: DataFrame) -> DataFrame:
     return selection.withColumns({"start_row": (n - 1) * size + 1, "end_row": n * size})
 
 
-def _selected_lines(lines: DataFrame, sel: DataFrame, sel_count: int) -> DataFrame:
+def _selected_lines(lines: DataFrame, sel: DataFrame) -> DataFrame:
     """Landed lines of the selected files, narrowed to the overall line range of the selection.
 
-    A bounded selection becomes ``file_name IN (...)`` and a line range, which
-    reach the Parquet scan; the exact per-batch ranges are applied by the join
-    with the selection that follows.  A larger selection is applied by a
-    semi-join instead of a literal list.
+    The first and last file name and line reach the Parquet scan as filters, a
+    semi-join leaves the selected files; the exact batches are applied by the
+    join with the selection that follows.
     """
-    if sel_count <= LITERAL_SELECTION_LIMIT:
-        bounds = sel.agg(
-            F.collect_set("file_name").alias("files"), F.min("start_row").alias("lo"), F.max("end_row").alias("hi")
-        ).first()
-        return lines.filter(F.col("file_name").isin(list(bounds["files"])) & F.col("line_no").between(bounds["lo"], bounds["hi"]))
-    return lines.join(sel.select("file_name").distinct(), "file_name", "left_semi")
+    bounds = sel.agg(
+        F.min("file_name").alias("first"), F.max("file_name").alias("last"), F.min("start_row").alias("lo"), F.max("end_row").alias("hi")
+    ).first()
+    near = F.col("file_name").between(bounds["first"], bounds["last"]) & F.col("line_no").between(bounds["lo"], bounds["hi"])
+    return lines.filter(near).join(sel.select("file_name").distinct(), "file_name", "left_semi")
 
 
 def _events(sel: DataFrame, kind: str, at: datetime, executed_by: str, extra: dict[str, Column] | None = None) -> DataFrame:
@@ -177,8 +176,8 @@ def _events(sel: DataFrame, kind: str, at: datetime, executed_by: str, extra: di
 
 
 def _append(df: DataFrame, path: str) -> None:
-    """Append a small table (run events, settings) as one file per call."""
-    df.coalesce(1).write.mode("append").parquet(path)
+    """Append a small table (run events, settings)."""
+    df.write.mode("append").parquet(path)
 
 
 def _write_runs(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> None:
@@ -245,16 +244,15 @@ def load_batches(
     _check_batch_sizes(lake, sel)
     base, previous = lake.log_state()
     done = lake.completed_runs().persist(StorageLevel.MEMORY_AND_DISK)
-    # One row per selected batch (never per line), so numbering them in one window is cheap.
-    order = Window.orderBy("file_name", "batch_number")
-    sel_ids = sel.withColumn("execution_id", F.row_number().over(order) + (base - 1))
+    numbered = global_row_number(sel, [F.col("file_name"), F.col("batch_number")], "execution_id")
+    sel_ids = numbered.withColumn("execution_id", F.col("execution_id") + (base - 1))
     sel_ids = sel_ids.persist(StorageLevel.MEMORY_AND_DISK)
     _append(_events(sel_ids, "START", loaded_at, executed_by), lake.run_log_path)
 
     classified = None
     fresh_ok = None
     try:
-        batch_lines = _selected_lines(lines, sel_ids, sel_count)
+        batch_lines = _selected_lines(lines, sel_ids)
         tagged = first_deliveries(batch_lines)
         # A file has one batch size, so a line's batch follows from its number and both keys join equal.
         sizes = sel_ids.groupBy("file_name").agg(F.max("batch_size").alias("batch_size"))
@@ -323,10 +321,19 @@ def load_batches(
         for kept in (classified, fresh_ok, sel_ids, sel, done):
             if kept is not None:
                 kept.unpersist()
+    if is_set_up(lake):
+        publish_runs(lake, loaded_at.date(), base)
     first_id, last_id = base, base + sel_count - 1
     return batch_results(lake).filter(F.col("_execution_id").between(first_id, last_id)).drop("_execution_id")
 
 
+def publish_runs(lake: Lake, as_of: date, first_id: int = 1) -> None:
+    """Show completed runs from ``first_id`` on, and the dimensions and views as of a day, in the catalog."""
+    done = batch_results(lake).filter((F.col("status") == "COMPLETED") & (F.col("_execution_id") >= first_id))
+    dimensions = {"products": lake_products(lake), "customers": lake_customers(lake, as_of), "countries": lake_countries(lake)}
+    publish(lake, done.withColumnRenamed("_execution_id", "execution_id"), lake_transactions(lake), dimensions)
+
+
 def batch_results(lake: Lake) -> DataFrame:
     """Outcome of every finished batch run in the lake's run log (with its execution id)."""
     ev = lake.run_events().filter(F.col("event_type") == "END")

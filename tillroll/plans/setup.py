@@ -1,8 +1,9 @@
 """Create the lake's layers, tables and views, and seed its catalog.
 
 The four layers become databases of the session catalog whose tables are
-external Parquet folders under the lake root; the six views are registered
-for ad hoc SQL, including parameterised ``spark.sql(text, args)`` queries.
+external Parquet folders under the lake root; the six views are stored in
+``analytics`` for ad hoc SQL, including parameterised ``spark.sql(text, args)``
+queries.  Every later load of the lake shows up in all of them.
 Everything is created only if absent, so running the set-up again changes
 nothing and keeps existing rows.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillroll.operators import merge
-from tillroll.plans import loader, views
+from tillroll.plans import loader, publishing, views
 from tillroll.plans.lake import RUN_KEYS, Lake
 from tillroll.schemas import RUN_EVENT_SCHEMA
 
@@ -80,10 +81,10 @@ def setup_lake(lake: Lake, catalog_seed: DataFrame, as_of: date) -> DataFrame:
     if not spark.table("metadata.catalog").take(1):
         catalog_seed.write.insertInto("metadata.catalog")
 
-    tx = loader.lake_transactions(lake)
-    products = loader.lake_products(lake)
-    customers = loader.lake_customers(lake, as_of)
-    views.register_views(spark, tx, products, customers)
+    if publishing.is_set_up(lake):
+        loader.publish_runs(lake, as_of)
+    for view in views.VIEW_NAMES:
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT * FROM analytics.{view}")
 
     listing = [(layer, name, "TABLE") for layer, name, *_ in tables]
     listing[7:7] = [("analytics", v, "VIEW") for v in views.VIEW_NAMES]

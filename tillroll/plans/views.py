@@ -1,21 +1,21 @@
 """The six analytic views over the transaction fact and the dimensions.
 
-Each view is a ``DataFrame -> DataFrame`` function; :func:`register_views`
-also exposes them to ad hoc SQL.  Windows run only on already-grouped rows
+Each view is a ``DataFrame -> DataFrame`` function;
+:mod:`tillroll.plans.publishing` stores them for ad hoc SQL.  Windows run only on already-grouped rows
 (one per country, month-and-country or day); the global rankings and
-quintiles over products and customers use the bucketed operators of
+quintiles over products and customers use the range operators of
 :mod:`tillroll.operators.ordering` instead of a single-partition window.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import calendar_days, day_name, month_start
 from tillroll.functions.formatting import growth_pct, mean_as_double, r2, ratio
 from tillroll.operators.ordering import global_ntile, global_rank_desc
+from tillroll.storage import saved
 
 VIEW_NAMES = [
     "sales_by_country",
@@ -98,8 +98,8 @@ def top_products(products: DataFrame) -> DataFrame:
         "first_sale_date",
         "last_sale_date",
     )
-    # Three rankings read the same rows; keep them instead of re-deriving the dimension each time.
-    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+    # Three rankings read the same rows; save them instead of re-deriving the dimension each time.
+    kept = saved(kept, "ranked-products")
     ranked = global_rank_desc(kept, "total_revenue", "revenue_rank")
     ranked = global_rank_desc(ranked, "total_quantity_sold", "quantity_rank")
     ranked = global_rank_desc(ranked, "unique_customers", "customer_rank")
@@ -130,7 +130,7 @@ def customer_analysis(customers: DataFrame) -> DataFrame:
     """
     kept = customers.filter(F.col("total_orders") > 0)
     lifetime = calendar_days(F.col("first_purchase_date"), F.col("last_purchase_date"))
-    kept = kept.withColumn("customer_lifetime_days", lifetime).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = kept.withColumn("customer_lifetime_days", lifetime)
     cid = F.col("customer_id")
     scored = global_ntile(kept, [F.col("days_since_last_purchase"), cid], 5, "recency_score")
     scored = global_ntile(scored, [F.col("total_orders"), cid], 5, "frequency_score")
@@ -227,9 +227,9 @@ def returns_analysis(tx: DataFrame, products: DataFrame) -> DataFrame:
     return out.orderBy(F.desc("total_return_value"), "country", "stock_code")
 
 
-def register_views(spark: SparkSession, tx: DataFrame, products: DataFrame, customers: DataFrame) -> list[str]:
-    """Register the six views as temporary SQL views for ad hoc queries."""
-    views = {
+def all_views(tx: DataFrame, products: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
+    """The six views by name."""
+    return {
         "sales_by_country": sales_by_country(tx),
         "monthly_revenue_trend": monthly_revenue_trend(tx),
         "top_products": top_products(products),
@@ -237,6 +237,3 @@ def register_views(spark: SparkSession, tx: DataFrame, products: DataFrame, cust
         "daily_sales_summary": daily_sales_summary(tx),
         "returns_analysis": returns_analysis(tx, products),
     }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return list(views)
