@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +20,33 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import saved
 
 #: How byte-level BPE cuts a text before it merges bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s+"""
+#: Runs of white space so long that the pattern would run out of stack, without their last sign.
+_LONG_GAP = re.compile(r"(?<![ \t-\r])[ \t-\r]{100000,}(?=[ \t-\r]\S)")
 #: Groups over which equal lengths are spread while they are numbered.
 NUMBERING_GROUPS = 256
 
 _encodings: dict[str, tiktoken.Encoding] = {}
 
 
-def load_encoding(folder: str, name: str = "byte_bpe_50k.tiktoken") -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary in the tokenizer folder, read once per process."""
+def load_encoding(folder: str, name: str = "byte_bpe_50k") -> tiktoken.Encoding:
+    """The byte-level BPE vocabulary in the tokenizer folder with its special tokens, read once per process."""
     path = os.path.join(folder, name)
     if path not in _encodings:
-        with open(path, "rb") as lines:
+        with open(f"{path}.tiktoken", "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
-        _encodings[path] = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        with open(f"{path}.json", encoding="utf-8") as file:
+            special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        _encodings[path] = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
     return _encodings[path]
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text of any length; a special token spelled out in it is that token."""
+    cuts = [0, *(gap.end() for gap in _LONG_GAP.finditer(text)), len(text)]
+    return [i for start, end in pairwise(cuts) for i in encoding.encode(text[start:end], allowed_special="all")]
+
+
 def token_pieces(documents: DataFrame, capacity: int, end_id: int, tokenizer_folder: str) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): each document's ids and end id, cut into pieces of at most `capacity`.
 
@@ -46,7 +59,7 @@ def token_pieces(documents: DataFrame, capacity: int, end_id: int, tokenizer_fol
         for batch in batches:
             columns: list[list[int]] = [[], [], [], [], []]
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], dtype="<u4")
+                ids = np.array([*token_ids(encoding, text.as_py() or ""), end_id], dtype="<u4")
                 ends = list(range(len(ids), 0, -capacity))[::-1]
                 for piece, (start, end) in enumerate(zip([0, *ends], ends, strict=False)):
                     values = (doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes()))
