@@ -147,6 +147,15 @@ def test_a_longer_delivery_adds_its_new_lines(spark, lines, scratch):
     assert loader.lake_load_errors(grown).count() == 2
 
 
+def test_a_later_delivery_fills_gaps_of_an_earlier_one(spark, lines, scratch):
+    patched, whole = Lake(spark, scratch + "/patched"), Lake(spark, scratch + "/whole")
+    loader.full_load(patched, lines.where("line_no in (1, 3, 5, 12)"), 10, NOW)
+    night = loader.nightly_load(patched, lines, 10, NOW).first()
+    assert (night["new_lines"], night["rows_inserted"], night["rows_rejected"], night["total_transactions"]) == (8, 7, 1, 10)
+    loader.full_load(whole, lines, 10, NOW)
+    assert _published(patched) == _published(whole)
+
+
 def test_prices_and_amounts_are_rounded_once(lines):
     long = lines.where("line_no = 1").limit(1)
     cheap = long.withColumns({"unit_price": F.lit("0.0000004"), "quantity": F.lit("1000000")})

@@ -127,11 +127,9 @@ def _as_view(df: DataFrame, name: str) -> DataFrame:
 def build_transactions(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Full load: staging, load errors, fact, dimensions and file log; returns the fact table.
 
-    A second call on the same input finds every batch completed and changes nothing.
+    A second call on the same input finds its lake loaded and changes nothing.
     """
-    lake = loaded_lake(spark, folder, batch_size)
-    loader.full_load(lake, read_invoice_lines(spark, folder), batch_size, _now())
-    return loader.lake_transactions(lake)
+    return loader.lake_transactions(loaded_lake(spark, folder, batch_size))
 
 
 def staged_lines(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:

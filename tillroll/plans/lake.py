@@ -107,16 +107,6 @@ class Lake:
         """The execution_id of every COMPLETED run."""
         return self._completed_ends().select("execution_id").distinct()
 
-    def last_lines(self) -> DataFrame:
-        """``(file_name, batch_number, last_line)``: the last line that completed runs have read of each batch."""
-        context = F.col("execution_context")
-        batch = F.get_json_object(context, "$.batch_number").cast("bigint")
-        last = F.coalesce(F.get_json_object(context, "$.last_line"), F.lit("0")).cast("bigint")
-        named = self._completed_ends().select(
-            F.get_json_object(context, "$.file_name").alias("file_name"), batch.alias("batch_number"), last.alias("last_line")
-        )
-        return named.groupBy(*BATCH_KEYS).agg(F.max("last_line").alias("last_line"))
-
     def loaded(self, path: str, schema: T.StructType, done: DataFrame | None = None) -> DataFrame:
         """Rows of a run-partitioned table that belong to completed runs (``done``, if given)."""
         return self.read(path, schema).join(self.completed_runs() if done is None else done, "execution_id", "left_semi")

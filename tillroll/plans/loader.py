@@ -6,7 +6,7 @@ one pass (one Spark job per table, not one per batch):
 
 1. log a START event per batch;
 2. parse and validate the batch lines (first delivery of each line only);
-3. skip lines that a completed run has already read;
+3. skip lines that a completed run has already judged;
 4. write the rest to new partitions of staging, load errors and the fact;
 5. record the distinct pairs the batches add and merge their rollups into a
    new dimension snapshot;
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import functools
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,7 @@ from tillroll.plans.publishing import is_set_up, publish
 from tillroll.plans.views import daily_from_rollup
 from tillroll.schemas import BATCH_RESULT_SCHEMA, RUN_EVENT_SCHEMA, TRANSACTION_COLUMNS
 from tillroll.sources.landed import first_deliveries
+from tillroll.storage import saved
 
 PIPELINE_NAME = "incremental_retail_load"
 PIPELINE_VERSION = "1.1"
@@ -49,6 +51,22 @@ SETTINGS_SCHEMA = T.StructType(
 )
 
 
+NIGHT_SCHEMA = T.StructType(
+    [
+        *(
+            T.StructField(name, T.LongType())
+            for name in (
+                "new_lines", "rows_inserted", "rows_rejected",
+                "total_transactions", "total_products", "total_customers", "total_countries",
+            )
+        ),
+        T.StructField("product_revenue", T.DecimalType(18, 2)),
+        T.StructField("product_customers", T.LongType()),
+        T.StructField("country_orders", T.LongType()),
+    ]
+)
+
+
 class _Schemas:
     """Stored schemas, derived from the operators that produce each table."""
 
@@ -58,7 +76,8 @@ class _Schemas:
         empty = spark.createDataFrame([], LANDED_TEXT).withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
         classified = classify(empty)
         run = [T.StructField("batch_number", T.LongType()), T.StructField("execution_id", T.LongType())]
-        self.staging = T.StructType(to_staging(classified, 1).schema.fields + run)
+        landed = [T.StructField("landed_at", T.TimestampNTZType())]
+        self.staging = T.StructType(to_staging(classified, 1).schema.fields + landed + run)
         self.errors = T.StructType(to_rejects(classified).schema.fields + run)
         self.fact = T.StructType(to_transactions(classified).schema.fields + run)
         tx = merge.with_sale_date(to_transactions(classified))
@@ -83,7 +102,7 @@ def schemas(spark: SparkSession) -> _Schemas:
 
 
 def lake_staging(lake: Lake) -> DataFrame:
-    return lake.loaded(lake.staging_path, schemas(lake.spark).staging).drop("batch_number", "execution_id")
+    return lake.loaded(lake.staging_path, schemas(lake.spark).staging).drop("landed_at", "batch_number", "execution_id")
 
 
 def lake_transactions(lake: Lake) -> DataFrame:
@@ -94,6 +113,18 @@ def lake_load_errors(lake: Lake) -> DataFrame:
     return lake.loaded(lake.errors_path, schemas(lake.spark).errors).drop("batch_number", "execution_id")
 
 
+def judged_lines(lake: Lake, done: DataFrame | None = None) -> DataFrame:
+    """Every line that completed runs (``done``, if given) have staged or rejected.
+
+    Columns: file_name, batch_number, execution_id, line_no, landed_at and whether the line was accepted.
+    """
+    staged = lake.loaded(lake.staging_path, schemas(lake.spark).staging, done)
+    refused = lake.loaded(lake.errors_path, schemas(lake.spark).errors, done)
+    return staged.select(*RUN_KEYS, F.col("row_number_in_file").alias("line_no"), "landed_at", F.lit(True).alias("accepted")).union(
+        refused.select(*RUN_KEYS, "line_no", "landed_at", F.lit(False))
+    )
+
+
 def _dim_state(lake: Lake, name: str, version: int | None) -> DataFrame | None:
     if version is None:
         return None
@@ -249,8 +280,7 @@ def load_batches(
     sel_ids = sel_ids.persist(StorageLevel.MEMORY_AND_DISK)
     _append(_events(sel_ids, "START", loaded_at, executed_by), lake.run_log_path)
 
-    classified = None
-    fresh_ok = None
+    classified = fresh = processed = None
     try:
         batch_lines = _selected_lines(lines, sel_ids)
         tagged = first_deliveries(batch_lines)
@@ -262,14 +292,17 @@ def load_batches(
         classified = classify(tagged).persist(StorageLevel.MEMORY_AND_DISK)
 
         sch = schemas(spark)
-        # Lines up to the last one that completed runs have read of a batch are loaded or rejected already:
-        # a replay adds nothing, a longer delivery its new lines.
-        fresh = classified.join(lake.last_lines(), BATCH_KEYS, "left").where("last_line is null or line_no > last_line")
-        fresh = fresh.drop("last_line")
-        fresh_ok = accepted(fresh).persist(StorageLevel.MEMORY_AND_DISK)
-
-        stage_rows = to_staging(fresh_ok, 1, loaded_at, ("batch_number", "execution_id"), "batch_number")
+        # Lines that completed runs have judged stay as they are: a replay adds nothing, a later delivery the lines
+        # that were missing, wherever they stand in the file.
+        known = judged_lines(lake, done).join(sel_ids.select(*BATCH_KEYS), BATCH_KEYS, "left_semi").select("file_name", "line_no")
+        # Saved apart, because Spark computes a cached frame again when a table that it reads is written to.
+        known = saved(known, "judged-lines")
+        fresh = classified.join(known, ["file_name", "line_no"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        fresh_ok = accepted(fresh)
+
+        stage_rows = to_staging(fresh_ok, 1, loaded_at, ("landed_at", "batch_number", "execution_id"), "batch_number")
         _write_runs(stage_rows.select(*sch.staging.fieldNames()), lake.staging_path, ["invoice_date", "country"])
+        processed = classified.groupBy(*BATCH_KEYS).agg(F.count(F.lit(1)).alias("rows_processed"))
         _write_runs(to_rejects(fresh, ("batch_number", "execution_id")), lake.errors_path)
         fact = to_transactions(fresh_ok, ("batch_number", "execution_id"))
         _write_runs(fact, lake.fact_path, ["invoice_date", "country"])
@@ -282,7 +315,6 @@ def load_batches(
         counts = classified.groupBy(*BATCH_KEYS).agg(
             F.count(F.lit(1)).alias("rows_processed"),
             F.count_if(F.col("error_type").isNotNull()).alias("rows_rejected"),
-            F.max("line_no").alias("last_line"),
         )
         inserted = fresh_ok.groupBy(*BATCH_KEYS).agg(F.count(F.lit(1)).alias("rows_inserted"))
         results = (
@@ -303,14 +335,17 @@ def load_batches(
             "END",
             loaded_at,
             executed_by,
-            {"rows_rejected": F.col("rows_rejected"), "dims_version": F.lit(version), "last_line": F.col("last_line")},
+            {"rows_rejected": F.col("rows_rejected"), "dims_version": F.lit(version)},
         )
         _append(end, lake.run_log_path)
     except Exception as exc:
-        failed = sel_ids.withColumns(
+        if processed is None:
+            failed = sel_ids.withColumn("rows_processed", F.lit(None).cast("bigint"))
+        else:
+            failed = sel_ids.join(processed, BATCH_KEYS, "left")
+        failed = failed.withColumns(
             {
                 "status": F.lit("FAILED"),
-                "rows_processed": F.lit(None).cast("bigint"),
                 "rows_inserted": F.lit(0).cast("bigint"),
                 "error_message": F.lit(str(exc)),
             }
@@ -318,7 +353,7 @@ def load_batches(
         _append(_events(failed, "END", loaded_at, executed_by), lake.run_log_path)
         raise
     finally:
-        for kept in (classified, fresh_ok, sel_ids, sel, done):
+        for kept in (classified, fresh, sel_ids, sel, done):
             if kept is not None:
                 kept.unpersist()
     if is_set_up(lake):
@@ -351,6 +386,51 @@ def batch_results(lake: Lake) -> DataFrame:
     )
 
 
+def run_outcomes(lake: Lake, first_id: int = 1) -> DataFrame:
+    """Per finished run from ``first_id`` on: its file, status, counts and error, and the file's rows that readers find now.
+
+    staged_rows and transaction_rows count the file's lines in staging and in the fact.
+    """
+    ends = lake.run_events().filter((F.col("event_type") == "END") & (F.col("execution_id") >= first_id))
+    name = F.get_json_object("execution_context", "$.file_name").alias("file_name")
+    staged = lake_staging(lake).groupBy("file_name").agg(F.count(F.lit(1)).alias("staged_rows"))
+    stored = lake_transactions(lake).groupBy("file_name").agg(F.count(F.lit(1)).alias("transaction_rows"))
+    runs = ends.select(name, "status", "rows_processed", "rows_inserted", "error_message")
+    found = runs.join(staged, "file_name", "left").join(stored, "file_name", "left").na.fill(0, ["staged_rows", "transaction_rows"])
+    return found.select(
+        "file_name", "status", "rows_processed", "rows_inserted", "staged_rows", "transaction_rows", "error_message"
+    )
+
+
+def delivery_outcomes(lake: Lake) -> DataFrame:
+    """Per delivery that brought new lines: how many, and how many of them were accepted and rejected."""
+    return judged_lines(lake).groupBy("file_name", "landed_at").agg(
+        F.count(F.lit(1)).alias("rows_new"),
+        F.count_if("accepted").alias("rows_inserted"),
+        F.count_if(~F.col("accepted")).alias("rows_rejected"),
+    )
+
+
+def nightly_load(lake: Lake, lines: DataFrame, batch_size: int, loaded_at: datetime) -> DataFrame:
+    """Load what the lake lacks of the landed lines; one row with the new lines and the table totals afterwards."""
+    first_id = lake.next_execution_id()
+    full_load(lake, lines, batch_size, loaded_at)
+    new = judged_lines(lake).filter(F.col("execution_id") >= first_id)
+    rows = F.count(F.lit(1))
+    totals = [
+        new.agg(rows.alias("new_lines"), F.count_if("accepted").alias("rows_inserted"), F.count_if(~F.col("accepted")).alias("rows_rejected")),
+        lake_transactions(lake).agg(rows.alias("total_transactions")),
+        lake_products(lake).agg(
+            rows.alias("total_products"), F.sum("total_revenue").alias("product_revenue"), F.sum("unique_customers").alias("product_customers")
+        ),
+        lake_customers(lake, loaded_at.date()).agg(rows.alias("total_customers")),
+        lake_countries(lake).agg(rows.alias("total_countries"), F.sum("total_orders").alias("country_orders")),
+    ]
+    found = {name: value or 0 for total in totals for name, value in total.first().asDict().items()}
+    found["product_revenue"] = Decimal(found["product_revenue"])
+    return lake.spark.createDataFrame([tuple(found[name] for name in NIGHT_SCHEMA.fieldNames())], NIGHT_SCHEMA)
+
+
 def _merge_dimensions(
     lake: Lake,
     fact: DataFrame,
@@ -408,18 +488,16 @@ def all_batches(lines: DataFrame, batch_size: int) -> DataFrame:
 
 
 def full_load(lake: Lake, lines: DataFrame, batch_size: int, loaded_at: datetime, file_log: bool = True) -> DataFrame:
-    """Load every batch with lines beyond those already loaded, and (optionally) write the per-delivery file log.
+    """Load every batch with lines that no completed run has judged, and (optionally) write the per-delivery file log.
 
-    A second run finds no new line and changes nothing; a longer delivery of a file adds its new lines.
+    A second run finds no new line and changes nothing; a later delivery of a file adds the lines it brings.
     """
-    done = lake.last_lines()
-    fresh_lake = not done.take(1)
-    number = (F.floor((F.col("line_no") - 1) / F.lit(batch_size)) + 1).cast("bigint")
-    landed = lines.groupBy("file_name", number.alias("batch_number")).agg(F.max("line_no").alias("landed_to"))
-    todo = landed.join(done, BATCH_KEYS, "left").where("last_line is null or landed_to > last_line")
-    todo = todo.select(*BATCH_KEYS, F.lit(batch_size).cast("bigint").alias("batch_size"))
-    results = load_batches(lake, lines, todo, loaded_at, file_log_lines=lines if (file_log and fresh_lake) else None)
-    if file_log and (not lake._exists(lake.file_log_path) or (not fresh_lake and todo.take(1))):
+    fresh_lake = not lake.completed_runs().take(1)
+    new = lines.select("file_name", "line_no")
+    if not fresh_lake:
+        new = new.join(judged_lines(lake), ["file_name", "line_no"], "left_anti")
+    results = load_batches(lake, lines, all_batches(new, batch_size), loaded_at, file_log_lines=lines if (file_log and fresh_lake) else None)
+    if file_log and (not lake._exists(lake.file_log_path) or (not fresh_lake and results.take(1))):
         write_file_log(lake, lines)
     return results
 
