@@ -1,6 +1,11 @@
 """Page text, URL filter and vector searches on small rows, against plain versions."""
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
+import pytest
 
 from tillroll.llm.html_text import extract_text, main_text
 from tillroll.llm.urls import filter_urls, fit_urls, score_urls
@@ -49,6 +54,35 @@ def test_url_models_know_unseen_spellings(spark):
     assert [r.score >= model.cut for r in score_urls(asked, model).collect()] == [False, True, True]
 
 
+def test_url_scores_equal_plain_counts_of_many_contexts(spark):
+    # Made-up texts of random letters, with more contexts than 100,000.
+    rng = random.Random(3)
+    texts = [("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=30)), i % 3 > 0) for i in range(5000)]
+    pairs, contexts = Counter(), Counter()
+    for text, accepted in texts:
+        padded = "^" * 5 + text
+        for i in range(5, len(padded)):
+            for order in range(6):
+                pairs[accepted, padded[i - order : i + 1]] += 1
+                contexts[accepted, padded[i - order : i]] += 1
+
+    def chance(accepted, padded, i):
+        found = 1 / 256
+        for order in range(6):
+            found = (pairs[accepted, padded[i - order : i + 1]] + 8 * found) / (contexts[accepted, padded[i - order : i]] + 8)
+        return found
+
+    asked = [text for text, _ in texts[:20]] + ["abc", "zzzzzzzzzz"]
+    expected = {}
+    for text in asked:
+        places = range(5, 5 + len(text))
+        ratios = [math.log(chance(True, "^" * 5 + text, i) / chance(False, "^" * 5 + text, i)) for i in places]
+        expected[text] = sum(ratios) / len(text)
+    model = fit_urls(spark.createDataFrame(texts, "text string, accepted boolean"))
+    found = score_urls(spark.createDataFrame([(text,) for text in asked], "text string"), model).collect()
+    assert {r.text: r.score for r in found} == pytest.approx(expected, abs=1e-6)
+
+
 def test_vector_searches(spark):
     rng = np.random.default_rng(3)
     rows = rng.normal(size=(600, 16)) * rng.uniform(0.1, 3, size=(600, 1))

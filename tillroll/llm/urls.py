@@ -9,19 +9,23 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import mixed, text_slices
+from tillroll.llm.common import saved, text_slices
 
 #: Longest context of the models, in bytes.
 ORDER = 5
-#: Slots into which the contexts of one order are hashed; bounds the model's size whatever the corpus holds.
-SLOTS = 1 << 16
+#: Bits of a byte in a gram, a byte with the context before it; one more than 8, as 0 stands before the start.
+BITS = 9
+#: Most grams that tasks get as a list instead of by a join.
+COMMON = 10_000
 #: How strongly a context leans on the next shorter one.
 LEAN = 8.0
 #: Steps per unit of score in which the cut is sought.
 STEPS = 50
+#: Log-likelihood ratios are whole multiples of this, so that sums do not depend on the order of rows.
+UNIT = 2.0**-32
 
 
 def host_of(url: Column) -> Column:
@@ -45,90 +49,126 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, bo
     return rule, allowed
 
 
-def _slots(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each order from 0 to ORDER, the slot of each byte's context and of the context with the byte."""
+def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each byte, itself and the ORDER bytes before it in one number, itself lowest; 0 stands before a text's start."""
     position = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    context = np.zeros(len(data), dtype=np.uint64)
-    found = []
-    for order in range(ORDER + 1):
-        if order:
-            before = np.zeros(len(data), dtype=np.uint64)
-            before[order:] = data[:-order] if order < len(data) else 0
-            context = mixed(context * np.uint64(257) + np.where(position >= order, before + np.uint64(1), np.uint64(0)))
-        joined = mixed(context * np.uint64(0x9E3779B97F4A7C15) + data.astype(np.uint64) + np.uint64(1))
-        base = 2 * order * SLOTS
-        found.append(((context % np.uint64(SLOTS)).astype(np.int64) + base, (joined % np.uint64(SLOTS)).astype(np.int64) + base + SLOTS))
-    return found
+    symbols = data.astype(np.int64) + 1
+    grams = symbols.copy()
+    for back in range(1, ORDER + 1):
+        before = np.zeros(len(data), dtype=np.int64)
+        before[back:] = symbols[:-back]
+        grams |= np.where(position >= back, before, 0) << (BITS * back)
+    return grams
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Counts of contexts and of their next bytes in accepted (row 0) and rejected (row 1) URLs, and the least score to accept."""
+    """How often accepted and rejected URLs hold each gram (gram, accepted, rejected), and the least score to accept."""
 
-    counts: np.ndarray
+    counts: DataFrame
     cut: float = 0.0
 
-    def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Per text the mean log-likelihood ratio of a byte; above 0 accepted URLs are more like it; 0 for an empty one."""
-        slots = _slots(data, offsets)
-        logs = []
-        for counts in self.counts:
-            chance = np.full(len(data), 1 / 256)
-            for context, joined in slots:
-                chance = (counts[joined] + LEAN * chance) / (np.maximum(counts[context], counts[joined]) + LEAN)
-            logs.append(np.log(chance))
-        sums = np.concatenate(([0.0], np.cumsum(logs[0] - logs[1])))
-        return (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(1, np.diff(offsets))
 
+def count_grams(examples: DataFrame) -> DataFrame:
+    """(gram, accepted, rejected): in how many places of the accepted and rejected rows (text, accepted) each gram is."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_slices(batches):
+            accepted = np.repeat(rows.column("accepted").to_numpy(zero_copy_only=False).astype(bool), np.diff(offsets))
+            grams, which = np.unique(_grams(data, offsets), return_inverse=True)
+            sums = (np.bincount(which[chosen], minlength=len(grams)) for chosen in (accepted, ~accepted))
+            yield pa.RecordBatch.from_arrays([pa.array(grams), *map(pa.array, sums)], names=["gram", "accepted", "rejected"])
+
+    counts = examples.select("text", "accepted").mapInArrow(count, "gram long, accepted long, rejected long").groupBy("gram")
+    return counts.agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
 
-def fit_urls(examples: DataFrame) -> UrlModel:
-    """Models of the rows (text, accepted): variable-order Markov chains over bytes, smoothed towards shorter contexts.
 
-    All examples are counted where they lie; the driver gets at most 2 * SLOTS * (ORDER + 1) sums.  The cut leaves the
-    fewest examples on the wrong side, each class weighing the same, and lies halfway between the scores beside it.  Rows with a null are ignored.
+def _ratios(counts: DataFrame) -> DataFrame:
+    """(gram, ratio) for the rows (gram, accepted, rejected): the log-likelihood ratio of the last byte after the others, in UNITs.
+
+    The chance of a byte after a context leans on its chance after the next shorter one.  At most 256 grams share a
+    context and at most 257 a shorter gram, so no key is a large group.
     """
-    examples = examples.where("text is not null and accepted is not null").select("text", "accepted")
+    kinds = ("accepted", "rejected")
+    levels = [counts.select("gram", *kinds)]
+    for length in range(ORDER, 0, -1):
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << BITS * length) - 1)).alias("gram")
+        levels.append(levels[-1].groupBy(shorter).agg(*(F.sum(kind).alias(kind) for kind in kinds)))
+    chances = None
+    for length, level in enumerate(reversed(levels)):
+        context = Window.partitionBy(F.shiftright("gram", BITS))
+        level = level.select("gram", *kinds, *(F.sum(kind).over(context).alias(f"{kind}_context") for kind in kinds))
+        if chances is None:
+            level = level.withColumns({f"{kind}_shorter": F.lit(1 / 256) for kind in kinds})
+        else:
+            level = level.withColumn("shorter", F.col("gram").bitwiseAND(F.lit((1 << BITS * length) - 1))).join(chances, "shorter")
+        chance = {kind: (F.col(kind) + LEAN * F.col(f"{kind}_shorter")) / (F.col(f"{kind}_context") + LEAN) for kind in kinds}
+        chances = level.select(F.col("gram").alias("shorter"), *(chance[kind].alias(f"{kind}_shorter") for kind in kinds))
+    ratio = F.log("accepted_shorter") - F.log("rejected_shorter")
+    return chances.select(F.col("shorter").alias("gram"), F.round(ratio / UNIT).cast("long").alias("ratio"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 2 * SLOTS * (ORDER + 1)), dtype=np.int64)
+
+def score_urls(urls: DataFrame, model: UrlModel) -> DataFrame:
+    """The rows with the column `score` for their column `text`.
+
+    It is the mean log-likelihood ratio of a byte: above 0 accepted URLs are more like the text; 0 for an empty one.
+    Grams that make up a large part of all texts, at most COMMON, are looked up where the texts lie; the others are joined.
+    """
+    asked = count_grams(urls.select("text", F.lit(True).alias("accepted"))).select("gram", F.col("accepted").alias("times"))
+    none = F.lit(0).cast("long")
+    both = model.counts.withColumn("times", none).unionByName(asked.withColumns({"accepted": none, "rejected": none}))
+    counts = saved(both.groupBy("gram").agg(*(F.sum(name).alias(name) for name in ("accepted", "rejected", "times"))))
+    ratios = saved(_ratios(counts))
+    places = counts.agg(F.sum("times")).first()[0] or 0
+    common = counts.where(F.col("times") * COMMON > places).select("gram").join(ratios, "gram").toPandas().sort_values("gram")
+    known, values = np.append(common["gram"].to_numpy(np.int64), -1), np.append(common["ratio"].to_numpy(np.int64), 0)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches):
-            rejected = np.repeat(~rows.column("accepted").to_numpy(zero_copy_only=False).astype(bool), np.diff(offsets))
-            for context, joined in _slots(data, offsets):
-                for kind, chosen in enumerate((~rejected, rejected)):
-                    for slots in (context[chosen], joined[chosen]):
-                        found = np.bincount(slots, minlength=0)
-                        sums[kind, : len(found)] += found
-        used = np.flatnonzero(sums.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(s[used]) for s in sums)], names=["slot", "accepted", "rejected"])
-
-    sums = examples.mapInArrow(count, "slot long, accepted long, rejected long").groupBy("slot")
-    table = sums.agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")).toPandas()
-    counts = np.zeros((2, 2 * SLOTS * (ORDER + 1)))
-    counts[:, table["slot"].to_numpy(dtype=np.int64)] = table[["accepted", "rejected"]].to_numpy(dtype=float).T
-    model = UrlModel(counts)
-
-    scored = score_urls(examples, model).select(F.round(F.col("score") * STEPS).cast("int").alias("step"), "accepted")
-    steps = scored.groupBy("step").agg(F.sum(F.col("accepted").cast("int")).alias("good"), F.count(F.lit(1)).alias("n")).collect()
+            grams = _grams(data, offsets)
+            at = np.searchsorted(known[:-1], grams)
+            found = known[at] == grams
+            sums = np.concatenate(([0], np.cumsum(np.where(found, values[at], 0))))
+            ends = np.concatenate(([0], np.cumsum(~found)))[offsets]
+            rare = pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), pa.array(grams[~found]))
+            columns = [*rows.columns, pa.array(sums[offsets[1:]] - sums[offsets[:-1]]), rare, pa.array(np.diff(offsets))]
+            yield pa.RecordBatch.from_arrays(columns, names=[*rows.schema.names, "_sum", "_rare", "_bytes"])
+
+    fields = ", ".join(f"`{name}` {kind}" for name, kind in urls.dtypes)
+    found = urls.mapInArrow(look_up, f"{fields}, _sum long, _rare array<long>, _bytes long")
+    found = saved(found.withColumn("_row", F.monotonically_increasing_id()))
+    rest = found.select("_row", F.explode("_rare").alias("gram")).join(ratios, "gram").groupBy("_row").agg(F.sum("ratio").alias("_rest"))
+    total = F.col("_sum") + F.coalesce("_rest", F.lit(0))
+    return found.join(rest, "_row", "left").select(*urls.columns, (total * UNIT / F.greatest("_bytes", F.lit(1))).alias("score"))
+
+
+def least_wrong_cut(scored: DataFrame) -> float:
+    """The cut that leaves the fewest rows (score, accepted) on the wrong side, each class weighing the same.
+
+    It lies halfway between the scores beside it.
+    """
+    steps = scored.select(F.round(F.col("score") * STEPS).cast("int").alias("step"), "accepted").groupBy("step")
+    steps = steps.agg(F.sum(F.col("accepted").cast("int")).alias("good"), F.count(F.lit(1)).alias("n")).collect()
     good, n = sum(r["good"] for r in steps), sum(r["n"] for r in steps)
     if not good or good == n:
-        return UrlModel(counts, -math.inf if good else 0.0)
+        return -math.inf if good else 0.0
     best, cut, wrong = 1.0, 0.0, 1.0
     steps.sort()
     for row, following in zip(steps, [*steps[1:], steps[-1]], strict=True):
         wrong += row["good"] / good - (row["n"] - row["good"]) / (n - good)
         if wrong < best:
             best, cut = wrong, (row["step"] + following["step"] + 1) / 2 / STEPS
-    return UrlModel(counts, cut)
+    return cut
 
 
-def score_urls(urls: DataFrame, model: UrlModel) -> DataFrame:
-    """The rows with the column `score` for their column `text`."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches):
-            yield rows.append_column("score", pa.array(model.scores(data, offsets)))
+def fit_urls(examples: DataFrame) -> UrlModel:
+    """Models of the rows (text, accepted): variable-order Markov chains over bytes, smoothed towards shorter contexts.
 
-    return urls.mapInArrow(score, ", ".join(f"`{name}` {kind}" for name, kind in urls.dtypes) + ", score double")
+    The counts stay in a table that grows with the examples.  Rows with a null are ignored.
+    """
+    examples = examples.where("text is not null and accepted is not null").select("text", "accepted")
+    model = UrlModel(saved(count_grams(examples)))
+    return UrlModel(model.counts, least_wrong_cut(score_urls(examples, model)))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, bool]], junk_words: Sequence[str]) -> DataFrame:
@@ -141,8 +181,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, bool]], junk_w
     split = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     text = split.withColumn("text", F.regexp_replace("host", r"\.[^.]*$", ""))
     junk = reduce(lambda a, b: a | b, (F.col("host").contains(word) for word in junk_words))
-    model = fit_urls(text.where("text != ''").select("text", (~junk).alias("accepted")))
+    text = text.withColumn("accepted", ~junk)
+    scored = saved(score_urls(text, UrlModel(count_grams(text.where("text != ''")))))
+    cut = least_wrong_cut(scored.where("text != ''"))
     rule, allowed = matching_rule(F.col("host"), F.col("path"), rules)
-    judged = F.coalesce(allowed, (F.col("text") == "") | (F.col("score") >= model.cut))
-    scored = score_urls(text, model)
+    judged = F.coalesce(allowed, (F.col("text") == "") | (F.col("score") >= cut))
     return scored.select("page_id", "host", "path", rule.alias("rule"), "score", F.when(judged, "allow").otherwise("block").alias("verdict"))
