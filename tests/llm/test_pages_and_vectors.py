@@ -46,6 +46,15 @@ def test_url_rules_and_models(spark):
     ]
 
 
+def test_junk_paths_and_queries_on_clean_hosts_are_blocked(spark):
+    # Made-up URLs of one host.
+    ends = ["garden/roses", "kitchen/soups", "Casino/Poker", "go?to=casino-poker"]
+    urls = [f"https://forum.example.info/{end}/{i}" for i in range(40) for end in ends]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in filter_urls(pages, [], ["casino"]).collect()}
+    assert found == {i: ("allow", "allow", "block", "block")[i % 4] for i in range(160)}
+
+
 def test_url_models_know_unseen_spellings(spark):
     # Made-up hosts.
     hosts = [("garden.example", True), ("www.kitchen.example", True), ("casino-win.example", False), ("www.free-bets.example", False)]

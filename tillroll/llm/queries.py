@@ -26,7 +26,7 @@ SITE_RULES = [
     ("example.com", "/de/", False),
     ("org", "/fr/", True),
 ]
-#: Words in the hosts of sites that sell, bet, advertise or track.
+#: Words in the URLs of pages that sell, bet, advertise or track.
 JUNK_WORDS = ["adult", "ads", "bets", "casino", "cheap", "click", "loan", "pills", "poker", "porn", "spam", "track", "viagra", "xxx"]
 
 
@@ -74,7 +74,7 @@ def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's URL is allowed: by the longest fitting site rule, else by its likeness to junk hosts."""
+    """Whether each page's URL is allowed: by the longest fitting site rule, else by its likeness to junk URLs."""
     return filter_urls(read_table(spark, folder, "pages").select("page_id", "url"), SITE_RULES, JUNK_WORDS)
 
 

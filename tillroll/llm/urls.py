@@ -28,11 +28,15 @@ STEPS = 50
 UNIT = 2.0**-32
 
 
+def _lowered(text: Column) -> Column:
+    """The text with A-Z lower-cased; empty for null."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.coalesce(F.translate(text, capitals, capitals.lower()), F.lit(""))
+
+
 def host_of(url: Column) -> Column:
     """The host after the first `://`, A-Z lower-cased; empty without one."""
-    host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.coalesce(F.translate(host, capitals, capitals.lower()), F.lit(""))
+    return _lowered(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1))
 
 
 def path_of(url: Column) -> Column:
@@ -174,16 +178,17 @@ def fit_urls(examples: DataFrame) -> UrlModel:
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, bool]], junk_words: Sequence[str]) -> DataFrame:
     """(page_id, host, path, rule, score, verdict) for each row (page_id, url).
 
-    The longest fitting rule decides; without one the language models do.  They learn from
-    all URLs: those whose host holds a junk word are the rejected examples, the others the accepted
-    ones, so that hosts spelled like known junk are caught too.  An empty host is allowed.
+    The longest fitting rule decides; without one the language models do.  They learn from and score
+    whole URLs, A-Z lower-cased: those that hold a junk word anywhere are the rejected examples, the others the
+    accepted ones, so that URLs spelled like known junk are caught too.  An empty host is allowed.
     """
-    split = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    text = split.withColumn("text", F.regexp_replace("host", r"\.[^.]*$", ""))
-    junk = reduce(lambda a, b: a | b, (F.col("host").contains(word) for word in junk_words))
+    host, path = host_of(F.col("url")), path_of(F.col("url"))
+    text = pages.select("page_id", "url", F.when(host == "", "").otherwise(_lowered(F.col("url"))).alias("text"))
+    junk = reduce(lambda a, b: a | b, (F.col("text").contains(word) for word in junk_words))
     text = text.withColumn("accepted", ~junk)
     scored = saved(score_urls(text, UrlModel(count_grams(text.where("text != ''")))))
     cut = least_wrong_cut(scored.where("text != ''"))
+    split = scored.select("page_id", host.alias("host"), path.alias("path"), "text", "score")
     rule, allowed = matching_rule(F.col("host"), F.col("path"), rules)
     judged = F.coalesce(allowed, (F.col("text") == "") | (F.col("score") >= cut))
-    return scored.select("page_id", "host", "path", rule.alias("rule"), "score", F.when(judged, "allow").otherwise("block").alias("verdict"))
+    return split.select("page_id", "host", "path", rule.alias("rule"), "score", F.when(judged, "allow").otherwise("block").alias("verdict"))
