@@ -6,13 +6,15 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.ordering import global_row_number
+
 #: What a repair costs: joining a turn to the one before, giving it another role, and putting an empty turn before it.
 MERGE, RELABEL, INSERT = 1.0, 2.0, 3.0
-#: Turn numbers that are repaired together; a longer conversation is many pieces of work.
+#: Most turns that are repaired together; a longer conversation is many pieces of work.
 CHUNK = 1024
 
 ROLES = ("system", "user", "assistant")
@@ -85,9 +87,20 @@ def _clean(text: str | None) -> str:
     return (text or "").replace("<|im_", "<| im_")
 
 
-def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from batch.astype(object).where(batch.notna(), None).itertuples(index=False, name=None)
+def _conversations(turns: pa.Table) -> Iterator[tuple[int | None, list[dict]]]:
+    """Each conversation's turns, in order."""
+    rows = sorted(turns.to_pylist(), key=itemgetter("position"))
+    yield from ((conv_id, list(part)) for conv_id, part in groupby(rows, key=itemgetter("conv_id")))
+
+
+def numbered_turns(turns: DataFrame) -> DataFrame:
+    """The turns with their `position` in the order of conversation, turn, role and text, and the `chunk` of CHUNK positions."""
+    columns = [F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text"]
+    # Nulls come first; the last key tells equal turns apart, so that they too are spread over many ranges.
+    unique = turns.select(*columns, F.monotonically_increasing_id().alias("row"))
+    keys = [F.col(name) for name in ("conv_id", "turn", "role", "text", "row")]
+    numbered = global_row_number(unique, keys).drop("row")
+    return numbered.withColumn("chunk", F.floor((F.col("position") - 1) / CHUNK).cast("long"))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -98,73 +111,69 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     merges, new roles and empty turns that makes each conversation legal.  `rendered` is what the row adds to
     the formatted conversation: joined in the order of turn, role and text they give all of it.
 
-    Long conversations are cut into chunks of turn numbers.  Each chunk first gives its least cost from
+    All turns are numbered in order, and each CHUNK of numbers is a piece of work, however many turns share a
+    conversation, a turn number or a null.  Each conversation's part of a chunk first gives its least cost from
     every state to every other; these small tables are joined up per conversation, and each chunk then
     repairs its turns between the states found.  An unknown or null role takes whichever
     fits; a null turn comes first; a null conv_id is a conversation of its own; null text is empty.
     """
-    chunk = F.coalesce(F.floor(F.col("turn") / CHUNK), F.lit(-1)).cast("long")
-    turns = turns.select(
-        F.col("conv_id").cast("long").alias("conv_id"), chunk.alias("chunk"), F.col("turn").cast("long").alias("turn"), "role", "text"
-    )
-    pairs = [f"{a}-{b}" for a in STATES for b in STATES]
+    turns = numbered_turns(turns)
+    pairs = [(a, b) for a in STATES for b in STATES]
+    table_schema = pa.schema({"conv_id": pa.int64(), "chunk": pa.int64(), "costs": pa.list_(pa.float64())})
+    state_schema = pa.schema({"conv_id": pa.int64(), "chunk": pa.int64(), "before": pa.string(), "after": pa.string(), "last": pa.bool_()})
+    found_schema = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "action": pa.string(), "rendered": pa.string()})
 
-    def cost_tables(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cost_tables(turns: pa.Table) -> pa.Table:
         found = []
-        for (conv_id, number), rows in groupby(_rows(batches), key=itemgetter(0, 1)):
-            roles = [known_role(row[3]) for row in rows]
+        for conv_id, rows in _conversations(turns):
+            roles = [known_role(row["role"]) for row in rows]
             costs = dict.fromkeys(pairs, float("inf"))
             for before in STATES:
-                costs |= {f"{before}-{after}": cost for after, (cost, _) in best_path(roles, before).items()}
-            found.append((conv_id, number, list(costs.values())))
-        yield pd.DataFrame(found, columns=["conv_id", "chunk", "costs"]).astype({"conv_id": "Int64", "chunk": "int64"})
+                costs |= {(before, after): cost for after, (cost, _) in best_path(roles, before).items()}
+            found.append({"conv_id": conv_id, "chunk": rows[0]["chunk"], "costs": list(costs.values())})
+        return pa.Table.from_pylist(found, table_schema)
 
-    def join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for conv_id, tables in zip(batch["conv_id"], batch["tables"], strict=True):
-                tables = sorted(((t["chunk"], t["costs"]) for t in tables), key=itemgetter(0))
+            for conversation in batch.to_pylist():
+                tables = sorted(((t["chunk"], t["costs"]) for t in conversation["tables"]), key=itemgetter(0))
                 reached = [{"start": (0.0, "")}]
                 for _, costs in tables:
                     after: dict[str, tuple[float, str]] = {}
-                    for pair, cost in zip(pairs, costs, strict=True):
-                        a, b = pair.split("-")
+                    for (a, b), cost in zip(pairs, costs, strict=True):
                         if a in reached[-1] and cost < float("inf"):
                             after[b] = min(after.get(b, (float("inf"), "")), (reached[-1][a][0] + cost, a))
                     reached.append(after)
                 at = min(reached[-1], key=lambda s: (reached[-1][s][0] + INSERT * len(_ENDINGS[s]), s))
                 last = True
                 for (number, _), states in zip(reversed(tables), reversed(reached), strict=False):
-                    found.append((conv_id, number, states[at][1], at, last))
-                    at, last = states[at][1], False
-            yield pd.DataFrame(found, columns=["conv_id", "chunk", "before", "after", "last"]).astype({"conv_id": "Int64"})
-
-    def repair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, rows in groupby(_rows(batches), key=itemgetter(0, 1)):
-            rows = list(rows)
-            before, after, last = rows[0][5:]
-            path = best_path([known_role(row[3]) for row in rows], before)[after][1]
-            found = []
+                    before = states[at][1]
+                    found.append({"conv_id": conversation["conv_id"], "chunk": number, "before": before, "after": at, "last": last})
+                    at, last = before, False
+            yield pa.RecordBatch.from_pylist(found, state_schema)
+
+    def repair(turns: pa.Table, states: pa.Table) -> pa.Table:
+        ways = {state["conv_id"]: state for state in states.to_pylist()}
+        found = []
+        for conv_id, rows in _conversations(turns):
+            way = ways[conv_id]
+            path = best_path([known_role(row["role"]) for row in rows], way["before"])[way["after"]][1]
             for row, (a, b) in zip(rows, path, strict=True):
-                _, action, empty = _WAYS[known_role(row[3])][a, b]
+                _, action, empty = _WAYS[known_role(row["role"])][a, b]
                 if action == "merge":
-                    rendered = "\n\n" + _clean(row[4])
+                    rendered = "\n\n" + _clean(row["text"])
                 else:
                     rendered = (_CLOSE if a != "start" else "") + "".join(f"{_OPEN}{role}\n{_CLOSE}" for role in empty)
-                    rendered += f"{_OPEN}{b}\n{_clean(row[4])}"
-                found.append((row[0], row[2], b, action, rendered))
-            if last:
-                ending = _CLOSE + "".join(f"{_OPEN}{role}\n{_CLOSE}" for role in _ENDINGS[after])
-                found[-1] = (*found[-1][:4], found[-1][4] + ending)
-            yield pd.DataFrame(found, columns=["conv_id", "turn", "role", "action", "rendered"]).astype({"conv_id": "Int64", "turn": "Int64"})
-
-    order = ["conv_id", "chunk", "turn", "role", "text"]
-    sorted_turns = turns.repartition("conv_id", "chunk").sortWithinPartitions(*order)
-    tables = sorted_turns.mapInPandas(cost_tables, "conv_id long, chunk long, costs array<double>")
+                    rendered += f"{_OPEN}{b}\n{_clean(row['text'])}"
+                found.append({"conv_id": conv_id, "turn": row["turn"], "role": b, "action": action, "rendered": rendered})
+            if way["last"]:
+                found[-1]["rendered"] += _CLOSE + "".join(f"{_OPEN}{role}\n{_CLOSE}" for role in _ENDINGS[way["after"]])
+        return pa.Table.from_pylist(found, found_schema)
+
+    roles = turns.select("conv_id", "chunk", "position", "role").groupBy("chunk")
+    tables = roles.applyInArrow(cost_tables, "conv_id long, chunk long, costs array<double>")
     tables = tables.groupBy("conv_id").agg(F.collect_list(F.struct("chunk", "costs")).alias("tables"))
-    states = tables.mapInPandas(join_up, "conv_id long, chunk long, before string, after string, last boolean")
-    states = states.withColumnsRenamed({"conv_id": "of", "chunk": "number"})
-    joined = turns.join(states, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("chunk") == F.col("number")))
-    joined = joined.select("conv_id", "chunk", "turn", "role", "text", "before", "after", "last")
-    ready = joined.repartition("conv_id", "chunk").sortWithinPartitions(*order)
-    return ready.mapInPandas(repair, "conv_id long, turn long, role string, action string, rendered string")
+    states = tables.mapInArrow(join_up, "conv_id long, chunk long, before string, after string, last boolean")
+    pieces = turns.groupBy("chunk").cogroup(states.groupBy("chunk"))
+    return pieces.applyInArrow(repair, "conv_id long, turn long, role string, action string, rendered string")
