@@ -28,6 +28,17 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_main_text_keeps_short_paragraphs_around_furniture():
+    # Made-up pages without an article element.
+    long = " ".join(["Running text that goes on for a while, so that it stands out."] * 3)
+    advert, links = "<div class='ad'><p>Buy</p></div>", "<ul><li><a>One</a><li><a>Two</a><li><a>Three</a><li><a>Four</a></ul>"
+    assert main_text(f"{links}<p>Intro.</p>{advert}<p>{long}</p>{advert}<p>The end.</p>{links}") == f"Intro.\n{long}\nThe end."
+    linked = "<p>See <a>a page with quite a long name</a>.</p>"
+    assert main_text(f"<p>{long}</p>{advert}{linked}{advert}") == f"{long}\nSee a page with quite a long name."
+    between = f"<p>{long}</p>{links}<p>Short.</p>{links}<p>{long}</p>"
+    assert main_text(between) == "\n".join([long, "One", "Two", "Three", "Four", "Short.", "One", "Two", "Three", "Four", long])
+
+
 def test_url_rules_and_models(spark):
     # Made-up URLs.
     urls = [f"https://{h}.example.org/en/{i}" for i in range(40) for h in ("garden", "kitchen", "www.casino-win", "free-bets")]

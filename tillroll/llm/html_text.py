@@ -50,10 +50,7 @@ def _is_furniture(name: str, rest: str, in_article: bool) -> bool:
 
 
 def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """(text, characters outside links, inside an article) for each line of the page.
-
-    Page furniture leaves WINDOW empty lines, so that text before and after it never shares a block.
-    """
+    """(text, characters outside links, inside an article) for each line of the page outside its furniture."""
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     state = {"linked": 0, "link": 0, "article": 0}
@@ -90,7 +87,6 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             parts.append(" ")
         if name not in _EMPTY and not closing and _is_furniture(name, token["rest"], state["article"] > 0):
             end_line()
-            lines += [("", 0, state["article"] > 0)] * WINDOW
             skipped, depth = name, 1
         elif name in _LINES:
             end_line()
@@ -105,26 +101,26 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
 def main_text(html: str) -> str:
     """The page's running text, one line per block element.
 
-    Each line starts a block of WINDOW lines; a block's text length surges where running text
-    begins and dives to nothing where it ends.  Text between the two is kept whole, short
-    lines too, if a block in it reaches SURGE (or the page's best block, if none does).
-    On pages that mark their article, all text stretches in it count, and nothing else does.
+    On pages that mark their article, that is the text in it.  On others, each line starts a block of WINDOW
+    lines; a block's text length surges where text outside links begins and dives to nothing where it ends.
+    Stretches in which a block reaches SURGE (or the page's best block, if none does) are running text, and all
+    lines from the first one's surge to the last one's dive are kept, short ones and links too.
     """
     lines = page_lines(html)
-    marked = any(inside for text, _, inside in lines if text)
-    lengths = [len(text) * inside if marked else length for text, length, inside in lines]
-    lengths = np.array(lengths + [0] * WINDOW, dtype=np.int64)
+    if any(inside for _, _, inside in lines):
+        return "\n".join(text for text, _, inside in lines if inside)
+    lengths = np.array([length for _, length, _ in lines] + [0] * WINDOW, dtype=np.int64)
     blocks = sum(lengths[i : len(lengths) - WINDOW + i + 1] for i in range(WINDOW))
     filled = np.concatenate(([False], blocks > 0, [False]))
     surges, dives = np.flatnonzero(filled[1:] & ~filled[:-1]), np.flatnonzero(~filled[1:] & filled[:-1])
-    least = 1 if marked else min(SURGE, int(blocks.max(initial=0)))
-    kept = []
-    for surge, dive in zip(surges, dives, strict=True):
-        if blocks[surge:dive].max() >= least:
-            # The first blocks begin up to WINDOW lines early, on lines without text of their own.
-            surge += int(np.flatnonzero(lengths[surge:dive])[0])
-            kept += [text for text, _, inside in lines[surge:dive] if text and (inside or not marked)]
-    return "\n".join(kept)
+    least = min(SURGE, int(blocks.max()))
+    running = [(surge, dive) for surge, dive in zip(surges, dives, strict=True) if blocks[surge:dive].max() >= least]
+    if not running:
+        return ""
+    first, last = running[0][0], running[-1][1]
+    # The first blocks begin up to WINDOW lines early, on lines without text of their own.
+    first += int(np.flatnonzero(lengths[first:last])[0])
+    return "\n".join(text for text, _, _ in lines[first:last])
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
