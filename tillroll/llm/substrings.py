@@ -1,4 +1,4 @@
-"""Removal of passages that earlier documents already hold, by relative Lempel-Ziv parsing."""
+"""Removal of passages that earlier documents already hold, by an index of their phrases."""
 
 from __future__ import annotations
 
@@ -47,15 +47,14 @@ def _longs(values: np.ndarray) -> pa.Array:
 def remove_repeats(documents: DataFrame, min_words: int = 13) -> DataFrame:
     """(doc_id, n_words, n_removed, factors, text): each text without what documents with a smaller doc_id hold.
 
-    A text is parsed into factors copied from earlier documents, and the words they cover are
+    Every phrase of `min_words` words that an earlier document holds is found, and the words these phrases cover are
     removed.  What is left keeps its own white space; the pieces around a removed passage are joined by
     one line break.
 
     The reference is the whole corpus.  Its blocks are indexed by marks, about one for every five words;
     only phrases of `min_words` words around a mark that two documents share are looked up word for word.
-    A factor starts at the first word whose phrase an earlier document holds and grows
-    greedily while the same source goes on; at its boundary the next phrase is looked up in all
-    sources again, so a repeat that runs across two sources loses no word.  factors lists
+    Neighbouring phrases with the same first holder make one factor, which may join several places of that
+    source; each phrase is looked up in all sources, so a repeat that runs across two loses no word.  factors lists
     start, length (in words; neighbours may overlap) and the source's doc_id in text order.  An exact copy
     is one factor.  Phrases are compared by 64-bit keys.  A text that is null or has
     fewer words has no factors and stays as it is (null becomes empty).  doc_id must be unique.
@@ -149,7 +148,7 @@ def _holders(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _greedy(found: pa.StructArray, min_words: int) -> list[tuple[int, int, int]]:
-    """Factors from the phrases (position, source) that earlier documents hold."""
+    """Runs of neighbouring phrases with one source, from the phrases (position, source) that earlier documents hold."""
     position = found.field("position").to_numpy(zero_copy_only=False)
     source = found.field("source").to_numpy(zero_copy_only=False)
     order = np.argsort(position, kind="stable")
