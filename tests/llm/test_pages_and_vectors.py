@@ -127,3 +127,13 @@ def test_vector_searches(spark):
     assert np.mean([r.score >= least[r.query_id] - 1e-9 for r in near]) >= 0.9
     assert permutation_search(frame.limit(0), "true").count() == 0
     assert exact_top_k(frame.limit(0), "true").count() == 0
+
+
+def test_permutation_search_finds_most_neighbours_among_2000_vectors(spark):
+    rows = np.random.default_rng(3).normal(size=(2000, 64))
+    frame = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    products = rows @ rows.T
+    np.fill_diagonal(products, -np.inf)
+    least = np.sort(products, axis=1)[:, -20]
+    near = permutation_search(frame, "vec_id % 20 = 0", k=20).collect()
+    assert np.mean([r.score >= least[r.query_id] - 1e-9 for r in near]) >= 0.9

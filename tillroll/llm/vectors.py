@@ -18,7 +18,7 @@ MOST_BLOCKS = 4096
 #: Dimensions added between two pruning steps of the exact search.
 STRIDE = 16
 #: Pivots of the permutation index, nearest pivots that a vector is posted under, and the share of a block reranked.
-PIVOTS, POSTED, RERANKED = 256, 64, 0.12
+PIVOTS, POSTED, RERANKED = 256, 64, 0.2
 
 _RESULT = "query_id long, vec_id long, score double"
 
