@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.archives import capture_histories, write_archives
 from tillroll.llm.chat import format_conversations
 from tillroll.llm.common import read_table
 from tillroll.llm.html_text import extract_text
+from tillroll.llm.negatives import mine_hard_negatives
 from tillroll.llm.packing import pack_documents
+from tillroll.llm.periods import collapse_runs
 from tillroll.llm.pieces import encode_documents
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.substrings import remove_repeats
 from tillroll.llm.toxicity import THRESHOLD, fit_grammar, score_toxicity
 from tillroll.llm.urls import filter_urls
 from tillroll.llm.vectors import exact_top_k, permutation_search
+from tillroll.storage import new_folder
 
 #: White space between words: blank, tab, line breaks, vertical tab and form feed.
 _GAPS = r"[\x20\x09-\x0D]+"
@@ -91,3 +95,34 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded into SentencePiece ids and decoded again."""
     return encode_documents(read_table(spark, folder, "documents"))
+
+
+def periodic_run_digests(documents: DataFrame) -> DataFrame:
+    """Per document, its runs of words that repeat at least four times: how many, the longest, and digests of all runs and the words kept."""
+    found = collapse_runs(documents, min_exponent=4, min_words=6)
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    start, length, period = -F.col("longest.start"), F.col("longest.length"), -F.col("longest.period")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(length * 1000 / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.trim(F.regexp_replace("text", _GAPS, " ")), 256).alias("collapsed_sha256"),
+    )
+
+
+def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives, equal payloads only once, and read back from their merged index."""
+    archives = new_folder(spark, "archives")
+    write_archives(read_table(spark, folder, "pages").select("page_id", "url", "html"), archives)
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "archive", "offset"]
+    return capture_histories(spark, archives).select(columns)
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """For every hundredth vector and each of its 5 best positives, the 5 hardest negatives that score at least 80% as much."""
+    return mine_hard_negatives(vectors, "vec_id % 100 = 0", positives=5, negatives=5, least_percent=80, scale=256)
