@@ -109,7 +109,7 @@ PAIR_KEY_TYPES = {
 }
 
 
-def pair_rows(tx: DataFrame, keep: list[str]) -> DataFrame:
+def pair_rows(tx: DataFrame) -> DataFrame:
     """Every pair a fact row contributes, in one table: ``pair`` (table name), ``a``, ``b`` as text.
 
     One row of the fact yields up to six pairs; folding them into one table
@@ -124,8 +124,8 @@ def pair_rows(tx: DataFrame, keep: list[str]) -> DataFrame:
                 F.struct(F.lit(name).alias("pair"), F.col(c0).cast("string").alias("a"), F.col(c1).cast("string").alias("b")),
             )
         )
-    exploded = tx.select(*keep, F.explode(F.array(*structs)).alias("p"))
-    return exploded.filter(F.col("p").isNotNull()).select(*keep, "p.pair", "p.a", "p.b")
+    exploded = tx.select(F.explode(F.array(*structs)).alias("p"))
+    return exploded.filter(F.col("p").isNotNull()).select("p.pair", "p.a", "p.b")
 
 
 def split_pairs(pairs: DataFrame) -> dict[str, DataFrame]:
@@ -138,14 +138,6 @@ def split_pairs(pairs: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
-def new_pairs(batch: DataFrame, seen: DataFrame | None) -> dict[str, DataFrame]:
-    """Distinct pairs of the batch that no earlier batch has contributed (``seen`` in text form)."""
-    rows = pair_rows(batch, []).distinct()
-    if seen is not None:
-        rows = rows.join(seen.select("pair", "a", "b"), ["pair", "a", "b"], "left_anti")
-    return split_pairs(rows)
-
-
 def _count_by(pairs: DataFrame, key: str, out: str) -> DataFrame:
     return pairs.groupBy(key).agg(F.count(F.lit(1)).alias(out))
 
@@ -210,21 +202,16 @@ def _combine(rule: str, old: Column, new: Column) -> Column:
         return F.least(old, new)
     if rule == "greatest":
         return F.greatest(old, new)
-    if rule == "prefer_source":
-        return F.coalesce(new, old)
     raise ValueError(f"unknown merge rule {rule!r}")
 
 
-def upsert(target: DataFrame | None, source: DataFrame, key: str, rules: dict[str, str], now: datetime) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, key: str, rules: dict[str, str], now: datetime) -> DataFrame:
     """Merge ``source`` into ``target`` by ``key``: matched rows combine by rule, new keys are inserted.
 
     ``created_at`` is kept for existing keys; ``updated_at`` is refreshed for
-    every key the source touches.  A ``None`` target is an empty table.
+    every key the source touches.
     """
     stamp = ntz_literal(now)
-    if target is None:
-        cols = [F.col(c) for c in rules]
-        return source.select(key, *cols, stamp.alias("created_at"), stamp.alias("updated_at"))
     t = target.alias("t")
     s = source.alias("s")
     joined = t.join(s, F.col(f"t.{key}") == F.col(f"s.{key}"), "full_outer")

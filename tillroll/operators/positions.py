@@ -44,3 +44,20 @@ def new_lines_of_delivery(lines: DataFrame, file_name: str, landed_at: datetime)
         .select("file_name", "line_no", "landed_at", "invoice_no", "stock_code")
         .distinct()
     )
+
+
+def line_bitmaps(lines: DataFrame) -> DataFrame:
+    """(file_name, block, lines): the line numbers of each file as one bitmap per block of 32,768 lines."""
+    return lines.groupBy("file_name", F.bitmap_bucket_number("line_no").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("line_no")).alias("lines")
+    )
+
+
+def without_lines(lines: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The lines whose file and number no bitmap holds; a block may have several bitmaps."""
+    known = bitmaps.select(F.col("file_name").alias("_file"), F.col("block").alias("_block"), F.col("lines").alias("_lines"))
+    bit = F.bitmap_bit_position("line_no")
+    byte = F.conv(F.hex(F.substring("_lines", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.getbit(byte, (bit % 8).cast("int")) == 1
+    same_block = (F.col("file_name") == F.col("_file")) & (F.bitmap_bucket_number("line_no") == F.col("_block"))
+    return lines.join(known, same_block & held, "left_anti")

@@ -6,15 +6,16 @@ one pass (one Spark job per table, not one per batch):
 
 1. log a START event per batch;
 2. parse and validate the batch lines (first delivery of each line only);
-3. skip lines that a completed run has already judged;
-4. write the rest to new partitions of staging, load errors and the fact;
-5. record the distinct pairs the batches add and merge their rollups into a
-   new dimension snapshot;
+3. skip lines that a completed load has already judged, by their bitmaps;
+4. write the rest to the load's own folders of staging, load errors and the
+   fact, the fact by month;
+5. record the distinct pairs the batches add and merge their rollups into the
+   dimensions, bucket by bucket;
 6. log an END event per batch with its counts;
-7. publish the runs to the catalog, if the lake is set up there.
+7. publish the load to the catalog, if the lake is set up there.
 
-Only runs with a COMPLETED END event are visible to readers, so a pass that
-fails anywhere leaves nothing partial behind, and a retry writes partitions of
+Only loads with COMPLETED END events are visible to readers, so a pass that
+fails anywhere leaves nothing partial behind, and a retry writes folders of
 its own.  A file's batch size is recorded on its first load and a different
 size is refused, because batch numbers would then name different lines.
 """
@@ -35,14 +36,14 @@ from tillroll.functions.formatting import r2, ratio
 from tillroll.operators import merge
 from tillroll.operators.audit import file_processing_log
 from tillroll.operators.ordering import global_row_number
+from tillroll.operators.positions import line_bitmaps, without_lines
 from tillroll.operators.runlog import completed_batches, logged_batch_sizes
 from tillroll.operators.validation import accepted, classify, to_rejects, to_staging, to_transactions
-from tillroll.plans.lake import BATCH_KEYS, RUN_KEYS, Lake
+from tillroll.plans.lake import BATCH_KEYS, BUCKETS_SCHEMA, LOAD_ID, Lake
 from tillroll.plans.publishing import is_set_up, publish
 from tillroll.plans.views import daily_from_rollup
-from tillroll.schemas import BATCH_RESULT_SCHEMA, RUN_EVENT_SCHEMA, TRANSACTION_COLUMNS
+from tillroll.schemas import BATCH_RESULT_SCHEMA, REJECT_COLUMNS, RUN_EVENT_SCHEMA, STAGING_COLUMNS, TRANSACTION_COLUMNS
 from tillroll.sources.landed import first_deliveries
-from tillroll.storage import saved
 
 PIPELINE_NAME = "incremental_retail_load"
 PIPELINE_VERSION = "1.1"
@@ -75,22 +76,21 @@ class _Schemas:
 
         empty = spark.createDataFrame([], LANDED_TEXT).withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
         classified = classify(empty)
-        run = [T.StructField("batch_number", T.LongType()), T.StructField("execution_id", T.LongType())]
+        run = [T.StructField("batch_number", T.LongType()), T.StructField("execution_id", T.LongType()), LOAD_ID]
         landed = [T.StructField("landed_at", T.TimestampNTZType())]
         self.staging = T.StructType(to_staging(classified, 1).schema.fields + landed + run)
         self.errors = T.StructType(to_rejects(classified).schema.fields + run)
-        self.fact = T.StructType(to_transactions(classified).schema.fields + run)
+        self.fact = T.StructType(to_transactions(classified).schema.fields + [*run, T.StructField("month", T.StringType())])
+        self.judged = T.StructType([*line_bitmaps(empty).schema.fields, LOAD_ID])
         tx = merge.with_sale_date(to_transactions(classified))
-        pairs = merge.new_pairs(tx, None)
-        self.pairs = T.StructType(
-            [T.StructField(c, T.StringType()) for c in ("pair", "a", "b", "file_name")] + run
-        )
-        state = merge.batch_state(tx, pairs)
+        bucket = T.StructField("bucket", T.IntegerType())
+        self.pairs = T.StructType([*(T.StructField(c, T.StringType()) for c in ("pair", "a", "b")), LOAD_ID, bucket])
+        state = merge.batch_state(tx, merge.split_pairs(merge.pair_rows(tx)))
         stamp = [T.StructField("created_at", T.TimestampNTZType()), T.StructField("updated_at", T.TimestampNTZType())]
         self.dims = {}
         for name, (key, rules) in merge.DIMENSIONS.items():
             fields = {f.name: f for f in state[name].schema.fields}
-            self.dims[name] = T.StructType([fields[key]] + [fields[c] for c in rules] + stamp)
+            self.dims[name] = T.StructType([fields[key], *(fields[c] for c in rules), *stamp, LOAD_ID, bucket])
 
 
 @functools.lru_cache(maxsize=4)
@@ -101,41 +101,50 @@ def schemas(spark: SparkSession) -> _Schemas:
 # -- lake readers -------------------------------------------------------------
 
 
+def staged_rows(lake: Lake) -> DataFrame:
+    """The staging table with the delivery and the run that brought each line."""
+    return lake.loaded(lake.staging_path, schemas(lake.spark).staging)
+
+
 def lake_staging(lake: Lake) -> DataFrame:
-    return lake.loaded(lake.staging_path, schemas(lake.spark).staging).drop("landed_at", "batch_number", "execution_id")
+    return staged_rows(lake).select(*STAGING_COLUMNS)
 
 
 def lake_transactions(lake: Lake) -> DataFrame:
     return lake.loaded(lake.fact_path, schemas(lake.spark).fact).select(*TRANSACTION_COLUMNS)
 
 
+def transactions_between(lake: Lake, first_day: date, last_day: date) -> DataFrame:
+    """The transactions of some days, from the files of their months alone."""
+    fact = lake.loaded(lake.fact_path, schemas(lake.spark).fact)
+    fact = fact.filter(F.col("month").between(f"{first_day:%Y-%m}", f"{last_day:%Y-%m}"))
+    return fact.filter(F.to_date("invoice_date").between(F.lit(first_day), F.lit(last_day))).select(*TRANSACTION_COLUMNS)
+
+
+def judged_errors(lake: Lake) -> DataFrame:
+    """The latest judgement of every line that was ever rejected, with the batch and run that it belongs to."""
+    errors = lake.loaded(lake.errors_path, schemas(lake.spark).errors)
+    latest = F.max_by(F.struct(*(c for c in errors.columns if c not in ("file_name", "line_no"))), "load_id").alias("latest")
+    return errors.groupBy("file_name", "line_no").agg(latest).select("file_name", "line_no", "latest.*")
+
+
 def lake_load_errors(lake: Lake) -> DataFrame:
-    return lake.loaded(lake.errors_path, schemas(lake.spark).errors).drop("batch_number", "execution_id")
+    return judged_errors(lake).select(*REJECT_COLUMNS)
 
 
-def judged_lines(lake: Lake, done: DataFrame | None = None) -> DataFrame:
-    """Every line that completed runs (``done``, if given) have staged or rejected.
+def judged_lines(lake: Lake) -> DataFrame:
+    """Every line that completed runs have staged or rejected.
 
     Columns: file_name, batch_number, execution_id, line_no, landed_at and whether the line was accepted.
     """
-    staged = lake.loaded(lake.staging_path, schemas(lake.spark).staging, done)
-    refused = lake.loaded(lake.errors_path, schemas(lake.spark).errors, done)
-    return staged.select(*RUN_KEYS, F.col("row_number_in_file").alias("line_no"), "landed_at", F.lit(True).alias("accepted")).union(
-        refused.select(*RUN_KEYS, "line_no", "landed_at", F.lit(False))
-    )
-
-
-def _dim_state(lake: Lake, name: str, version: int | None) -> DataFrame | None:
-    if version is None:
-        return None
-    return lake.read(lake.dims_path(version, name), schemas(lake.spark).dims[name])
+    run = ["file_name", "batch_number", "execution_id"]
+    staged = batch_sourced(staged_rows(lake)).select(*run, F.col("row_number_in_file").alias("line_no"), "landed_at", F.lit(True).alias("accepted"))
+    refused = judged_errors(lake).filter(~F.col("resolved"))
+    return staged.union(refused.select(*run, "line_no", "landed_at", F.lit(False)))
 
 
 def lake_dimension_state(lake: Lake, name: str) -> DataFrame:
-    state = _dim_state(lake, name, lake.latest_dims_version())
-    if state is None:
-        return lake.spark.createDataFrame([], schemas(lake.spark).dims[name])
-    return state
+    return lake.dimension_state(name, schemas(lake.spark).dims[name])
 
 
 def lake_products(lake: Lake) -> DataFrame:
@@ -211,21 +220,31 @@ def _append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def _write_runs(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> None:
-    """Write each run's rows to partitions of its own, which stay out of sight until the run completes.
+def write_load(df: DataFrame, path: str, load_id: int, by: str | None = None, cluster_by: tuple[str, ...] = ()) -> None:
+    """Write a load's rows to a folder of their own, which stays out of sight until the load completes.
 
-    Rows are rebalanced on the batch keys: a batch normally lands in one task
-    and one file, while adaptive execution splits an oversized batch across
-    tasks and packs small ones together.  Files are sorted by ``cluster_by``
-    so row-group statistics prune date and country filters.
+    Adaptive execution sizes the files by bytes.  With ``by`` each value of that column has a folder and files of its
+    own; rows are sorted by ``cluster_by``, so row-group statistics prune filters on them.
     """
-    out = df.hint("rebalance", *RUN_KEYS).sortWithinPartitions(*RUN_KEYS, *(cluster_by or []))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*RUN_KEYS)
-        .parquet(path)
-    )
+    out = df.hint("rebalance", *([by] if by else []))
+    out = out.sortWithinPartitions(*([by] if by else []), *cluster_by) if cluster_by else out
+    writer = out.write.mode("overwrite")
+    (writer.partitionBy(by) if by else writer).parquet(f"{path}/load_id={load_id}")
+
+
+def store_lines(lake: Lake, lines: DataFrame, load_id: int, loaded_at: datetime) -> None:
+    """Write newly judged lines to staging, load errors and the fact, and fold them into the dimensions.
+
+    ``lines`` are classified and carry their batch_number and execution_id.
+    """
+    run = ("batch_number", "execution_id")
+    good = accepted(lines)
+    by_date = ("invoice_date", "country")
+    write_load(to_staging(good, 1, loaded_at, ("landed_at", *run), "batch_number"), lake.staging_path, load_id, cluster_by=by_date)
+    write_load(to_rejects(lines, run), lake.errors_path, load_id)
+    fact = to_transactions(good, run)
+    write_load(fact.withColumn("month", F.date_format("invoice_date", "yyyy-MM")), lake.fact_path, load_id, "month", by_date)
+    merge_dimensions(lake, fact, load_id, loaded_at)
 
 
 def _check_batch_sizes(lake: Lake, sel: DataFrame) -> None:
@@ -273,8 +292,7 @@ def load_batches(
         sel.unpersist()
         return spark.createDataFrame([], BATCH_RESULT_SCHEMA)
     _check_batch_sizes(lake, sel)
-    base, previous = lake.log_state()
-    done = lake.completed_runs().persist(StorageLevel.MEMORY_AND_DISK)
+    base = lake.next_execution_id()
     numbered = global_row_number(sel, [F.col("file_name"), F.col("batch_number")], "execution_id")
     sel_ids = numbered.withColumn("execution_id", F.col("execution_id") + (base - 1))
     sel_ids = sel_ids.persist(StorageLevel.MEMORY_AND_DISK)
@@ -291,24 +309,12 @@ def load_batches(
         tagged = tagged.join(sel_ids.select(*BATCH_KEYS, "execution_id"), BATCH_KEYS)
         classified = classify(tagged).persist(StorageLevel.MEMORY_AND_DISK)
 
-        sch = schemas(spark)
-        # Lines that completed runs have judged stay as they are: a replay adds nothing, a later delivery the lines
+        # Lines that completed loads have judged stay as they are: a replay adds nothing, a later delivery the lines
         # that were missing, wherever they stand in the file.
-        known = judged_lines(lake, done).join(sel_ids.select(*BATCH_KEYS), BATCH_KEYS, "left_semi").select("file_name", "line_no")
-        # Saved apart, because Spark computes a cached frame again when a table that it reads is written to.
-        known = saved(known, "judged-lines")
-        fresh = classified.join(known, ["file_name", "line_no"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-        fresh_ok = accepted(fresh)
-
-        stage_rows = to_staging(fresh_ok, 1, loaded_at, ("landed_at", "batch_number", "execution_id"), "batch_number")
-        _write_runs(stage_rows.select(*sch.staging.fieldNames()), lake.staging_path, ["invoice_date", "country"])
+        fresh = without_lines(classified, judged_bitmaps(lake)).persist(StorageLevel.MEMORY_AND_DISK)
         processed = classified.groupBy(*BATCH_KEYS).agg(F.count(F.lit(1)).alias("rows_processed"))
-        _write_runs(to_rejects(fresh, ("batch_number", "execution_id")), lake.errors_path)
-        fact = to_transactions(fresh_ok, ("batch_number", "execution_id"))
-        _write_runs(fact, lake.fact_path, ["invoice_date", "country"])
-
-        version = base
-        _merge_dimensions(lake, fact, version, loaded_at, done, sel_ids, previous)
+        store_lines(lake, fresh, base, loaded_at)
+        line_bitmaps(fresh).write.mode("overwrite").parquet(f"{lake.judged_path}/load_id={base}")
         if file_log_lines is not None:
             file_processing_log(file_log_lines, classified).write.mode("overwrite").parquet(lake.file_log_path)
 
@@ -316,7 +322,7 @@ def load_batches(
             F.count(F.lit(1)).alias("rows_processed"),
             F.count_if(F.col("error_type").isNotNull()).alias("rows_rejected"),
         )
-        inserted = fresh_ok.groupBy(*BATCH_KEYS).agg(F.count(F.lit(1)).alias("rows_inserted"))
+        inserted = accepted(fresh).groupBy(*BATCH_KEYS).agg(F.count(F.lit(1)).alias("rows_inserted"))
         results = (
             sel_ids.join(counts, BATCH_KEYS, "left")
             .join(inserted, BATCH_KEYS, "left")
@@ -335,7 +341,7 @@ def load_batches(
             "END",
             loaded_at,
             executed_by,
-            {"rows_rejected": F.col("rows_rejected"), "dims_version": F.lit(version)},
+            {"rows_rejected": F.col("rows_rejected"), "load_id": F.lit(base)},
         )
         _append(end, lake.run_log_path)
     except Exception as exc:
@@ -353,25 +359,29 @@ def load_batches(
         _append(_events(failed, "END", loaded_at, executed_by), lake.run_log_path)
         raise
     finally:
-        for kept in (classified, fresh, sel_ids, sel, done):
+        for kept in (classified, fresh, sel_ids, sel):
             if kept is not None:
                 kept.unpersist()
     if is_set_up(lake):
-        publish_runs(lake, loaded_at.date(), base)
+        publish_loads(lake, loaded_at.date())
     first_id, last_id = base, base + sel_count - 1
     return batch_results(lake).filter(F.col("_execution_id").between(first_id, last_id)).drop("_execution_id")
 
 
-def publish_runs(lake: Lake, as_of: date, first_id: int = 1) -> None:
-    """Show completed runs from ``first_id`` on, and the dimensions and views as of a day, in the catalog."""
-    done = batch_results(lake).filter((F.col("status") == "COMPLETED") & (F.col("_execution_id") >= first_id))
+def judged_bitmaps(lake: Lake) -> DataFrame:
+    """Which lines of each file completed loads have judged, as bitmaps; no staged row is read for it."""
+    return lake.loaded(lake.judged_path, schemas(lake.spark).judged)
+
+
+def publish_loads(lake: Lake, as_of: date) -> None:
+    """Show the completed loads, and the dimensions and views as of a day, in the catalog."""
     dimensions = {"products": lake_products(lake), "customers": lake_customers(lake, as_of), "countries": lake_countries(lake)}
-    publish(lake, done.withColumnRenamed("_execution_id", "execution_id"), lake_transactions(lake), dimensions)
+    publish(lake, lake_transactions(lake), dimensions)
 
 
 def batch_results(lake: Lake) -> DataFrame:
     """Outcome of every finished batch run in the lake's run log (with its execution id)."""
-    ev = lake.run_events().filter(F.col("event_type") == "END")
+    ev = lake.run_events().filter((F.col("event_type") == "END") & F.col("execution_type").like("BATCH_%"))
     ctx = F.col("execution_context")
     return ev.select(
         F.get_json_object(ctx, "$.file_name").alias("file_name"),
@@ -431,52 +441,37 @@ def nightly_load(lake: Lake, lines: DataFrame, batch_size: int, loaded_at: datet
     return lake.spark.createDataFrame([tuple(found[name] for name in NIGHT_SCHEMA.fieldNames())], NIGHT_SCHEMA)
 
 
-def _merge_dimensions(
-    lake: Lake,
-    fact: DataFrame,
-    version: int,
-    now: datetime,
-    done: DataFrame,
-    sel_ids: DataFrame,
-    previous: int | None,
-) -> None:
-    """Fold the batch fact rows into a new snapshot of the dimensions.
-
-    A pair new to this pass is credited to the batch of the pass with the
-    lowest execution id that holds it (a hash aggregation on a long).  Pairs
-    of earlier completed runs stay as they are.
+def merge_dimensions(lake: Lake, fact: DataFrame, load_id: int, now: datetime) -> None:
+    """Fold new fact rows into the dimensions.
+
+    Only the buckets that hold a key of these rows are read and written; a pair of an earlier load stays as it is.
     """
     spark = lake.spark
     sch = schemas(spark)
     tx = merge.with_sale_date(fact).persist(StorageLevel.MEMORY_AND_DISK)
-    pass_pairs = None
+    pairs = None
     try:
-        path = lake.pairs_path("all")
-        seen = lake.loaded(path, sch.pairs, done).select("pair", "a", "b")
-        batches = sel_ids.select("execution_id", *BATCH_KEYS)
-        owner = (
-            merge.pair_rows(tx, ["execution_id"])
-            .groupBy("pair", "a", "b")
-            .agg(F.min("execution_id").alias("execution_id"))
-            .join(seen, ["pair", "a", "b"], "left_anti")
-            .join(batches, "execution_id")
-            .select("pair", "a", "b", *RUN_KEYS)
-        )
-        _write_runs(owner, path)
-        pass_pairs = (
-            lake.read(path, sch.pairs)
-            .join(batches, RUN_KEYS, "left_semi")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        state = merge.batch_state(tx, merge.split_pairs(pass_pairs))
+        found = tx.agg(*(F.collect_set(lake.bucket_of(F.col(key))).alias(name) for name, (key, _) in merge.DIMENSIONS.items())).first()
+        touched = {name: set(found[name]) for name in merge.DIMENSIONS}
+        seen = lake.loaded(lake.pairs_path, sch.pairs).filter(F.col("bucket").isin(sorted(set().union(*touched.values()))))
+        new = merge.pair_rows(tx).distinct().join(seen, ["pair", "a", "b"], "left_anti")
+        write_load(new.withColumn("bucket", lake.bucket_of(F.col("a"))), lake.pairs_path, load_id, "bucket")
+        pairs = lake.read(lake.pairs_path, sch.pairs, [f"load_id={load_id}"]).persist(StorageLevel.MEMORY_AND_DISK)
+        state = merge.batch_state(tx, merge.split_pairs(pairs))
+        written = []
         for name, (key, rules) in merge.DIMENSIONS.items():
-            merged = merge.upsert(_dim_state(lake, name, previous), state[name], key, rules, now)
-            typed = merged.select(*[F.col(f.name).cast(f.dataType) for f in sch.dims[name].fields])
-            typed.write.mode("overwrite").parquet(lake.dims_path(version, name))
+            fields = [f for f in sch.dims[name].fields if f.name not in ("load_id", "bucket")]
+            merged = merge.upsert(lake.dimension_state(name, sch.dims[name], touched[name]), state[name], key, rules, now)
+            typed = merged.select(*(F.col(f.name).cast(f.dataType) for f in fields), lake.bucket_of(F.col(key)).alias("bucket"))
+            write_load(typed, lake.dims_path(name), load_id, "bucket")
+            names = lake.partitions(f"{lake.dims_path(name)}/load_id={load_id}")
+            written += [(name, int(part.removeprefix("bucket="))) for part in names]
+        manifest = spark.createDataFrame(written, T.StructType(BUCKETS_SCHEMA.fields[:2]))
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{lake.buckets_path}/load_id={load_id}")
     finally:
         tx.unpersist()
-        if pass_pairs is not None:
-            pass_pairs.unpersist()
+        if pairs is not None:
+            pairs.unpersist()
 
 
 def all_batches(lines: DataFrame, batch_size: int) -> DataFrame:
@@ -492,10 +487,10 @@ def full_load(lake: Lake, lines: DataFrame, batch_size: int, loaded_at: datetime
 
     A second run finds no new line and changes nothing; a later delivery of a file adds the lines it brings.
     """
-    fresh_lake = not lake.completed_runs().take(1)
+    fresh_lake = not lake.completed_loads().take(1)
     new = lines.select("file_name", "line_no")
     if not fresh_lake:
-        new = new.join(judged_lines(lake), ["file_name", "line_no"], "left_anti")
+        new = without_lines(new, judged_bitmaps(lake))
     results = load_batches(lake, lines, all_batches(new, batch_size), loaded_at, file_log_lines=lines if (file_log and fresh_lake) else None)
     if file_log and (not lake._exists(lake.file_log_path) or (not fresh_lake and results.take(1))):
         write_file_log(lake, lines)

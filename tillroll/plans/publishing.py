@@ -1,22 +1,23 @@
 """Shows a lake's completed loads in the tables and views of the session catalog.
 
-Staging, load errors and the fact are partitioned tables: each completed run
-adds its partitions, so rows of failed runs never appear.  Dimensions and views
-are stored as one snapshot per load pass, and the catalog moves to the new
-snapshot once it is written.
+Staging, load errors and the fact are partitioned tables: each completed load adds its partitions, so rows of
+failed loads never appear.  When a load has replaced a table, a new table with the current partitions takes its name.
+Dimensions and views are stored as one snapshot per load pass, and the catalog moves to the new snapshot once it is
+written.
 """
 
 from __future__ import annotations
 
-from itertools import islice
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillroll.plans import views
 from tillroll.plans.lake import Lake
 from tillroll.storage import new_name
 
-RUN_TABLES = ["raw.staging", "raw.load_errors", "processed.transactions"]
+#: Tables stored by load, with their partition columns.
+LOAD_TABLES = {"raw.staging": ["load_id"], "raw.load_errors": ["load_id"], "processed.transactions": ["load_id", "month"]}
 PLAIN_TABLES = ["raw.file_log", "metadata.run_log", "metadata.quality_metrics"]
 # Partitions named in one statement.
 PARTITIONS_AT_ONCE = 500
@@ -28,22 +29,39 @@ def is_set_up(lake: Lake) -> bool:
     return catalog.databaseExists("analytics") and catalog.getDatabase("analytics").locationUri.endswith(lake.path("analytics"))
 
 
-def _add_partitions(spark: SparkSession, runs: DataFrame) -> None:
-    rows = runs.select("file_name", "batch_number", "execution_id").toLocalIterator()
-    while some := list(islice(rows, PARTITIONS_AT_ONCE)):
-        names = [row["file_name"].replace("\\", "\\\\").replace("'", "\\'") for row in some]
-        specs = " ".join(
-            f"PARTITION (file_name = '{name}', batch_number = {row['batch_number']}, execution_id = {row['execution_id']})"
-            for name, row in zip(names, some)
-        )
-        for table in RUN_TABLES:
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+def _current_partitions(lake: Lake, table: str) -> set[str]:
+    """The partitions of a table that count, such as ``load_id=3/month=2024-05``."""
+    path = lake.path(*table.split("."))
+    loads = [f"load_id={row['load_id']}" for row in lake.completed_loads(path).toLocalIterator()]
+    loads = sorted(set(loads) & set(lake.partitions(path)))
+    if len(LOAD_TABLES[table]) == 1:
+        return set(loads)
+    return {f"{load}/{part}" for load in loads for part in lake.partitions(f"{path}/{load}")}
 
 
-def publish(lake: Lake, runs: DataFrame, transactions: DataFrame, dimensions: dict[str, DataFrame]) -> None:
-    """Add the partitions of ``runs`` and move dimensions and views to a snapshot of the given tables."""
+def _show_partitions(lake: Lake, table: str) -> None:
     spark = lake.spark
-    _add_partitions(spark, runs)
+    current = _current_partitions(lake, table)
+    shown = {row["partition"] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    target = table
+    if shown - current:
+        # Readers find the old table or the new one, never a mixture.
+        target, shown = f"{table}_{new_name('next').replace('-', '_')}", set()
+        spark.sql(f"CREATE TABLE {target} LIKE {table} LOCATION '{lake.path(*table.split('.'))}'")
+    for some in batched(sorted(current - shown), PARTITIONS_AT_ONCE):
+        values = [[part.split("=", 1) for part in name.split("/")] for name in some]
+        specs = " ".join("PARTITION (" + ", ".join(f"{column} = '{value}'" for column, value in spec) + ")" for spec in values)
+        spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {specs}")
+    if target != table:
+        spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"ALTER TABLE {target} RENAME TO {table}")
+
+
+def publish(lake: Lake, transactions: DataFrame, dimensions: dict[str, DataFrame]) -> None:
+    """Show the completed loads and move dimensions and views to a snapshot of the given tables."""
+    spark = lake.spark
+    for table in LOAD_TABLES:
+        _show_partitions(lake, table)
     snapshot = lake.path("analytics", new_name("snapshot"))
     stored = {}
     for name, frame in dimensions.items():
@@ -53,5 +71,5 @@ def publish(lake: Lake, runs: DataFrame, transactions: DataFrame, dimensions: di
     for name, frame in views.all_views(transactions, stored["products"], stored["customers"]).items():
         frame.write.parquet(f"{snapshot}/{name}")
         spark.sql(f"CREATE OR REPLACE VIEW analytics.{name} AS SELECT * FROM parquet.`{snapshot}/{name}`")
-    for table in [*RUN_TABLES, *PLAIN_TABLES, *(f"processed.{name}" for name in dimensions)]:
+    for table in [*LOAD_TABLES, *PLAIN_TABLES, *(f"processed.{name}" for name in dimensions)]:
         spark.catalog.refreshTable(table)

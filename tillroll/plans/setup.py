@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tillroll.operators import merge
 from tillroll.plans import loader, publishing, views
-from tillroll.plans.lake import RUN_KEYS, Lake
+from tillroll.plans.lake import Lake
 from tillroll.schemas import RUN_EVENT_SCHEMA
 
 LAYERS = ["raw", "processed", "analytics", "metadata"]
@@ -44,13 +44,11 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def _create_table(spark: SparkSession, name: str, schema: T.StructType, path: str, partitioned: bool) -> None:
-    parts = " PARTITIONED BY (file_name, batch_number, execution_id)" if partitioned else ""
-    if partitioned:
-        data = [f for f in schema.fields if f.name not in RUN_KEYS]
-        keys = [schema[key] for key in RUN_KEYS]
-        schema = T.StructType(data + keys)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{parts} LOCATION '{path}'")
+def _create_table(spark: SparkSession, name: str, schema: T.StructType, path: str) -> None:
+    parts = publishing.LOAD_TABLES.get(name, [])
+    columns = T.StructType([f for f in schema.fields if f.name not in parts] + [schema[part] for part in parts])
+    by = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(columns)}) USING parquet{by} LOCATION '{path}'")
 
 
 def setup_lake(lake: Lake, catalog_seed: DataFrame, as_of: date) -> DataFrame:
@@ -65,24 +63,24 @@ def setup_lake(lake: Lake, catalog_seed: DataFrame, as_of: date) -> DataFrame:
         "countries": merge.publish_countries(spark.createDataFrame([], sch.dims["countries"])).schema,
     }
     tables = [
-        ("raw", "staging", sch.staging, lake.staging_path, True),
-        ("raw", "load_errors", sch.errors, lake.errors_path, True),
-        ("raw", "file_log", loader.FILE_LOG_SCHEMA, lake.file_log_path, False),
-        ("processed", "transactions", sch.fact, lake.fact_path, True),
-        ("processed", "products", published["products"], lake.path("processed", "products"), False),
-        ("processed", "customers", published["customers"], lake.path("processed", "customers"), False),
-        ("processed", "countries", published["countries"], lake.path("processed", "countries"), False),
-        ("metadata", "run_log", RUN_EVENT_SCHEMA, lake.run_log_path, False),
-        ("metadata", "quality_metrics", QUALITY_METRICS_SCHEMA, lake.path("metadata", "quality_metrics"), False),
-        ("metadata", "catalog", catalog_seed.schema, lake.path("metadata", "catalog"), False),
+        ("raw", "staging", sch.staging, lake.staging_path),
+        ("raw", "load_errors", sch.errors, lake.errors_path),
+        ("raw", "file_log", loader.FILE_LOG_SCHEMA, lake.file_log_path),
+        ("processed", "transactions", sch.fact, lake.fact_path),
+        ("processed", "products", published["products"], lake.path("processed", "products")),
+        ("processed", "customers", published["customers"], lake.path("processed", "customers")),
+        ("processed", "countries", published["countries"], lake.path("processed", "countries")),
+        ("metadata", "run_log", RUN_EVENT_SCHEMA, lake.run_log_path),
+        ("metadata", "quality_metrics", QUALITY_METRICS_SCHEMA, lake.path("metadata", "quality_metrics")),
+        ("metadata", "catalog", catalog_seed.schema, lake.path("metadata", "catalog")),
     ]
-    for layer, name, schema, path, partitioned in tables:
-        _create_table(spark, f"{layer}.{name}", schema, path, partitioned)
+    for layer, name, schema, path in tables:
+        _create_table(spark, f"{layer}.{name}", schema, path)
     if not spark.table("metadata.catalog").take(1):
         catalog_seed.write.insertInto("metadata.catalog")
 
     if publishing.is_set_up(lake):
-        loader.publish_runs(lake, as_of)
+        loader.publish_loads(lake, as_of)
     for view in views.VIEW_NAMES:
         spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT * FROM analytics.{view}")
 
