@@ -8,6 +8,8 @@ matters: Spark's casts trim white space and accept loose forms such as
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,8 +41,31 @@ def parse_price(col: Column) -> Column:
 
 
 def parse_plain_decimal(col: Column) -> Column:
-    """Any optionally signed plain decimal as decimal(26,12), enough places to round once afterwards, else NULL."""
-    return F.when(full_match(col, PLAIN_DECIMAL_TEXT), _cast(col, "decimal(26,12)"))
+    """Any optionally signed plain decimal as decimal(17,9), later places cut off, else NULL.
+
+    Cutting keeps a later rounding half up to 2 places right, as only the third place decides it.
+    """
+    head = F.regexp_extract(col, r"^([+-]?[0-9]+(?:\.[0-9]{1,9})?)", 1)
+    return F.when(full_match(col, PLAIN_DECIMAL_TEXT), _cast(head, "decimal(17,9)"))
+
+
+def line_amount(quantity: Column, price: Column, price_text: Column) -> Column:
+    """``quantity`` times the price as written, exact to 9 places and cut off after them.
+
+    ``price`` holds the first 9 places of ``price_text``.  Digits after them, however many, are multiplied in groups
+    of 9 from the last to the first, each handing on what it carries.
+    """
+    size = F.abs(quantity.cast("decimal(19,0)"))
+    rest = F.regexp_extract(price_text, r"\.[0-9]{9}([0-9]+)", 1)
+    groups = F.reverse(F.regexp_extract_all(F.concat(rest, F.lit("0" * 8)), F.lit("([0-9]{9})")))
+
+    def carry(carried: Column, digits: Column) -> Column:
+        total = size * digits.cast("decimal(9,0)") + carried
+        return ((total - total % 10**9) / 10**9).cast("decimal(19,0)")
+
+    carried = F.when(rest == "", F.lit(0).cast("decimal(19,0)")).otherwise(F.aggregate(groups, F.lit(0).cast("decimal(19,0)"), carry))
+    amount = size * F.abs(price) + carried * F.lit(Decimal("1E-9"))
+    return F.when((quantity < 0) != price_text.startswith("-"), -amount).otherwise(amount)
 
 
 def parse_timestamp(col: Column) -> Column:

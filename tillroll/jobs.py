@@ -26,7 +26,7 @@ from tillroll.operators import audit, positions, profiling, runlog
 from tillroll.operators import validation as checks
 from tillroll.operators.runlog import completed_batches, logged_batch_sizes
 from tillroll.operators.validation import classify
-from tillroll.plans import loader, reports, setup, views
+from tillroll.plans import compaction, loader, reports, setup, uploads, views
 from tillroll.plans.lake import Lake
 from tillroll.schemas import BATCH_RESULT_SCHEMA
 from tillroll.sources import csv, workbooks
@@ -335,7 +335,10 @@ def sales_metrics(
     whole_end_day: bool = False,
 ) -> DataFrame:
     """Net revenue, orders, mean line amount and customers, for all time or a date range."""
-    return reports.sales_metrics(transactions(spark, folder), start_date, end_date, whole_end_day)
+    if start_date is None or end_date is None:
+        return reports.sales_metrics(transactions(spark, folder), start_date, end_date, whole_end_day)
+    dated = loader.transactions_between(loaded_lake(spark, folder), start_date, end_date)
+    return reports.sales_metrics(dated, start_date, end_date, whole_end_day)
 
 
 def segment_breakdown(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -487,6 +490,28 @@ def load_workbooks(spark: SparkSession, folder: str, batch_size: int = DEFAULT_B
     return loader.lake_transactions(lake)
 
 
+def bulk_upload(spark: SparkSession, folder: str, if_exists: str = "append", batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Upload all workbook lines into the staging table of a new full load; per file, how much is staged and how far.
+
+    ``if_exists`` is ``append`` or ``replace``; fact and dimensions stay those of the batch loads.
+    """
+    landed, books = read_invoice_lines(spark, folder), read_table(spark, folder, "workbooks")
+    lake = _new_lake(spark, "bulk-upload")
+    loader.full_load(lake, landed, batch_size, _now())
+    uploads.upload_lines(lake, saved(workbooks.workbook_lines(books), "workbook-lines"), _now(), if_exists)
+    return uploads.staged_by_source(lake, landed, books)
+
+
+def compact_lake(
+    spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE, lake_root: str | None = None
+) -> DataFrame:
+    """Load what the lake lacks batch by batch, lay the fact out anew by date, and list the files of each month."""
+    lake = _lake_at(spark, lake_root, "compaction")
+    loader.load_pending(lake, read_invoice_lines(spark, folder), batch_size, _now())
+    compaction.compact_transactions(lake, _now())
+    return compaction.month_files(lake)
+
+
 # -- audits and set-up ------------------------------------------------------------
 
 

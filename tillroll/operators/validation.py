@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import day_of_week_number, ntz_literal
 from tillroll.functions.parsing import (
     is_missing,
+    line_amount,
     parse_customer_id,
     parse_plain_decimal,
     parse_price,
@@ -115,9 +116,7 @@ def classify(lines: DataFrame) -> DataFrame:
     ).withColumns(
         {
             "_unit_price": F.round(F.col("_price"), 2).try_cast("decimal(10,2)"),
-            "_total": F.round(F.col("_quantity").try_cast("decimal(12,0)") * F.col("_price"), 2).try_cast(
-                "decimal(12,2)"
-            ),
+            "_total": F.round(line_amount(F.col("_quantity"), F.col("_price"), F.col("unit_price")), 2).try_cast("decimal(12,2)"),
         }
     )
     price_ok = F.col("_unit_price").isNotNull() & F.col("_total").isNotNull()

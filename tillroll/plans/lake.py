@@ -162,16 +162,14 @@ class Lake:
         """The bucket of a dimension key."""
         return F.pmod(F.xxhash64(key.cast("string")), F.lit(self.buckets)).cast("int")
 
-    def dimension_state(self, name: str, schema: T.StructType, buckets: set[int] | None = None) -> DataFrame:
-        """The current state of a dimension, or of some of its buckets, from the files of these buckets alone."""
-        written = self.loaded(self.buckets_path, BUCKETS_SCHEMA).filter(F.col("dimension") == name)
-        latest = written.groupBy("bucket").agg(F.max("load_id").alias("load_id")).collect()
-        parts = [f"load_id={row['load_id']}/bucket={row['bucket']}" for row in latest if buckets is None or row["bucket"] in buckets]
-        return self.read(self.dims_path(name), schema, parts)
-
-
-def write_table(df: DataFrame, name: str, if_exists: str = "append") -> None:
-    """Bulk-write ``df`` to catalog table ``name``, creating it if needed (``append`` or ``replace``)."""
-    if if_exists not in ("append", "replace"):
-        raise ValueError("if_exists must be 'append' or 'replace'")
-    df.write.mode("append" if if_exists == "append" else "overwrite").saveAsTable(name)
+    def bucket_loads(self) -> dict[str, dict[int, int]]:
+        """For each dimension, the load that wrote each of its buckets last."""
+        written = self.loaded(self.buckets_path, BUCKETS_SCHEMA)
+        latest: dict[str, dict[int, int]] = {}
+        for row in written.groupBy("dimension", "bucket").agg(F.max("load_id").alias("load_id")).collect():
+            latest.setdefault(row["dimension"], {})[row["bucket"]] = row["load_id"]
+        return latest
+
+    def dimension_state(self, name: str, schema: T.StructType, bucket_loads: dict[int, int]) -> DataFrame:
+        """The state of a dimension in some of its buckets, from the files of these buckets alone."""
+        return self.read(self.dims_path(name), schema, [f"load_id={load}/bucket={bucket}" for bucket, load in bucket_loads.items()])

@@ -23,6 +23,10 @@ size is refused, because batch numbers would then name different lines.
 from __future__ import annotations
 
 import functools
+import json
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -144,7 +148,7 @@ def judged_lines(lake: Lake) -> DataFrame:
 
 
 def lake_dimension_state(lake: Lake, name: str) -> DataFrame:
-    return lake.dimension_state(name, schemas(lake.spark).dims[name])
+    return lake.dimension_state(name, schemas(lake.spark).dims[name], lake.bucket_loads().get(name, {}))
 
 
 def lake_products(lake: Lake) -> DataFrame:
@@ -220,31 +224,74 @@ def _append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def write_load(df: DataFrame, path: str, load_id: int, by: str | None = None, cluster_by: tuple[str, ...] = ()) -> None:
+def write_load(
+    df: DataFrame, path: str, load_id: int, by: str | None = None, cluster_by: tuple[str, ...] = (), ranges: bool = False
+) -> None:
     """Write a load's rows to a folder of their own, which stays out of sight until the load completes.
 
     Adaptive execution sizes the files by bytes.  With ``by`` each value of that column has a folder and files of its
-    own; rows are sorted by ``cluster_by``, so row-group statistics prune filters on them.
+    own; rows are sorted by ``cluster_by``, so row-group statistics prune filters on them.  With ``ranges`` each
+    file holds a range of these columns.
     """
-    out = df.hint("rebalance", *([by] if by else []))
+    out = df.repartitionByRange(*cluster_by) if ranges else df.hint("rebalance", *([by] if by else []))
     out = out.sortWithinPartitions(*([by] if by else []), *cluster_by) if cluster_by else out
     writer = out.write.mode("overwrite")
     (writer.partitionBy(by) if by else writer).parquet(f"{path}/load_id={load_id}")
 
 
-def store_lines(lake: Lake, lines: DataFrame, load_id: int, loaded_at: datetime) -> None:
+def at_once(*jobs: Callable[[], None]) -> None:
+    """Run Spark jobs that don't depend on each other side by side, so that small ones don't wait for each other."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for job in [pool.submit(job) for job in jobs]:
+            job.result()
+
+
+def store_lines(lake: Lake, lines: DataFrame, load_id: int, loaded_at: datetime, resolved: DataFrame | None = None) -> None:
     """Write newly judged lines to staging, load errors and the fact, and fold them into the dimensions.
 
-    ``lines`` are classified and carry their batch_number and execution_id.
+    ``lines`` are classified and carry their batch_number and execution_id; ``resolved`` are further rows for the load errors.
     """
     run = ("batch_number", "execution_id")
     good = accepted(lines)
     by_date = ("invoice_date", "country")
     write_load(to_staging(good, 1, loaded_at, ("landed_at", *run), "batch_number"), lake.staging_path, load_id, cluster_by=by_date)
-    write_load(to_rejects(lines, run), lake.errors_path, load_id)
+    errors = to_rejects(lines, run)
+    errors = errors if resolved is None else errors.unionByName(resolved)
     fact = to_transactions(good, run)
-    write_load(fact.withColumn("month", F.date_format("invoice_date", "yyyy-MM")), lake.fact_path, load_id, "month", by_date)
-    merge_dimensions(lake, fact, load_id, loaded_at)
+    by_month = fact.withColumn("month", F.date_format("invoice_date", "yyyy-MM"))
+    at_once(
+        lambda: write_load(by_month, lake.fact_path, load_id, "month", by_date),
+        lambda: write_load(errors, lake.errors_path, load_id),
+        lambda: merge_dimensions(lake, fact, load_id, loaded_at),
+    )
+
+
+@contextmanager
+def logged_run(lake: Lake, kind: str, at: datetime, replaces: str | None = None) -> Iterator[dict[str, int]]:
+    """Log a load that is no batch: its START, then its END as COMPLETED, or as FAILED if the body raises.
+
+    Yields the run's ``load_id`` and the counts ``rows_processed`` and ``rows_inserted``, which the body may set.
+    What it wrote counts from the END on; with ``replaces`` it then stands for all earlier rows of the table at that path.
+    """
+    run = {"load_id": lake.next_execution_id(), "rows_processed": 0, "rows_inserted": 0}
+    context = {"load_id": run["load_id"]} | ({"replaces": replaces.removeprefix(lake.root + "/")} if replaces else {})
+
+    def log(event: str, status: str, error: str | None = None) -> None:
+        number, ended = run["load_id"], event == "END"
+        counts = (run["rows_processed"], run["rows_inserted"] if ended else None)
+        names = (PIPELINE_NAME, PIPELINE_VERSION, kind, status)
+        row = (2 * number - (not ended), number, event, at, *names, *counts, error, "tillroll", json.dumps(context))
+        _append(lake.spark.createDataFrame([row], RUN_EVENT_SCHEMA).coalesce(1), lake.run_log_path)
+
+    log("START", "RUNNING")
+    try:
+        yield run
+    except Exception as exc:
+        log("END", "FAILED", str(exc))
+        raise
+    log("END", "COMPLETED")
+    if is_set_up(lake):
+        publish_loads(lake, at.date())
 
 
 def _check_batch_sizes(lake: Lake, sel: DataFrame) -> None:
@@ -458,14 +505,22 @@ def merge_dimensions(lake: Lake, fact: DataFrame, load_id: int, now: datetime) -
         write_load(new.withColumn("bucket", lake.bucket_of(F.col("a"))), lake.pairs_path, load_id, "bucket")
         pairs = lake.read(lake.pairs_path, sch.pairs, [f"load_id={load_id}"]).persist(StorageLevel.MEMORY_AND_DISK)
         state = merge.batch_state(tx, merge.split_pairs(pairs))
-        written = []
-        for name, (key, rules) in merge.DIMENSIONS.items():
+        known = lake.bucket_loads()
+
+        def merge_one(name: str) -> None:
+            key, rules = merge.DIMENSIONS[name]
             fields = [f for f in sch.dims[name].fields if f.name not in ("load_id", "bucket")]
-            merged = merge.upsert(lake.dimension_state(name, sch.dims[name], touched[name]), state[name], key, rules, now)
+            before = {bucket: load for bucket, load in known.get(name, {}).items() if bucket in touched[name]}
+            merged = merge.upsert(lake.dimension_state(name, sch.dims[name], before), state[name], key, rules, now)
             typed = merged.select(*(F.col(f.name).cast(f.dataType) for f in fields), lake.bucket_of(F.col(key)).alias("bucket"))
             write_load(typed, lake.dims_path(name), load_id, "bucket")
-            names = lake.partitions(f"{lake.dims_path(name)}/load_id={load_id}")
-            written += [(name, int(part.removeprefix("bucket="))) for part in names]
+
+        at_once(*(functools.partial(merge_one, name) for name in merge.DIMENSIONS))
+        written = [
+            (name, int(part.removeprefix("bucket=")))
+            for name in merge.DIMENSIONS
+            for part in lake.partitions(f"{lake.dims_path(name)}/load_id={load_id}")
+        ]
         manifest = spark.createDataFrame(written, T.StructType(BUCKETS_SCHEMA.fields[:2]))
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{lake.buckets_path}/load_id={load_id}")
     finally:
@@ -640,7 +695,10 @@ def batch_sourced(staging: DataFrame) -> DataFrame:
     return staging.filter(F.col("data_source").like("%BATCH_%"))
 
 
-def high_water_mark(staging: DataFrame, file_name: str | None = None) -> DataFrame:
-    """One row: the highest staged line number (of one file, if given), or 0 when nothing is staged."""
-    rows = staging if file_name is None else staging.filter(F.col("file_name") == file_name)
-    return rows.agg(F.coalesce(F.max("row_number_in_file"), F.lit(0)).cast("bigint").alias("last_row"))
+def high_water_marks(staging: DataFrame) -> DataFrame:
+    """Per file: how many lines are staged, the highest line number among them, and their total amount."""
+    return staging.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("staged_rows"),
+        F.max("row_number_in_file").alias("last_row"),
+        F.sum("total_amount").cast("decimal(18,2)").alias("staged_amount"),
+    )
