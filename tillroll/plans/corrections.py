@@ -35,7 +35,8 @@ def resubmit(lake: Lake, corrections: DataFrame, loaded_at: datetime) -> DataFra
     old = {name: f"_old_{name}" for name in ("error_type", "error_message", "raw_data_json")}
     waiting = waiting.select("file_name", "line_no", "landed_at", "batch_number", *(F.col(name).alias(alias) for name, alias in old.items()))
     texts = corrections.groupBy("file_name", "line_no").agg(F.min(F.struct(*SOURCE_FIELDS)).alias("_text"))
-    texts = texts.select("file_name", "line_no", "_text.*")
+    # Saved apart: in one plan Spark takes an older listing of the lake's files, which the corrections may come from, for this one.
+    texts = saved(texts.select("file_name", "line_no", "_text.*"), "corrections")
     # Saved, because the errors that this reads are written to below.
     judged = saved(classify(texts.join(waiting, ["file_name", "line_no"])), "corrected-lines")
     passed = F.col("error_type").isNull()
