@@ -39,6 +39,23 @@ def test_main_text_keeps_short_paragraphs_around_furniture():
     assert main_text(between) == "\n".join([long, "One", "Two", "Three", "Four", "Short.", "One", "Two", "Three", "Four", long])
 
 
+@pytest.mark.parametrize(
+    "page,text",
+    [
+        ("<head><title>T</title><body><article><p>Real text.", "Real text."),
+        ("<article><p>One.<p class=ad>Buy<p>Two.<p>Three.</article>", "One.\nTwo.\nThree."),
+        ("<article><ul><li>One.<li class='share'>Buy<li>Two.</ul><p>Three.</article>", "One.\nTwo.\nThree."),
+        ("<article><p>Text.</article><div class='comments'><article>First!</article></div>", "Text."),
+        ("<article><p>Press <button>OK</button> now.</article>", "Press now."),
+        ("<article><section class='related-work'><p>Old work.</section><div class='related-posts'>More</div></article>", "Old work."),
+        ("<article><table><tr><td>1<td class=ad>2<tr><td>3</table><p><b>b<p>c</b> d</article>", "1\n3\nb\nc d"),
+    ],
+)
+def test_main_text_follows_the_rules_for_omitted_tags(page, text):
+    # Made-up pages.
+    assert main_text(page) == text
+
+
 def test_url_rules_and_models(spark):
     # Made-up URLs.
     urls = [f"https://{h}.example.org/en/{i}" for i in range(40) for h in ("garden", "kitchen", "www.casino-win", "free-bets")]

@@ -18,18 +18,39 @@ WINDOW = 3
 SURGE = 80
 
 # Elements without readable text, elements that are never part of an article, and elements that begin a line.
-_SILENT = "script|style|noscript|template|textarea|select|iframe|object|svg|canvas|head|title"
+_SILENT = "script|style|noscript|template|textarea|select|iframe|object|svg|canvas|title"
 _ASIDE = set("nav footer aside form menu dialog button fieldset".split())
 _LINES = set(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 "
     "h4 h5 h6 header hr li main nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
+# Elements whose end tag may be left out, with the start tags that then end them.
+_ENDED_BY = {
+    "p": _LINES - set("body caption center dd dt li option summary tbody td tfoot th thead tr".split()),
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "tr": {"tr", "tbody", "tfoot"},
+    "td": {"td", "th", "tr", "tbody", "tfoot"},
+    "th": {"td", "th", "tr", "tbody", "tfoot"},
+    "thead": {"tbody", "tfoot"},
+    "tbody": {"tbody", "tfoot"},
+    "head": {"body"},
+}
+# Elements out of which no start tag ends anything, but for their own rows and cells.
+_ENCLOSING = set("ul ol dl table button".split())
 # Words of class, id and role values that name page furniture.
 _FURNITURE = set(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent notice notices "
-    "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead comment comments disqus reply replies share sharing "
-    "social related newsletter subscribe signup popup modal overlay pagination pager toolbar widget complementary contentinfo".split()
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent sidebar menu nav navbar navigation "
+    "breadcrumb breadcrumbs footer masthead comments disqus newsletter subscribe signup popup modal overlay pagination pager toolbar "
+    "complementary contentinfo".split()
+)
+# Words that name furniture alone or with words of layout, but not in names such as related-work.
+_SOMETIMES = set("banner comment notice notices promotion related replies reply share sharing social widget".split())
+_LAYOUT = set(
+    "area articles bar block body bottom box button buttons container content form group icons inner item items left line links list "
+    "outer page panel posts right row section site slot stories text tools top wrap wrapper".split()
 )
 
 _TOKEN = re.compile(
@@ -45,54 +66,81 @@ def _is_furniture(name: str, rest: str, in_article: bool) -> bool:
         return True
     if not rest or name in ("html", "body", "article", "main"):
         return False
-    words = " ".join(value for found in _NAMES.findall(rest) for value in found if value)
-    return not _FURNITURE.isdisjoint(re.split(r"[^a-z]+", words.lower()))
+    for value in " ".join(value for found in _NAMES.findall(rest) for value in found if value).lower().split():
+        words = {word for word in re.split(r"[^a-z]+", value) if word}
+        if words & _FURNITURE or (words & _SOMETIMES and words <= _SOMETIMES | _LAYOUT):
+            return True
+    return False
 
 
 def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """(text, characters outside links, inside an article) for each line of the page outside its furniture."""
+    """(text, characters outside links, inside an article) for each line of the page outside its furniture.
+
+    Elements end where HTML says that they do, also without an end tag.  Furniture inside a line does not break it.
+    """
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
-    state = {"linked": 0, "link": 0, "article": 0}
+    linked = 0
+    # The open elements, each with whether it is furniture, and how many of them are furniture, links and articles.
+    opened: list[tuple[str, bool]] = []
+    count = {"furniture": 0, "link": 0, "article": 0}
 
     def end_line() -> None:
+        nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            lines.append((text, max(0, len(text) - state["linked"]), state["article"] > 0))
+            lines.append((text, max(0, len(text) - linked), count["article"] > 0))
         parts.clear()
-        state["linked"] = 0
+        linked = 0
 
-    skipped, depth, at = "", 0, 0
+    def tally(name: str, furniture: bool, step: int) -> None:
+        if name in _LINES and not count["furniture"]:
+            end_line()
+        count["furniture"] += step * furniture
+        count["link"] += step * (name == "a")
+        count["article"] += step * (name in ("article", "main"))
+
+    def end_from(place: int) -> None:
+        while len(opened) > place:
+            tally(*opened.pop(), -1)
+
+    def end_omitted(name: str) -> None:
+        for place in range(len(opened) - 1, -1, -1):
+            other = opened[place][0]
+            if name in _ENDED_BY.get(other, ()):
+                end_from(place)
+            elif other in _ENCLOSING:
+                return
+
+    def end_element(name: str) -> None:
+        for place in range(len(opened) - 1, -1, -1):
+            other = opened[place][0]
+            if other == name:
+                return end_from(place)
+            # The end tag of an inline element does not reach out of a block.
+            if other in _LINES and name not in _LINES and name not in _ASIDE:
+                return
+
+    at = 0
     for token in _TOKEN.finditer(html):
-        if not skipped:
+        if not count["furniture"]:
             text = html[at : token.start()]
             parts.append(text)
-            state["linked"] += len(text) * (state["link"] > 0)
+            linked += len(text) * (count["link"] > 0)
         at = token.end()
         name = (token["name"] or "").lower()
-        if not name:
-            continue
-        closing = bool(token["close"])
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-            if depth and name not in ("article", "main"):
-                continue
-            reopened, skipped = depth > 0, ""
-            if not reopened:
-                continue
-        if name == "a":
-            state["link"] = 0 if closing else 1
-        if name == "br":
+        if token["close"]:
+            end_element(name)
+        elif name == "br":
             parts.append(" ")
-        if name not in _EMPTY and not closing and _is_furniture(name, token["rest"], state["article"] > 0):
-            end_line()
-            skipped, depth = name, 1
-        elif name in _LINES:
+        elif name and name not in _EMPTY:
+            end_omitted(name)
+            furniture = _is_furniture(name, token["rest"], count["article"] > 0)
+            tally(name, furniture, 1)
+            opened.append((name, furniture))
+        elif name == "hr" and not count["furniture"]:
             end_line()
-            if name in ("article", "main"):
-                state["article"] = max(0, state["article"] + (-1 if closing else 1))
-    if not skipped:
+    if not count["furniture"]:
         parts.append(html[at:])
     end_line()
     return lines
