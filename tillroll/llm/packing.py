@@ -21,10 +21,12 @@ from tillroll.llm.common import saved
 
 #: How byte-level BPE cuts a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s+"""
+# White space as the pattern knows it, of any alphabet.
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Runs of white space so long that the pattern would run out of stack, without their last sign.
-_LONG_GAP = re.compile(r"(?<![ \t-\r])[ \t-\r]{100000,}(?=[ \t-\r]\S)")
-#: Groups over which equal lengths are spread while they are numbered.
-NUMBERING_GROUPS = 256
+_LONG_GAP = re.compile(rf"(?<![{_SPACES}])[{_SPACES}]{{100000,}}(?=[{_SPACES}][^{_SPACES}])")
+#: Pieces of one length that are numbered together, about.
+NUMBERED_TOGETHER = 100_000
 
 _encodings: dict[str, tiktoken.Encoding] = {}
 
@@ -125,7 +127,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     single task's work.
     """
     window = Window.partitionBy("length", "group").orderBy("doc_id", "piece", "ids_crc32")
-    pieces = saved(pieces).withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(NUMBERING_GROUPS)))
+    pieces = saved(pieces)
+    groups = max(1, -(-pieces.count() // NUMBERED_TOGETHER))
+    pieces = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
     sizes = pieces.groupBy("length", "group").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     skipped = sizes.select("length", "group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("skipped"))
