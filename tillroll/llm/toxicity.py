@@ -16,8 +16,6 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 #: Labelled rows that a fit reads, about: more labels than this are sampled by a hash of doc_id.
 FIT_ROWS = 20_000
-#: Insult patterns that a grammar holds at most; those with the most evidence stay.
-PATTERNS = 20_000
 #: Least log-likelihood ratio of a pattern; chance alone reaches it once in about a million patterns.
 EVIDENCE = 24
 #: Score from which a text counts as toxic.
@@ -156,8 +154,8 @@ def fit_grammar(documents: DataFrame, labels: DataFrame) -> Grammar:
     excess = 2 * (F.col("bad") * F.log(F.col("bad") / (held * share)))
     excess += 2 * F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / (held * max(1 - share, 1e-9)))).otherwise(0.0)
     chosen = counted.withColumns({"weight": odds, "evidence": excess}).where(f"weight >= 1.5 and evidence >= {EVIDENCE}")
-    chosen = chosen.orderBy(F.desc("evidence"), "pattern").limit(PATTERNS).collect()
-    weights = {row["pattern"]: row["weight"] for row in chosen}
+    # Few, as each needs evidence from the bounded number of labelled texts.
+    weights = {row["pattern"]: row["weight"] for row in chosen.collect()}
     words = {p: w for p, w in weights.items() if not p.endswith("*")}
     grammar = Grammar(words, {p[:-1]: w for p, w in weights.items() if p.endswith("*")}, prior=0.0)
     return replace(grammar, prior=math.log(THRESHOLD / (1 - THRESHOLD)) - _best_cut(rows, grammar))
@@ -168,7 +166,7 @@ def _best_cut(rows: DataFrame, grammar: Grammar) -> float:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            steps = [min(200, math.floor(4 * grammar.weigh(text.as_py()))) for text in batch.column("text")]
+            steps = [math.floor(4 * grammar.weigh(text.as_py())) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([pa.array(steps, type=pa.int32()), batch.column("toxic")], names=["step", "toxic"])
 
     counts = rows.select("text", "toxic").mapInArrow(weigh, "step int, toxic int").groupBy("step").agg(
