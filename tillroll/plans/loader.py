@@ -262,7 +262,7 @@ def store_lines(lake: Lake, lines: DataFrame, load_id: int, loaded_at: datetime,
     at_once(
         lambda: write_load(by_month, lake.fact_path, load_id, "month", by_date),
         lambda: write_load(errors, lake.errors_path, load_id),
-        lambda: merge_dimensions(lake, fact, load_id, loaded_at),
+        lambda: _merge_dimensions(lake, fact, load_id, loaded_at),
     )
 
 
@@ -488,7 +488,7 @@ def nightly_load(lake: Lake, lines: DataFrame, batch_size: int, loaded_at: datet
     return lake.spark.createDataFrame([tuple(found[name] for name in NIGHT_SCHEMA.fieldNames())], NIGHT_SCHEMA)
 
 
-def merge_dimensions(lake: Lake, fact: DataFrame, load_id: int, now: datetime) -> None:
+def _merge_dimensions(lake: Lake, fact: DataFrame, load_id: int, now: datetime) -> None:
     """Fold new fact rows into the dimensions.
 
     Only the buckets that hold a key of these rows are read and written; a pair of an earlier load stays as it is.
