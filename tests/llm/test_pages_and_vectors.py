@@ -83,6 +83,20 @@ def test_junk_paths_and_queries_on_clean_hosts_are_blocked(spark):
     assert found == {i: ("allow", "allow", "block", "block")[i % 4] for i in range(160)}
 
 
+def test_junk_words_count_only_as_whole_words(spark):
+    # Made-up URLs; the last three kinds of junk hold no word of the list.
+    clean = ["www.music.example.com/soundtrack", "www.trains.example.com/railroads", "files.example.com/downloads", "garden.example.com/roses"]
+    junk = ["www.ads-track.example.com/win", "m.casino-poker.example.com/win", "m.casinos-pokers.example.com/win", "www.adstracker.example.com/win"]
+    urls = [f"https://{url}/{i}" for i in range(40) for url in clean + junk]
+    urls += ["casino-poker.example.com/win", "garden.example.com/roses", "", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = [r.verdict for r in filter_urls(pages, [], ["ads", "track", "casino"]).orderBy("page_id").collect()]
+    assert all(verdict == "allow" for i, verdict in enumerate(found[:320]) if i % 8 < 4)
+    assert all(verdict == "block" for i, verdict in enumerate(found[:320]) if i % 8 in (4, 5))
+    assert found[320:] == ["block", "allow", "allow", "allow"]
+    assert filter_urls(pages.limit(0), [], ["ads"]).count() == 0
+
+
 def test_url_models_know_unseen_spellings(spark):
     # Made-up hosts.
     hosts = [("garden.example", True), ("www.kitchen.example", True), ("casino-win.example", False), ("www.free-bets.example", False)]

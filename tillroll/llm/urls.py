@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -179,13 +178,14 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, bool]], junk_w
     """(page_id, host, path, rule, score, verdict) for each row (page_id, url).
 
     The longest fitting rule decides; without one the language models do.  They learn from and score
-    whole URLs, A-Z lower-cased: those that hold a junk word anywhere are the rejected examples, the others the
-    accepted ones, so that URLs spelled like known junk are caught too.  An empty host is allowed.
+    whole URLs, A-Z lower-cased, with or without a scheme: those that hold a junk word between characters other than
+    letters and digits are the rejected examples, the others the accepted ones, so that URLs spelled like known junk are
+    caught too, while `/downloads/` is no advert.  A null or empty URL is allowed.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
-    text = pages.select("page_id", "url", F.when(host == "", "").otherwise(_lowered(F.col("url"))).alias("text"))
-    junk = reduce(lambda a, b: a | b, (F.col("text").contains(word) for word in junk_words))
-    text = text.withColumn("accepted", ~junk)
+    text = pages.select("page_id", "url", _lowered(F.col("url")).alias("text"))
+    words = F.split("text", r"[^\p{L}\p{N}]+")
+    text = text.withColumn("accepted", ~F.arrays_overlap(words, F.array(*map(F.lit, junk_words))))
     scored = saved(score_urls(text, UrlModel(count_grams(text.where("text != ''")))))
     cut = least_wrong_cut(scored.where("text != ''"))
     split = scored.select("page_id", host.alias("host"), path.alias("path"), "text", "score")
