@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tillroll.llm import vectors
 from tillroll.llm.html_text import extract_text, main_text
 from tillroll.llm.urls import filter_urls, fit_urls, score_urls
 from tillroll.llm.vectors import exact_top_k, permutation_search
@@ -168,3 +169,23 @@ def test_permutation_search_finds_most_neighbours_among_2000_vectors(spark):
     least = np.sort(products, axis=1)[:, -20]
     near = permutation_search(frame, "vec_id % 20 = 0", k=20).collect()
     assert np.mean([r.score >= least[r.query_id] - 1e-9 for r in near]) >= 0.9
+
+
+def test_searches_over_many_blocks_equal_a_plain_search(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "VECTOR_BLOCK", 60)
+    monkeypatch.setattr(vectors, "QUERY_BLOCK", 40)
+    monkeypatch.setattr(vectors, "AT_ONCE", 7)
+    rng = np.random.default_rng(5)
+    rows = np.round(rng.normal(size=(500, 8)) * rng.uniform(0.1, 9, size=(500, 1)), 1)
+    frame = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    whole = np.floor(64 * rows)
+    expected = []
+    for query in range(0, 500, 5):
+        scores = whole @ whole[query]
+        expected += [(query, i, scores[i]) for i in [i for i in np.lexsort((np.arange(500), -scores)) if i != query][:6]]
+    found = exact_top_k(frame, "vec_id % 5 = 0", k=6, scale=64).orderBy("query_id", "rank")
+    assert [(r.query_id, r.vec_id, r.score) for r in found.collect()] == expected
+    # With every vector reranked, the permutation index is exact as well.
+    near = permutation_search(frame, "vec_id % 5 = 0", k=6, reranked=1.0).collect()
+    least = {query: np.sort(np.delete(rows @ rows[query], query))[-6] for query in range(0, 500, 5)}
+    assert len(near) == 600 and all(r.score >= least[r.query_id] - 1e-9 for r in near)

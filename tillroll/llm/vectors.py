@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -11,10 +13,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.common import saved
 
-#: Vectors and queries that meet in one task at once.
-VECTOR_BLOCK, QUERY_BLOCK = 8192, 1024
-#: Most vector blocks; larger tables get larger blocks.
-MOST_BLOCKS = 4096
+#: Vectors and queries that are sent to one task, and queries that it compares at once.
+VECTOR_BLOCK, QUERY_BLOCK, AT_ONCE = 8192, 65_536, 1024
 #: Dimensions added between two pruning steps of the exact search.
 STRIDE = 16
 #: Pivots of the permutation index, nearest pivots that a vector is posted under, and the share of a block reranked.
@@ -61,6 +61,11 @@ def _meet(queries: DataFrame, vectors: DataFrame, search: Callable[[pd.DataFrame
     return asked.cogroup(met.groupBy("met", "asking")).applyInPandas(search, _RESULT)
 
 
+def _in_parts(asked: pd.DataFrame, search: Callable[[pd.DataFrame], pd.DataFrame]) -> pd.DataFrame:
+    """Results of `search` for AT_ONCE queries at a time."""
+    return pd.concat([search(asked.iloc[start : start + AT_ONCE]) for start in range(0, len(asked), AT_ONCE)])
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -89,7 +94,7 @@ def exact_top_k(vectors: DataFrame, is_query: str, k: int = 20, scale: int | Non
         vectors = vectors.withColumn("vector", F.expr(f"transform(vector, x -> double(floor({scale} * x)))"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     count = vectors.count()
-    blocks = min(MOST_BLOCKS, max(1, -(-count // VECTOR_BLOCK)))
+    blocks = max(1, -(-count // VECTOR_BLOCK))
     vectors = vectors.withColumn("length", length).repartitionByRange(blocks, F.desc("length"), "vec_id")
     vectors = saved(vectors.withColumn("block", F.spark_partition_id()))
     reach = sorted(tuple(row) for row in vectors.groupBy("block").agg(F.max("length")).collect())
@@ -112,8 +117,13 @@ def exact_top_k(vectors: DataFrame, is_query: str, k: int = 20, scale: int | Non
     def search(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or block.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        original, rows = _stack(asked["query"]), _stack(block["vector"])
-        turned_queries, turned = original @ rotation, rows @ rotation
+        rows = _stack(block["vector"])
+        turned = rows @ rotation
+        return _in_parts(asked, lambda part: search_part(part, block, rows, turned))
+
+    def search_part(asked: pd.DataFrame, block: pd.DataFrame, rows: np.ndarray, turned: np.ndarray) -> pd.DataFrame:
+        original = _stack(asked["query"])
+        turned_queries = original @ rotation
         floor = asked["floor"].to_numpy(dtype=float)[:, None]
         slack = 1e-9 * (1 + np.abs(asked["query_length"].to_numpy())[:, None] * block["length"].max())
         partial = np.zeros((len(asked), len(block)))
@@ -132,7 +142,8 @@ def exact_top_k(vectors: DataFrame, is_query: str, k: int = 20, scale: int | Non
     leading = saved(_meet(first, vectors, search))
     # A query with fewer than k rivals in the first block has nothing to beat yet.
     floors = _ranked(leading, k).where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-    later = F.array(*(F.struct(F.lit(b).alias("block"), F.lit(float(most)).alias("most")) for b, most in reach[1:]))
+    # One literal, however many blocks there are.
+    later = F.from_json(F.lit(json.dumps([{"block": b, "most": most} for b, most in reach[1:]])), "array<struct<block: int, most: double>>")
     if len(reach) < 2:
         return _ranked(leading, k)
     aimed = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
@@ -166,7 +177,7 @@ def permutation_search(
     """
     usable = saved(_usable(vectors, allow_zero=False))
     centres = pick_pivots(usable, pivots)
-    blocks = min(MOST_BLOCKS, max(1, -(-usable.count() // VECTOR_BLOCK)))
+    blocks = max(1, -(-usable.count() // VECTOR_BLOCK))
     indexed = usable.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
     queries = usable.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
     queries = _query_blocks(queries, queries.count()).withColumn("blocks", F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))
@@ -174,18 +185,23 @@ def permutation_search(
     def search(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or block.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        wanted, rows = _stack(asked["query"]), _stack(block["vector"])
-        order, places = nearest_pivots(rows, centres, posted), nearest_pivots(wanted, centres, posted)
+        rows = _stack(block["vector"])
+        order = nearest_pivots(rows, centres, posted)
         depth = order.shape[1]
         pivot, vector = order.ravel(), np.repeat(np.arange(len(rows)), depth)
         place = np.tile(np.arange(depth, dtype=np.int32), len(rows))
         by_pivot = np.argsort(pivot, kind="stable")
         edges = np.searchsorted(pivot[by_pivot], np.arange(len(centres) + 1))
         files = [(vector[p], place[p]) for a, b in zip(edges, edges[1:], strict=False) for p in [by_pivot[a:b]]]
-        count = min(len(rows), max(10 * k, int(reranked * len(rows))))
+        return _in_parts(asked, lambda part: read_files(part, block, rows, files, depth))
+
+    def read_files(asked: pd.DataFrame, block: pd.DataFrame, rows: np.ndarray, files: list, depth: int) -> pd.DataFrame:
+        wanted = _stack(asked["query"])
+        # A query may find itself among the nearest, hence one more than k.
+        count = min(len(rows), max(k + 1, math.ceil(reranked * len(rows))))
         scores = np.full((len(asked), len(rows)), -np.inf)
         missing = depth * (depth + 1) // 2
-        for i, nearest in enumerate(places):
+        for i, nearest in enumerate(nearest_pivots(wanted, centres, posted)):
             distance = np.full(len(rows), 2 * missing, dtype=np.int32)
             for own, centre in enumerate(nearest):
                 posting, at = files[centre]
