@@ -12,6 +12,7 @@ from tillroll import jobs
 from tillroll.operators import positions
 from tillroll.plans import loader
 from tillroll.plans.lake import Lake
+from tillroll.plans.publishing import published_rows
 from tillroll.plans.setup import setup_lake
 
 NOW = datetime(2011, 3, 10, 12, 0, 0)
@@ -39,6 +40,20 @@ def test_tables_and_views_follow_each_load(spark, scratch):
         assert spark.table(f"analytics.{view}").count() > 0
 
 
+def test_lakes_side_by_side_show_their_own_rows(spark, scratch):
+    seed = spark.createDataFrame([("LAKE", "RAW", "STAGING", "TABLE")], SEED)
+    lakes = [Lake(spark, f"{scratch}/{name}", prefix=f"{name}_") for name in ("north", "south")]
+    for lake in lakes:
+        setup_lake(lake, seed, date(2011, 3, 10))
+    loader.full_load(lakes[0], golden_lines(spark), 10, NOW)
+    north, south = ({r["object_name"]: (r["rows"], r["revenue"]) for r in published_rows(lake).collect()} for lake in lakes)
+    assert len(north) == 14 and north["transactions"][0] == 10 and north["load_errors"] == (2, None) and north["catalog"] == (1, None)
+    sales = spark.table("north_processed.transactions").where("quantity > 0").agg(F.sum("total_amount")).first()[0]
+    assert {north[name][1] for name in ("products", "countries", "sales_by_country", "monthly_revenue_trend", "daily_sales_summary")} == {sales}
+    money = set(south) - {"load_errors", "file_log", "catalog"}
+    assert {south[name] for name in money} == {(0, Decimal("0.00"))}
+
+
 def test_a_lasting_lake_goes_on_with_the_next_batch(spark, scratch):
     folder, root = scratch + "/landed", scratch + "/lake"
     golden_lines(spark).write.parquet(folder + "/invoice_lines.parquet")

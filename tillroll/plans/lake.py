@@ -40,17 +40,23 @@ class Lake:
     """Paths and readers of one lake folder.
 
     ``buckets`` is the number of buckets that dimensions and pairs are dealt into; the first load fixes it.  A small
-    load rewrites only the buckets of its own keys, so a lake with many customers should have many.
+    load rewrites only the buckets of its own keys, so a lake with many customers should have many.  ``prefix`` begins
+    the names of the lake's databases, so that several lakes can be set up in one catalog.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16, prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.prefix = prefix
         self._new_buckets = buckets
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def sql_name(self, name: str) -> str:
+        """The catalog's name of a database such as ``raw``, or of a table or view such as ``raw.staging``."""
+        return self.prefix + name
+
     @property
     def staging_path(self) -> str:
         return self.path("raw", "staging")

@@ -24,8 +24,7 @@ from __future__ import annotations
 
 import functools
 import json
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -48,6 +47,7 @@ from tillroll.plans.publishing import is_set_up, publish
 from tillroll.plans.views import daily_from_rollup
 from tillroll.schemas import BATCH_RESULT_SCHEMA, REJECT_COLUMNS, RUN_EVENT_SCHEMA, STAGING_COLUMNS, TRANSACTION_COLUMNS
 from tillroll.sources.landed import first_deliveries
+from tillroll.storage import at_once
 
 PIPELINE_NAME = "incremental_retail_load"
 PIPELINE_VERSION = "1.1"
@@ -239,13 +239,6 @@ def write_load(
     (writer.partitionBy(by) if by else writer).parquet(f"{path}/load_id={load_id}")
 
 
-def at_once(*jobs: Callable[[], None]) -> None:
-    """Run Spark jobs that don't depend on each other side by side, so that small ones don't wait for each other."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        for job in [pool.submit(job) for job in jobs]:
-            job.result()
-
-
 def store_lines(lake: Lake, lines: DataFrame, load_id: int, loaded_at: datetime, resolved: DataFrame | None = None) -> None:
     """Write newly judged lines to staging, load errors and the fact, and fold them into the dimensions.
 

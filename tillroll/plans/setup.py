@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tillroll.operators import merge
@@ -44,11 +44,11 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def _create_table(spark: SparkSession, name: str, schema: T.StructType, path: str) -> None:
+def _create_table(lake: Lake, name: str, schema: T.StructType, path: str) -> None:
     parts = publishing.LOAD_TABLES.get(name, [])
     columns = T.StructType([f for f in schema.fields if f.name not in parts] + [schema[part] for part in parts])
     by = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(columns)}) USING parquet{by} LOCATION '{path}'")
+    lake.spark.sql(f"CREATE TABLE IF NOT EXISTS {lake.sql_name(name)} ({_ddl(columns)}) USING parquet{by} LOCATION '{path}'")
 
 
 def setup_lake(lake: Lake, catalog_seed: DataFrame, as_of: date) -> DataFrame:
@@ -56,7 +56,7 @@ def setup_lake(lake: Lake, catalog_seed: DataFrame, as_of: date) -> DataFrame:
     spark = lake.spark
     sch = loader.schemas(spark)
     for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{lake.path(layer)}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.sql_name(layer)} LOCATION '{lake.path(layer)}'")
     published = {
         "products": merge.publish_products(spark.createDataFrame([], sch.dims["products"])).schema,
         "customers": merge.publish_customers(spark.createDataFrame([], sch.dims["customers"]), as_of).schema,
@@ -75,14 +75,15 @@ def setup_lake(lake: Lake, catalog_seed: DataFrame, as_of: date) -> DataFrame:
         ("metadata", "catalog", catalog_seed.schema, lake.path("metadata", "catalog")),
     ]
     for layer, name, schema, path in tables:
-        _create_table(spark, f"{layer}.{name}", schema, path)
-    if not spark.table("metadata.catalog").take(1):
-        catalog_seed.write.insertInto("metadata.catalog")
+        _create_table(lake, f"{layer}.{name}", schema, path)
+    catalog = lake.sql_name("metadata.catalog")
+    if not spark.table(catalog).take(1):
+        catalog_seed.write.insertInto(catalog)
 
     if publishing.is_set_up(lake):
         loader.publish_loads(lake, as_of)
     for view in views.VIEW_NAMES:
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT * FROM analytics.{view}")
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT * FROM {lake.sql_name("analytics")}.{view}")
 
     listing = [(layer, name, "TABLE") for layer, name, *_ in tables]
     listing[7:7] = [("analytics", v, "VIEW") for v in views.VIEW_NAMES]

@@ -1,4 +1,4 @@
-"""The shared folder for lakes and intermediate tables."""
+"""The shared folder for lakes and intermediate tables, and writes that run side by side."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import functools
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,3 +46,10 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def at_once(*jobs: Callable[[], None]) -> None:
+    """Run Spark jobs that don't depend on each other side by side, so that small ones don't wait for each other."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for job in [pool.submit(job) for job in jobs]:
+            job.result()
