@@ -327,6 +327,11 @@ def product_revenue_share(spark: SparkSession, folder: str, sort_by: str = "tota
     return reports.product_revenue_share(_products(spark, folder), sort_by, k)
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the customers won in each month buy again in later months, and what they spend."""
+    return reports.cohort_retention(transactions(spark, folder))
+
+
 def sales_metrics(
     spark: SparkSession,
     folder: str,

@@ -14,6 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import month_start
 from tillroll.functions.formatting import currency_text, mean_as_double, r2, ratio
 from tillroll.operators.rollups import SEGMENTS
 from tillroll.plans.views import returns_analysis
@@ -245,3 +246,28 @@ def overview_tiles(counts: DataFrame, tx: DataFrame) -> DataFrame:
         currency_text(F.col("total_revenue")).alias("total_revenue_text"),
         currency_text(F.coalesce("_avg_r2", F.lit(0))).alias("avg_order_value_text"),
     )
+
+
+def cohort_retention(tx: DataFrame) -> DataFrame:
+    """Per month in which customers first bought and each month in which they bought again: how many did, and their revenue.
+
+    Guests take no part.  Lines are added up per customer and month before anything else, so a customer with very many
+    lines is one row per month.
+    """
+    sales = tx.filter((F.col("transaction_type") == "SALE") & F.col("customer_id").isNotNull())
+    monthly = sales.groupBy("customer_id", month_start(F.col("invoice_date")).alias("month")).agg(F.sum("total_amount").alias("spent"))
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = monthly.withColumn("cohort_month", cohort).groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("spent").cast("decimal(18,2)").alias("revenue")
+    )
+    # Everyone in a cohort buys in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        r2(ratio(F.col("active_customers") * 100, F.col("cohort_size")), "decimal(5,2)").alias("retention_pct"),
+        "revenue",
+    )
