@@ -22,7 +22,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import audit, positions, profiling, runlog
+from tillroll.operators import audit, positions, profiling, returned_goods, runlog
 from tillroll.operators import validation as checks
 from tillroll.operators.runlog import completed_batches, logged_batch_sizes
 from tillroll.operators.validation import classify
@@ -332,6 +332,11 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cohort_retention(transactions(spark, folder))
 
 
+def match_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which purchases returned goods came from, how long they were kept, and refunds at another price."""
+    return returned_goods.match_returns(transactions(spark, folder))
+
+
 def sales_metrics(
     spark: SparkSession,
     folder: str,
@@ -545,23 +550,22 @@ def catalog_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog's tables and views with current row and column counts in the loaded lake."""
     lake = loaded_lake(spark, folder)
     tables = _lake_tables(spark, folder)
-    tx, products = tables["transactions"], tables["products"]
-    objects = {
-        "STAGING": tables["staging"],
-        "LOAD_ERRORS": loader.lake_load_errors(lake),
-        "FILE_LOG": loader.lake_file_log(lake),
-        "TRANSACTIONS": tx,
-        "PRODUCTS": products,
-        "CUSTOMERS": tables["customers"],
-        "COUNTRIES": tables["countries"],
-        "SALES_BY_COUNTRY": views.sales_by_country(tx),
-        "MONTHLY_REVENUE_TREND": views.monthly_revenue_trend(tx),
-        "TOP_PRODUCTS": views.top_products(products),
-        "CUSTOMER_ANALYSIS": views.customer_analysis(tables["customers"]),
-        "DAILY_SALES_SUMMARY": loader.lake_daily_sales(lake),
-        "RETURNS_ANALYSIS": views.returns_analysis(tx, products),
-        "RUN_LOG": run_status(spark, folder),
+    tx, products, customers = tables["transactions"], tables["products"], tables["customers"]
+    stored = tables | {
+        "load_errors": loader.lake_load_errors(lake),
+        "file_log": loader.lake_file_log(lake),
+        "sales_by_country": views.sales_by_country(tx),
+        "monthly_revenue_trend": views.monthly_revenue_trend(tx),
+        "daily_sales_summary": loader.lake_daily_sales(lake),
+        "returns_analysis": views.returns_analysis(tx, products),
+        "run_log": run_status(spark, folder),
+    }
+    # These two rank every row; their rows are counted before that.
+    ranked = {
+        "top_products": (views.selling_products(products), len(views.top_products(products.limit(0)).columns)),
+        "customer_analysis": (views.buying_customers(customers), len(views.customer_analysis(customers.limit(0)).columns)),
     }
+    objects = {name: (rows, len(rows.columns)) for name, rows in stored.items()} | ranked
     return audit.catalog_stats(read_table(spark, folder, "catalog_entries"), objects)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -129,16 +130,17 @@ def quality_metrics(checks: DataFrame, tables: dict[str, DataFrame], checked_at)
     )
 
 
-def catalog_stats(entries: DataFrame, objects: dict[str, DataFrame]) -> DataFrame:
+def catalog_stats(entries: DataFrame, objects: dict[str, tuple[DataFrame, int]]) -> DataFrame:
     """The seeded catalog rows with each object's current row and column counts.
 
-    ``objects`` maps an object name (as in the catalog, any case) to the
-    DataFrame holding its rows; each is counted by one Spark job and only the
-    counts come back.
+    ``objects`` maps an object name (as in the catalog, any case) to a DataFrame with as many rows as the object, and
+    the number of its columns.  All are counted in one query, which reads only the columns that decide the number of rows.
     """
-    spark = entries.sparkSession
-    stats = [(name.upper(), df.count(), len(df.columns)) for name, df in objects.items()]
-    counts = spark.createDataFrame(stats, "_object string, row_count bigint, column_count bigint")
+    sizes = [
+        rows.agg(F.lit(name.upper()).alias("_object"), F.count(F.lit(1)).alias("row_count"), F.lit(width).cast("bigint").alias("column_count"))
+        for name, (rows, width) in objects.items()
+    ]
+    counts = reduce(DataFrame.union, sizes)
     return entries.join(counts, F.upper(F.col("object_name")) == F.col("_object"), "left").select(
         "database_name",
         "schema_name",

@@ -86,9 +86,19 @@ def monthly_revenue_trend(tx: DataFrame) -> DataFrame:
     return out.orderBy(F.desc("month"), F.desc("revenue"), "country")
 
 
+def selling_products(products: DataFrame) -> DataFrame:
+    """The products that the ranking covers: those with positive revenue."""
+    return products.filter(F.col("total_revenue") > 0)
+
+
+def buying_customers(customers: DataFrame) -> DataFrame:
+    """The customers that the analysis covers: those with orders."""
+    return customers.filter(F.col("total_orders") > 0)
+
+
 def top_products(products: DataFrame) -> DataFrame:
     """Products with positive revenue, ranked by revenue, quantity and customers, with ratios."""
-    kept = products.filter(F.col("total_revenue") > 0).select(
+    kept = selling_products(products).select(
         "stock_code",
         "description",
         "total_quantity_sold",
@@ -128,7 +138,7 @@ def customer_analysis(customers: DataFrame) -> DataFrame:
     Recency 1 is the most recent customer; 5 is best for frequency and spend.
     Ties are ordered by customer id.
     """
-    kept = customers.filter(F.col("total_orders") > 0)
+    kept = buying_customers(customers)
     lifetime = calendar_days(F.col("first_purchase_date"), F.col("last_purchase_date"))
     kept = kept.withColumn("customer_lifetime_days", lifetime)
     cid = F.col("customer_id")
