@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -56,6 +57,34 @@ def test_repeated_passages_equal_a_direct_search(spark, rows):
     assert all(f.source < r.doc_id for r in found for f in r.factors)
 
 
+def test_repeats_are_found_however_the_rows_are_read(spark):
+    # Made-up texts: 16 pairs that share a passage; by chance a text too long to share a slice stands between them or after them.
+    passages = [" ".join(f"p{i}w{j}" for j in range(20)) for i in range(16)]
+    rows = [(2 * i + k, i, f"{k} {passage} {k}") for i, passage in enumerate(passages) for k in (0, 1)]
+
+    def in_any_order(batches):
+        for batch in batches:
+            for start in range(0, len(batch), 2):
+                long = pa.RecordBatch.from_pydict({"doc_id": [100 + batch["doc_id"][start].as_py()], "text": ["y" * 1_100_000]})
+                pair = [batch.slice(start, 1), batch.slice(start + 1, 1)]
+                yield from random.SystemRandom().choice([[*pair, long], [pair[0], long, pair[1]]])
+
+    pairs = spark.createDataFrame(rows, "doc_id long, pair int, text string").repartition(16, "pair").sortWithinPartitions("doc_id")
+    found = remove_repeats(pairs.select("doc_id", "text").mapInArrow(in_any_order, "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in found.where("doc_id < 100").collect()} == {i: 20 * (i % 2) for i in range(32)}
+
+
+def test_long_words_of_one_pattern_differ(spark):
+    # Made-up words: the second swaps the letters of the first, a pattern whose running sums are equal.
+    word = "a"
+    for _ in range(11):
+        word += word.translate(str.maketrans("ab", "ba"))
+    rest = " ".join("cdefghijklmn")
+    rows = [(1, f"{word} {rest}"), (2, f"{word.translate(str.maketrans('ab', 'ba'))} {rest}")]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("n_removed > 0").count() == 0
+
+
 def test_simhash_groups_equal_all_pairs(spark, rows):
     def fingerprint(text):
         words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "").split()

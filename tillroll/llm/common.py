@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 from collections.abc import Iterator
 
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Bytes of text that a task works on at once; a longer text is one slice of its own.
 SLICE_BYTES = 1_000_000
+#: Words of more bytes have a digest as their key.
+LONG_WORD = 256
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -95,7 +98,10 @@ def mixed(keys: np.ndarray) -> np.ndarray:
 
 
 def word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit key of each word's bytes, taken from running sums of byte times power (a polynomial hash)."""
+    """A 64-bit key of each word's bytes, taken from running sums of byte times power (a polynomial hash).
+
+    Long words can share such a sum by their pattern alone, so they get a digest.
+    """
     global _powers, _inverses
     if len(_powers) < len(data) + 1:
         steps = np.full(len(data) + 1, _BASE, dtype=np.uint64)
@@ -105,7 +111,10 @@ def word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
         _inverses = np.cumprod(steps, dtype=np.uint64)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers[: len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64))
+    keys = mixed((sums[ends] - sums[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        keys[i] = int.from_bytes(hashlib.blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest())
+    return keys
 
 
 def phrase_keys(words: np.ndarray, length: int, factor: int) -> np.ndarray:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import find_words, phrase_keys, text_slices, word_keys
@@ -67,10 +67,14 @@ def remove_repeats(documents: DataFrame, min_words: int = 13) -> DataFrame:
             new = np.ones(len(row), dtype=bool)
             new[1:] = (marks[1:] != marks[:-1]) | (row[1:] != row[:-1])
             ids = rows.column("doc_id").to_numpy(zero_copy_only=False)[row[new]]
-            least, most = _holders(marks[new], ids)
+            order = np.lexsort((ids, marks[new]))
+            marks, ids = marks[new][order], ids[order]
+            once = np.ones(len(ids), dtype=bool)
+            once[1:] = (marks[1:] != marks[:-1]) | (ids[1:] != ids[:-1])
+            marks, ids = marks[once], ids[once]
+            first, others = _groups(marks)
             yield pa.RecordBatch.from_arrays(
-                [_longs(marks[new]), _longs(ids), pa.array(least == ids), pa.array(least < most)],
-                names=["mark", "doc_id", "first", "shared"],
+                [_longs(marks[first]), _longs(ids[first]), others(_longs(ids[~first]))], names=["mark", "doc_id", "others"]
             )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,9 +85,13 @@ def remove_repeats(documents: DataFrame, min_words: int = 13) -> DataFrame:
             close = np.isin(marks, shared)
             keys = phrase_keys(words, min_words, _PHRASE_FACTOR)[at[close]]
             ids = rows.column("doc_id").to_numpy(zero_copy_only=False)[row[close]]
+            order = np.lexsort((ids, keys))
+            keys, ids, position = keys[order], ids[order], position[close][order].astype(np.int32)
+            first, others = _groups(keys)
+            places = pa.StructArray.from_arrays([_longs(ids[~first]), pa.array(position[~first])], names=["doc_id", "position"])
             yield pa.RecordBatch.from_arrays(
-                [_longs(keys), _longs(ids), pa.array(position[close].astype(np.int32)), _longs(_holders(keys, ids)[0])],
-                names=["phrase", "doc_id", "position", "least"],
+                [_longs(keys[first]), _longs(ids[first]), pa.array(position[first]), others(places)],
+                names=["phrase", "doc_id", "position", "others"],
             )
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,33 +126,38 @@ def remove_repeats(documents: DataFrame, min_words: int = 13) -> DataFrame:
     first = content.groupBy("content").agg(F.min("doc_id").alias("copy_of"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = content.join(first, "content").where("copy_of < doc_id").select("doc_id", "copy_of")
 
-    # What a slice of documents shares within itself is known at once; only its first holder goes to
-    # the shuffle, so a passage that a third of all documents hold is a few rows there.
-    marks = texts.mapInArrow(mark, "mark long, doc_id long, first boolean, shared boolean")
+    # A slice of documents sends each mark or phrase to the shuffle once, by its first holder with the others listed
+    # beside it, so a passage that a third of all documents hold is a few rows there.
+    marks = texts.mapInArrow(mark, "mark long, doc_id long, others array<long>")
     same = Window.partitionBy("mark")
-    spread = marks.where("first").select("doc_id", "mark", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high"))
-    near = spread.where("low < high").select("doc_id", "mark").union(marks.where("shared").select("doc_id", "mark"))
+    spread = marks.withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same)})
+    near = spread.where("low < high or others is not null").select("mark", F.explode(_with_others(F.col("doc_id"))).alias("doc_id"))
     near = near.join(copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
 
     # Both joins with the texts are outer ones, so that Spark shuffles the texts once for the two.
     phrases = texts.join(near.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
-        look_up, "phrase long, doc_id long, position int, least long"
+        look_up, "phrase long, doc_id long, position int, others array<struct<doc_id:long,position:int>>"
     )
-    source = F.min("doc_id").over(Window.partitionBy("phrase"))
-    found = phrases.where("least = doc_id").select("doc_id", "position", source.alias("source"))
-    found = found.union(phrases.select("doc_id", "position", F.col("least").alias("source"))).where("source < doc_id")
+    found = phrases.withColumn("source", F.min("doc_id").over(Window.partitionBy("phrase")))
+    found = found.where("source < doc_id or others is not null")
+    found = found.select("source", F.inline(_with_others(F.struct("doc_id", "position")))).where("source < doc_id")
     found = found.groupBy("doc_id").agg(F.collect_list(F.struct("position", "source")).alias("found"))
     known = texts.join(found.hint("shuffle_hash"), "doc_id", "left").join(copies.hint("shuffle_hash"), "doc_id", "left")
     return known.mapInArrow(parse, f"doc_id long, n_words long, n_removed long, {_FACTORS}, text string")
 
 
-def _holders(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row the smallest and the largest id among the rows with its key."""
-    distinct, at = np.unique(keys, return_inverse=True)
-    least, most = np.full(len(distinct), np.iinfo(np.int64).max), np.full(len(distinct), np.iinfo(np.int64).min)
-    np.minimum.at(least, at, ids)
-    np.maximum.at(most, at, ids)
-    return least[at], most[at]
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, Callable[[pa.Array], pa.Array]]:
+    """Which of the sorted keys begin a group, and a function that lists the values of the rest by group (null: none)."""
+    first = np.ones(len(keys), dtype=bool)
+    first[1:] = keys[1:] != keys[:-1]
+    ends = np.append(np.flatnonzero(first)[1:], len(keys)) if len(keys) else np.empty(0, dtype=np.int64)
+    offsets = np.append(0, ends - np.arange(1, len(ends) + 1)).astype(np.int32)
+    return first, lambda rest: pa.ListArray.from_arrays(pa.array(offsets), rest, mask=pa.array(np.diff(offsets) == 0))
+
+
+def _with_others(holder: Column) -> Column:
+    """The first holder and the others of a row as one array."""
+    return F.when(F.col("others").isNull(), F.array(holder)).otherwise(F.concat(F.array(holder), "others"))
 
 
 def _greedy(found: pa.StructArray, min_words: int) -> list[tuple[int, int, int]]:
