@@ -169,6 +169,12 @@ def test_every_text_survives_encoding(spark, rows):
     assert found.where("round_trip").count() == len(rows)
 
 
+def test_encoding_returns_the_ids_and_the_text_they_spell(spark, rows):
+    encoder = PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    found = {r.doc_id: (r.ids, r.decoded) for r in encode_documents(_documents(spark, rows)).collect()}
+    assert found == {i: (encoder.encode([text or ""])[0], text or "") for i, text in rows}
+
+
 def test_chats_become_legal_at_the_least_cost(spark):
     # Made-up turns.
     turns = [

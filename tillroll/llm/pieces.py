@@ -138,9 +138,9 @@ def load_encoder(path: str) -> PieceEncoder:
 
 
 def encode_documents(documents: DataFrame, model_file: str | None = None) -> DataFrame:
-    """(doc_id, n_pieces, ids_crc32, round_trip) of each document's whole text.
+    """(doc_id, n_pieces, ids_crc32, round_trip, ids, decoded) of each document's whole text.
 
-    ids_crc32 is the CRC-32 of the ids as little-endian unsigned 32-bit numbers; round_trip tells whether
+    ids are the text's pieces in order, and decoded is the text that they spell.  ids_crc32 is the CRC-32 of the ids as little-endian unsigned 32-bit numbers; round_trip tells whether
     decoding gives the text back, which fails only where it holds the blank sign itself.  Null counts as empty.
     The model defaults to piece_bpe_32k.model in TOKENIZER_DIR.
     """
@@ -153,9 +153,11 @@ def encode_documents(documents: DataFrame, model_file: str | None = None) -> Dat
             texts = [content[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             found = encoder.encode(texts)
             sums = [zlib.crc32(np.array(ids, dtype="<u4").tobytes()) for ids in found]
-            same = [encoder.decode(ids) == text for ids, text in zip(found, texts, strict=True)]
+            decoded = [encoder.decode(ids) for ids in found]
+            same = [spelled == text for spelled, text in zip(decoded, texts, strict=True)]
             columns = [rows.column("doc_id"), pa.array([len(ids) for ids in found]), pa.array(sums), pa.array(same)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_pieces", "ids_crc32", "round_trip"])
+            columns += [pa.array(found, type=pa.list_(pa.int32())), pa.array(decoded, type=pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_pieces", "ids_crc32", "round_trip", "ids", "decoded"])
 
-    schema = "doc_id long, n_pieces long, ids_crc32 long, round_trip boolean"
+    schema = "doc_id long, n_pieces long, ids_crc32 long, round_trip boolean, ids array<int>, decoded string"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
