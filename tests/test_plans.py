@@ -10,6 +10,7 @@ from tests.golden import golden_lines
 from tillroll.operators.ordering import global_ntile, global_rank_desc
 from tillroll.plans import loader, reports
 from tillroll.plans.lake import Lake
+from tillroll.schemas import SOURCE_FIELDS
 from tillroll.sources.csv import normalize_columns
 from tillroll.sources.landed import first_deliveries
 
@@ -51,6 +52,19 @@ def test_first_delivery_shuffles_on_its_key(spark):
     assert "hashpartitioning(file_name" in plan and "line_no" in plan
 
 
+def test_neighbouring_lines_stay_together(spark):
+    # Made-up lines of one file.
+    rows = [("a.csv", i, datetime(2024, 1, 1), *(str(i) for _ in SOURCE_FIELDS)) for i in range(1, 4000)]
+    names = ["file_name", "line_no", "landed_at", *SOURCE_FIELDS]
+    lines = spark.createDataFrame(rows, names)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        assert first_deliveries(lines).select(F.spark_partition_id()).distinct().count() == 1
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_export_headers_are_normalised(spark):
     df = spark.createDataFrame([("1", "A")], "InvoiceNo string, `Stock Code` string")
     assert normalize_columns(df).columns == ["invoice_no", "stock_code"]
