@@ -68,3 +68,19 @@ def test_neighbouring_lines_stay_together(spark):
 def test_export_headers_are_normalised(spark):
     df = spark.createDataFrame([("1", "A")], "InvoiceNo string, `Stock Code` string")
     assert normalize_columns(df).columns == ["invoice_no", "stock_code"]
+
+
+def test_a_load_shuffles_no_line_to_its_month(spark, scratch, monkeypatch):
+    plans, write = {}, loader.write_load
+
+    def noted(df, path, *args, **options):
+        plans[path] = _plan(df)
+        write(df, path, *args, **options)
+
+    monkeypatch.setattr(loader, "write_load", noted)
+    lake = Lake(spark, scratch + "/lake")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    loader.full_load(lake, golden_lines(spark), 4, datetime(2011, 3, 10))
+    assert "Exchange" not in plans[lake.fact_path]
+    assert "transactions" not in plans[lake.dims_path("customers")] + plans[lake.dims_path("days")]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
