@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from tests.golden import golden_lines
+from tillroll.functions.parsing import line_amount, parse_customer_id, parse_plain_decimal
 from tillroll.operators.ordering import global_ntile, global_rank_desc
 from tillroll.plans import loader, reports
 from tillroll.plans.lake import Lake
@@ -84,3 +85,24 @@ def test_a_load_shuffles_no_line_to_its_month(spark, scratch, monkeypatch):
     assert "Exchange" not in plans[lake.fact_path]
     assert "transactions" not in plans[lake.dims_path("customers")] + plans[lake.dims_path("days")]
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+
+def test_first_deliveries_are_sorted_by_numbers(spark):
+    sorts = [line for line in _plan(first_deliveries(golden_lines(spark))).splitlines() if "Sort [" in line]
+    assert sorts and all("Sort [_place" in line for line in sorts)
+
+
+def test_long_prices_keep_every_place(spark):
+    # Made-up prices at the lengths where parsing takes another way.
+    prices = ["1.12345678", "1.123456789", "0.1234567891", "-1.0000000009", "12345678901"]
+    found = spark.createDataFrame([(p,) for p in prices], "p string").select(
+        parse_plain_decimal(F.col("p")).cast("string"), line_amount(F.lit(10).cast("bigint"), parse_plain_decimal(F.col("p")), F.col("p")).cast("string")
+    )
+    rows = [tuple(row) for row in found.collect()]
+    assert rows[:4] == [
+        ("1.123456780", "11.234567800"), ("1.123456789", "11.234567890"), ("0.123456789", "1.234567891"), ("-1.000000000", "-10.000000009"),
+    ]
+    assert rows[4] == (None, None)
+    ids = spark.createDataFrame([("17.0",), ("17",), ("17.5",), ("17.00",)], "c string").select(parse_customer_id(F.col("c"))).collect()
+    assert [row[0] for row in ids] == [17, 17, None, None]
