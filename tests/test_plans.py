@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.golden import golden_lines
 from tillroll.functions.parsing import line_amount, parse_customer_id, parse_plain_decimal
+from tillroll.operators.audit import file_processing_log
 from tillroll.operators.ordering import global_ntile, global_rank_desc
+from tillroll.operators.validation import classify
 from tillroll.plans import loader, reports
 from tillroll.plans.lake import Lake
 from tillroll.schemas import SOURCE_FIELDS
@@ -87,6 +89,12 @@ def test_a_load_shuffles_no_line_to_its_month(spark, scratch, monkeypatch):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
 
 
+def test_lines_of_a_delivery_are_counted_in_place(spark):
+    lines = golden_lines(spark, redelivered=True)
+    log = file_processing_log(lines.union(lines), classify(first_deliveries(lines)))
+    assert "line_no" not in "".join(part.split(")")[0] for part in _plan(log.select("total_rows_processed")).split("hashpartitioning(")[1:])
+    assert [row["total_rows_processed"] for row in log.collect()] == [12, 12]
+
 
 def test_first_deliveries_are_sorted_by_numbers(spark):
     sorts = [line for line in _plan(first_deliveries(golden_lines(spark))).splitlines() if "Sort [" in line]
