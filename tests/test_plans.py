@@ -15,7 +15,7 @@ from tillroll.plans import loader, reports
 from tillroll.plans.lake import Lake
 from tillroll.schemas import SOURCE_FIELDS
 from tillroll.sources.csv import normalize_columns
-from tillroll.sources.landed import first_deliveries
+from tillroll.sources.landed import first_deliveries, first_deliveries_in_place, repeated_lines
 
 
 def _plan(df) -> str:
@@ -114,3 +114,21 @@ def test_long_prices_keep_every_place(spark):
     assert rows[4] == (None, None)
     ids = spark.createDataFrame([("17.0",), ("17",), ("17.5",), ("17.00",)], "c string").select(parse_customer_id(F.col("c"))).collect()
     assert [row[0] for row in ids] == [17, 17, None, None]
+
+
+def test_only_lines_near_repeated_ones_are_shuffled(spark, scratch):
+    # Made-up lines: line 5000 is stored twice, line 70 is delivered again with other fields, and two rows have no number.
+    def row(number, day=1, text="first"):
+        return ("a.csv", number, datetime(2024, 1, day), *(text for _ in SOURCE_FIELDS))
+
+    rows = [row(i) for i in range(1, 9001)] + [row(5000), row(70, 2, "again"), row(None), row(None)]
+    schema = "file_name string, line_no bigint, landed_at timestamp_ntz, " + ", ".join(f"{c} string" for c in SOURCE_FIELDS)
+    spark.createDataFrame(rows, schema).repartition(8).write.parquet(scratch + "/lines")
+    lines = spark.read.parquet(scratch + "/lines")
+    marks = {row["stretch"]: row["repeats"] for row in repeated_lines(lines).collect()}
+    assert marks == {0: 1 << 1, 1: 1 << 14}
+    found = first_deliveries_in_place(lines)
+    assert "BroadcastHashJoin" in _plan(found)
+    assert found.columns == first_deliveries(lines).columns
+    assert found.count() == 9001
+    assert found.exceptAll(first_deliveries(lines)).isEmpty()
