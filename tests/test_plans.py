@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.golden import golden_lines
 from tillroll.functions.parsing import line_amount, parse_customer_id, parse_plain_decimal
 from tillroll.operators.audit import file_processing_log
+from tillroll.operators.merge import invoice_totals, pair_rows, with_sale_date
 from tillroll.operators.ordering import global_ntile, global_rank_desc
 from tillroll.operators.validation import classify
 from tillroll.plans import loader, reports
@@ -132,3 +133,12 @@ def test_only_lines_near_repeated_ones_are_shuffled(spark, scratch):
     assert found.columns == first_deliveries(lines).columns
     assert found.count() == 9001
     assert found.exceptAll(first_deliveries(lines)).isEmpty()
+
+
+def test_pairs_are_shuffled_as_they_are_stored(spark, scratch):
+    lake = Lake(spark, scratch + "/lake")
+    loader.full_load(lake, golden_lines(spark), 4, datetime(2011, 3, 10))
+    tx = with_sale_date(loader.lake_transactions(lake))
+    pairs = pair_rows(tx, invoice_totals(tx))
+    assert "hashpartitioning(stock_code" in _plan(pairs)
+    assert pairs.count() == pairs.distinct().count()
