@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from tests.golden import golden_lines
+from tillroll import storage
 from tillroll.functions.parsing import line_amount, parse_customer_id, parse_plain_decimal
 from tillroll.operators.audit import file_processing_log
 from tillroll.operators.merge import invoice_totals, pair_rows, with_sale_date
@@ -142,3 +143,8 @@ def test_pairs_are_shuffled_as_they_are_stored(spark, scratch):
     pairs = pair_rows(tx, invoice_totals(tx))
     assert "hashpartitioning(stock_code" in _plan(pairs)
     assert pairs.count() == pairs.distinct().count()
+
+
+def test_saved_files_are_short(spark, scratch, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_FILE", 10)
+    assert len(storage.saved(spark.range(25).coalesce(1), "numbers").inputFiles()) == 3
