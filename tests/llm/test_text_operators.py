@@ -158,12 +158,18 @@ def test_pieces_have_the_greatest_total_score():
             ways.append([*ways[-start], plain[text[-start:end]]])
         return ways[-1]
 
-    texts = ["the quick  brown fox", "Straße und élan", " leading and trailing ", "x" * 50]
+    texts = ["the quick  brown fox", "Straße und élan", " leading and trailing ", "x" * 50, "end. (b), c--d", "f(x);  2 = y1"]
     assert encoder.encode(texts) == [best("▁" + text.replace(" ", "▁")) for text in texts]
     more = [*texts, "", "日本\n語\t🙂"]
     assert [encoder.decode(ids) for ids in encoder.encode(more)] == more
 
 
+def test_words_are_searched_once_whatever_signs_follow_them():
+    encoder = PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoder.encode(["word", "a word.", "a word, (word)"])
+    assert set(encoder.known) == {"▁a", "▁word", ".", ",", "▁(", "word", ")"}
+
+
 def test_every_text_survives_encoding(spark, rows):
     found = encode_documents(_documents(spark, rows))
     assert found.where("round_trip").count() == len(rows)

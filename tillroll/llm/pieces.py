@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,6 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 #: A key times the factor, shifted, is its place in a table of marks.
 _SPREAD, _SHIFT = np.uint64(0xD6E8FEB86659FD93), np.uint64(44)
-_CHUNKS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
 def _substring_keys(codes: np.ndarray, first: int, last: int, end: int) -> np.ndarray:
@@ -46,6 +46,25 @@ def _running_sums(words: Sequence[str]) -> np.ndarray:
     return sums
 
 
+def _joined(values: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen stretches of the values, one after another, and where each ends; stretch i is values[ends[i] : ends[i + 1]]."""
+    starts = ends[chosen]
+    lengths = ends[chosen + 1] - starts
+    stops = np.cumsum(lengths)
+    return values[np.arange(lengths.sum()) + np.repeat(starts - stops + lengths, lengths)], stops
+
+
+def _linked(pieces: Iterable[str]) -> set[str]:
+    """The largest set of characters that pieces link with each other and, but for blanks, with no others."""
+    groups: dict[str, set[str]] = {}
+    for piece in pieces:
+        letters = set(piece) - {BLANK}
+        if any(not letters <= groups.get(letter, set()) for letter in letters):
+            group = letters.union(*(groups.get(letter, set()) for letter in letters))
+            groups.update(dict.fromkeys(group, group))
+    return max(groups.values(), key=len)
+
+
 class PieceEncoder:
     """Pieces and scores of a SentencePiece model; encodes to the pieces with the greatest total score."""
 
@@ -57,7 +76,12 @@ class PieceEncoder:
         self.byte_ids = {int(self.pieces[i][3:5], 16): i for i in ids if model.is_byte(i)}
         spelled = {i: bytes((byte,)) for byte, i in self.byte_ids.items()}
         self.spelled = [spelled.get(i, piece.encode()) for i, piece in enumerate(self.pieces)]
+        self.letters = np.frombuffer(b"".join(self.spelled), dtype=np.uint8)
+        self.letter_ends = np.cumsum([0, *map(len, self.spelled)])
         self.unknown = model.unk_id()
+        # No piece crosses the chunks that texts are cut into: runs of letters or of other signs, with the blanks before them.
+        letters = "".join(map(re.escape, sorted(_linked(self.pieces[i] for i in plain))))
+        self.chunks = re.compile(f"{BLANK}*[{letters}]+|{BLANK}*[^{letters}{BLANK}]+|{BLANK}+")
         self.longest = max(len(self.pieces[i]) for i in plain)
         by_length = defaultdict(list)
         for i in plain:
@@ -72,7 +96,12 @@ class PieceEncoder:
         self.marks = np.zeros(1 << 20, dtype=bool)
         self.marks[(self.keys * _SPREAD) >> _SHIFT] = True
         self.missing = self.scores.min() - 10.0
-        self.known: dict[str, list[int]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no chunk known: chunk number i has the ids from known_ends[i] to known_ends[i + 1] in known_ids."""
+        self.known: dict[str, int] = {}
+        self.known_ids, self.known_ends = array("i"), array("q", [0])
 
     def _search(self, words: list[str]) -> None:
         """Encode distinct words of equal length together."""
@@ -106,13 +135,15 @@ class PieceEncoder:
                 else:
                     path += [self.byte_ids.get(b, self.unknown) for b in reversed(word[starts[end] : end].encode("utf-8", "replace"))]
                 end = starts[end]
-            self.known[word] = path[::-1]
+            self.known[word] = len(self.known)
+            self.known_ids.extend(reversed(path))
+            self.known_ends.append(len(self.known_ids))
 
-    def encode(self, texts: Sequence[str]) -> list[list[int]]:
-        """Ids of each text; an empty text has none."""
-        chunks = [_CHUNKS.findall(BLANK + text.replace(" ", BLANK)) if text else [] for text in texts]
+    def encode_together(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and the places between the texts, from 0 on; an empty text has no ids."""
+        chunks = [self.chunks.findall(BLANK + text.replace(" ", BLANK)) if text else [] for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self._forget()
         same = defaultdict(list)
         for chunk in set().union(*chunks) - self.known.keys():
             same[len(chunk)].append(chunk)
@@ -120,11 +151,25 @@ class PieceEncoder:
             step = max(1, 200_000 // length)
             for start in range(0, len(words), step):
                 self._search(words[start : start + step])
-        return [list(chain.from_iterable(map(self.known.__getitem__, found))) for found in chunks]
+        counts = np.cumsum([0, *map(len, chunks)])
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(chunks)), dtype=np.int64, count=counts[-1])
+        ids, stops = _joined(np.array(self.known_ids, dtype=np.int32), np.array(self.known_ends), numbers)
+        return ids, np.concatenate([[0], stops])[counts]
+
+    def encode(self, texts: Sequence[str]) -> list[list[int]]:
+        """Ids of each text; an empty text has none."""
+        ids, ends = self.encode_together(texts)
+        return [ids[a:b].tolist() for a, b in pairwise(ends)]
+
+    def decode_together(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The texts of ids that stand one after another; runs of byte pieces are read as UTF-8."""
+        letters, stops = _joined(self.letters, self.letter_ends, ids)
+        spelled = letters.tobytes()
+        return [spelled[a:b].decode("utf-8", "replace").replace(BLANK, " ")[1:] for a, b in pairwise(np.concatenate([[0], stops])[ends])]
 
     def decode(self, ids: Sequence[int]) -> str:
-        """The text of the ids; runs of byte pieces are read as UTF-8."""
-        return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace").replace(BLANK, " ")[1:]
+        """The text of the ids."""
+        return self.decode_together(np.array(ids, dtype=np.int64), np.array([0, len(ids)]))[0]
 
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -151,12 +196,13 @@ def encode_documents(documents: DataFrame, model_file: str | None = None) -> Dat
         for rows, data, offsets in text_slices(batches):
             content = data.tobytes()
             texts = [content[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            found = encoder.encode(texts)
-            sums = [zlib.crc32(np.array(ids, dtype="<u4").tobytes()) for ids in found]
-            decoded = [encoder.decode(ids) for ids in found]
+            ids, ends = encoder.encode_together(texts)
+            numbers = ids.astype("<u4")
+            sums = [zlib.crc32(numbers[a:b]) for a, b in pairwise(ends)]
+            decoded = encoder.decode_together(ids, ends)
             same = [spelled == text for spelled, text in zip(decoded, texts, strict=True)]
-            columns = [rows.column("doc_id"), pa.array([len(ids) for ids in found]), pa.array(sums), pa.array(same)]
-            columns += [pa.array(found, type=pa.list_(pa.int32())), pa.array(decoded, type=pa.string())]
+            columns = [rows.column("doc_id"), pa.array(np.diff(ends)), pa.array(sums), pa.array(same)]
+            columns += [pa.ListArray.from_arrays(ends.astype(np.int32), ids), pa.array(decoded, type=pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_pieces", "ids_crc32", "round_trip", "ids", "decoded"])
 
     schema = "doc_id long, n_pieces long, ids_crc32 long, round_trip boolean, ids array<int>, decoded string"
